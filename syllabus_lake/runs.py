@@ -8,9 +8,12 @@ or a notebook calls; the layer modules hold the logic.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from syllabus_lake.plans import detail, marts, staging, worklists
+from syllabus_lake.functions import json as J
+from syllabus_lake.plans import audits, history, indicators, marts, staging, summaries, worklists
 from syllabus_lake.plans.layers import Warehouse
+from syllabus_lake.sources.tables import RawTables
 
 
 # staging
@@ -186,3 +189,117 @@ def audit_unmarked_count(spark: SparkSession, tables: str) -> DataFrame:
 def audit_unmarked_codes(spark: SparkSession, tables: str) -> DataFrame:
     w = Warehouse(spark, tables)
     return marts.audit_unmarked_codes(w.wp_markup, w.wp_up, w.up, w.wp)
+
+
+# history
+def history_scd2(spark: SparkSession, tables: str) -> DataFrame:
+    return history.history_scd2(Warehouse(spark, tables).raw.wp_status_log)
+
+
+def up_header_history(spark: SparkSession, tables: str) -> DataFrame:
+    return history.up_header_history(Warehouse(spark, tables).raw.up_description)
+
+
+def wp_state_asof(spark: SparkSession, tables: str) -> DataFrame:
+    return history.wp_state_asof(history_scd2(spark, tables))
+
+
+def status_transitions(spark: SparkSession, tables: str) -> DataFrame:
+    return history.status_transitions(history_scd2(spark, tables))
+
+
+# indicators
+def kpi_plans_approved(spark: SparkSession, tables: str, approved_value: str = "verified") -> DataFrame:
+    return indicators.kpi_plans_approved(Warehouse(spark, tables).up_status, approved_value)
+
+
+def kpi_wrong_workload(spark: SparkSession, tables: str) -> DataFrame:
+    return indicators.kpi_wrong_workload(Warehouse(spark, tables).up_status)
+
+
+def kpi_annotation_trend(spark: SparkSession, tables: str) -> DataFrame:
+    return indicators.kpi_annotation_trend(spark, history_scd2(spark, tables))
+
+
+def kpi_approval_trend(spark: SparkSession, tables: str) -> DataFrame:
+    return indicators.kpi_approval_trend(spark, history_scd2(spark, tables))
+
+
+def kpi_slices(spark: SparkSession, tables: str) -> DataFrame:
+    w = Warehouse(spark, tables)
+    taught = w.raw.disc_by_year.where(J.is_json_object("work_programs")).select(
+        "ap_isu_id", "academic_year",
+        J.to_id(F.from_json("work_programs", J.TAUGHT_DISCIPLINE)["id"]).alias("wp_id"),
+    )
+    return indicators.kpi_slices(w.up, w.levels, w.units, w.wp_up, w.wp, w.states, w.wp_editor, taught)
+
+
+# audits
+def duplicate_keys_report(spark: SparkSession, tables: str) -> DataFrame:
+    return audits.duplicate_keys_report(RawTables(spark, tables))
+
+
+def json_validity_report(spark: SparkSession, tables: str) -> DataFrame:
+    return audits.json_validity_report(RawTables(spark, tables))
+
+
+def length_violations(spark: SparkSession, tables: str) -> DataFrame:
+    return audits.length_violations(RawTables(spark, tables))
+
+
+def referential_audit(spark: SparkSession, tables: str) -> DataFrame:
+    return audits.referential_audit(RawTables(spark, tables))
+
+
+def shared_codes_report(spark: SparkSession, tables: str) -> DataFrame:
+    return audits.shared_codes_report(RawTables(spark, tables).work_programs)
+
+
+def header_changes(spark: SparkSession, tables: str) -> DataFrame:
+    return audits.header_changes(RawTables(spark, tables).up_description)
+
+
+def load_freshness(spark: SparkSession, tables: str) -> DataFrame:
+    return audits.load_freshness(RawTables(spark, tables))
+
+
+def status_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    raw = RawTables(spark, tables)
+    return audits.status_reconciliation(raw.work_programs, raw.wp_detail, history.history_scd2(raw.wp_status_log))
+
+
+def workload_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    w = Warehouse(spark, tables)
+    return audits.workload_reconciliation(w.raw.up_detail, w.stg_up_description)
+
+
+def tool_page_audit(spark: SparkSession, tables: str) -> DataFrame:
+    return audits.tool_page_audit(RawTables(spark, tables).evaluation_tool_pages)
+
+
+# summaries
+def editor_workload(spark: SparkSession, tables: str) -> DataFrame:
+    w = Warehouse(spark, tables)
+    return summaries.editor_workload(w.editors, w.wp_editor, w.wp, w.states)
+
+
+def unit_discipline_summary(spark: SparkSession, tables: str) -> DataFrame:
+    w = Warehouse(spark, tables)
+    return summaries.unit_discipline_summary(w.units, w.wp, w.states, w.wp_up)
+
+
+def online_course_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    w = Warehouse(spark, tables)
+    return summaries.online_course_coverage(w.up, w.wp_up, w.wp, w.online_courses)
+
+
+def tool_counts_by_discipline(spark: SparkSession, tables: str) -> DataFrame:
+    return summaries.tool_counts_by_discipline(Warehouse(spark, tables).stg_evaluation_tools)
+
+
+def taught_discipline_counts(spark: SparkSession, tables: str) -> DataFrame:
+    return summaries.taught_discipline_counts(RawTables(spark, tables).disc_by_year)
+
+
+def approx_taught_disciplines(spark: SparkSession, tables: str) -> DataFrame:
+    return summaries.approx_taught_disciplines(RawTables(spark, tables).disc_by_year)
