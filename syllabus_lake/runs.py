@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabus_lake.functions import json as J
-from syllabus_lake.plans import audits, history, indicators, marts, staging, summaries, worklists
+from syllabus_lake.plans import audits, history, indicators, jobs, marts, staging, summaries, worklists
 from syllabus_lake.plans.layers import Warehouse
+from syllabus_lake.session import fresh_location
 from syllabus_lake.sources.tables import RawTables
+from syllabus_lake.streaming.state_history import StateHistoryStream
+from syllabus_lake.streaming.taught import TaughtDisciplinesStream
 
 
 # staging
@@ -303,3 +306,37 @@ def taught_discipline_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_taught_disciplines(spark: SparkSession, tables: str) -> DataFrame:
     return summaries.approx_taught_disciplines(RawTables(spark, tables).disc_by_year)
+
+
+# streams
+def history_scd2_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the state-history stream over the capture log until it is drained; return the maintained table."""
+    stream = StateHistoryStream(spark, fresh_location(spark, "state-history-stream"))
+    stream.start(tables, file_glob="wp_status_log.parquet").awaitTermination()
+    return stream.table()
+
+
+def taught_disciplines_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the taught-disciplines stream over the load rows until drained; return the maintained table."""
+    stream = TaughtDisciplinesStream(spark, fresh_location(spark, "taught-stream"))
+    stream.start(tables, file_glob="disc_by_year.parquet").awaitTermination()
+    return stream.table()
+
+
+# scheduled jobs
+def nightly_staging_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    return jobs.nightly_staging_refresh(spark, RawTables(spark, tables), fresh_location(spark, "staging"))
+
+
+def nightly_detail_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    w = Warehouse(spark, tables)
+    return jobs.nightly_detail_refresh(spark, lambda name: getattr(w, f"stg_{name}"), fresh_location(spark, "detail"))
+
+
+def publish_marts(spark: SparkSession, tables: str) -> DataFrame:
+    w = Warehouse(spark, tables)
+    detail_names = {"up": "up", "levels": "levels", "wp_up": "wp_up", "units": "units", "wp": "wp", "states": "states",
+                    "wp_editor": "wp_editor", "wp_markup": "wp_markup"}
+    return jobs.publish_marts(
+        spark, lambda n: getattr(w, detail_names[n]), lambda n: getattr(w, f"stg_{n}"), w.raw, fresh_location(spark, "marts")
+    )
