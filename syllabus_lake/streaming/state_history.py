@@ -39,7 +39,11 @@ class StateHistoryStream:
 
     def start(self, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
               available_now: bool = True) -> StreamingQuery:
-        reader = self.spark.readStream.schema(RAW_SCHEMAS["wp_status_log"]).option("pathGlobFilter", file_glob)
+        reader = (
+            self.spark.readStream.schema(RAW_SCHEMAS["wp_status_log"])
+            .option("pathGlobFilter", file_glob)
+            .option("recursiveFileLookup", "true")
+        )
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         writer = (
