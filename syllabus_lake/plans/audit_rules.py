@@ -14,11 +14,12 @@ def not_in(rows: DataFrame, col: str, keys: DataFrame, key_col: str) -> DataFram
     broadcast, so it may be as large as the data.
     """
     stats = keys.agg(
-        F.coalesce(F.max(F.col(key_col).isNull().cast("int")), F.lit(0)).alias("has_null"),
-        F.count("*").alias("n"),
-    )
-    has_null = stats.select("has_null").scalar()
-    n = stats.select("n").scalar()
+        F.struct(
+            F.coalesce(F.max(F.col(key_col).isNull().cast("int")), F.lit(0)).alias("has_null"),
+            F.count("*").alias("n"),
+        ).alias("s")
+    ).scalar()
+    has_null, n = stats["has_null"], stats["n"]
     non_null = keys.where(F.col(key_col).isNotNull()).select(F.col(key_col).alias("_k")).distinct()
     survivors = rows.join(non_null, rows[col] == non_null._k, "left_anti")
     return survivors.where((has_null == 0) & (F.col(col).isNotNull() | (n == 0)))

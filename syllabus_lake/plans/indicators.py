@@ -113,14 +113,14 @@ def kpi_slices(
 
     ``taught`` holds (ap_isu_id, wp_id, academic_year) of the taught-discipline
     rows.  A fact (plan, discipline) counts under every value of a slice, or
-    under NULL when it has none.  The six slices are unioned and aggregated in
-    one pass.
+    under NULL when it has none, which is exactly what a left join from the
+    facts to each slice's values yields.  The plan slices share one join and
+    are unpivoted; the four parts are unioned and aggregated in one pass.
     """
-    plan_ids = up.select(F.col("id").alias("up_id")).distinct()
     facts = (
         wp_up.where(F.col("up_id").isNotNull() & F.col("wp_id").isNotNull())
         .select("up_id", "wp_id").distinct()
-        .join(plan_ids, "up_id", "left_semi")
+        .join(up.select(F.col("id").alias("up_id")).distinct(), "up_id", "left_semi")
     )
     st = F.broadcast(states.select(F.col("id").alias("wp_status"), "state_name"))
     approved = wp.join(st, "wp_status").groupBy("wp_id").agg(
@@ -133,32 +133,23 @@ def kpi_slices(
         F.concat(F.col("edu_program_name"), F.lit(" "), F.col("selection_year").cast("string")).alias("program"),
         F.col("level_name").alias("level"),
         F.col("unit_title").alias("plan_unit"),
-    )
-    by_plan = [
-        plan_attrs.select("up_id", F.lit(s).alias("slice"), F.col(s).alias("value")) for s in ("program", "level", "plan_unit")
-    ]
-    by_discipline = [
-        wp.join(unit_titles, "unit_id").select("wp_id", F.lit("disc_unit").alias("slice"), F.col("unit_title").alias("value")),
-        wp_editor.select("wp_id", F.lit("editor").alias("slice"), F.col("editor_id").cast("string").alias("value")),
-    ]
-    by_pair = taught.select(
-        F.col("ap_isu_id").alias("up_id"), "wp_id", F.lit("academic_year").alias("slice"), F.col("academic_year").alias("value")
     ).distinct()
-
-    def attach(values: DataFrame, keys: list[str], slice_name: str) -> DataFrame:
-        values = values.distinct()
-        matched = facts.join(values, keys, "inner").select("up_id", "wp_id", "slice", "value")
-        unmatched = facts.join(values.select(*keys).distinct(), keys, "left_anti").select(
-            "up_id", "wp_id", F.lit(slice_name).alias("slice"), F.lit(None).cast("string").alias("value")
-        )
-        return matched.unionByName(unmatched)
-
-    parts = [attach(v, ["up_id"], s) for v, s in zip(by_plan, ["program", "level", "plan_unit"])]
-    parts += [attach(v, ["wp_id"], s) for v, s in zip(by_discipline, ["disc_unit", "editor"])]
-    parts.append(attach(by_pair, ["up_id", "wp_id"], "academic_year"))
-    allrows = parts[0]
-    for p in parts[1:]:
-        allrows = allrows.unionByName(p)
+    by_plan = facts.join(plan_attrs, "up_id", "left").select(
+        "up_id", "wp_id",
+        F.explode(F.array(*[F.struct(F.lit(n).alias("slice"), F.col(n).alias("value")) for n in ("program", "level", "plan_unit")])).alias("s"),
+    ).select("up_id", "wp_id", "s.slice", "s.value")
+
+    def left_values(values: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return facts.join(values.distinct(), keys, "left").select("up_id", "wp_id", F.lit(name).alias("slice"), "value")
+
+    disc_units = wp.join(unit_titles, "unit_id").select("wp_id", F.col("unit_title").alias("value"))
+    editors = wp_editor.select("wp_id", F.col("editor_id").cast("string").alias("value"))
+    years = taught.select(F.col("ap_isu_id").alias("up_id"), "wp_id", F.col("academic_year").alias("value"))
+    allrows = (
+        by_plan.unionByName(left_values(disc_units, ["wp_id"], "disc_unit"))
+        .unionByName(left_values(editors, ["wp_id"], "editor"))
+        .unionByName(left_values(years, ["up_id", "wp_id"], "academic_year"))
+    )
     scored = allrows.join(approved, "wp_id", "left")
     counts = scored.groupBy("slice", "value").agg(
         F.count_distinct("wp_id").alias("disciplines"),
