@@ -1,9 +1,7 @@
 """JSON text checks and declared payload schemas.
 
 All checks are built-in Column expressions, so they run inside whole-stage
-code generation without Python workers.  ``try_parse_json`` validates the
-syntax of the first JSON value; a structural test on the first and last
-non-blank characters rejects text that continues after that value.
+code generation without Python workers.
 """
 
 from __future__ import annotations
@@ -12,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_BLANK_EDGES = r"^[ \t\r\n]+|[ \t\r\n]+$"
+_WS = " \t\r\n"
 _SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null|\"([^\"\\\\]|\\\\.)*\")$"
 
 
@@ -20,18 +18,26 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _edge(c: Column, pos: int) -> Column:
+    """First (pos=1) or last (pos=-1) non-blank character; the text is trimmed only when its edge is blank."""
+    raw = F.substring(c, pos, 1)
+    return F.when(raw.isin(*_WS), F.substring(F.btrim(c, F.lit(_WS)), pos, 1)).otherwise(raw)
+
+
 def json_kind(col: Column | str) -> Column:
-    """'array', 'object' or 'scalar' for text holding exactly one JSON value, else NULL."""
+    """'array', 'object' or 'scalar' for text holding exactly one JSON value, else NULL.
+
+    The variant parser checks the syntax of the first value; the bracket test
+    on the first and last non-blank characters rejects text that continues
+    after a container, and a scalar must match the JSON scalar grammar whole.
+    """
     c = _c(col)
-    body = F.regexp_replace(c, _BLANK_EDGES, "")
-    first = F.substring(body, 1, 1)
-    last = F.substring(body, -1, 1)
-    parses = F.try_parse_json(c).isNotNull()
+    edges = F.concat(_edge(c, 1), _edge(c, -1))
     return (
-        F.when(~parses, F.lit(None))
-        .when((first == "[") & (last == "]"), F.lit("array"))
-        .when((first == "{") & (last == "}"), F.lit("object"))
-        .when(body.rlike(_SCALAR), F.lit("scalar"))
+        F.when(F.try_parse_json(c).isNull(), F.lit(None))
+        .when(edges == "[]", F.lit("array"))
+        .when(edges == "{}", F.lit("object"))
+        .when(~_edge(c, 1).isin("[", "{") & F.btrim(c, F.lit(_WS)).rlike(_SCALAR), F.lit("scalar"))
     )
 
 
@@ -58,16 +64,24 @@ def to_id(col: Column | str) -> Column:
     return _c(col).try_cast("bigint")
 
 
-def parse_array(col: Column | str, element: T.DataType) -> Column:
-    """Parse text known to be a JSON array; anything else gives NULL instead of a one-element guess."""
+def parse_array(col: Column | str, element: T.DataType, checked: bool = False) -> Column:
+    """Parse a JSON array; text that is not one gives NULL instead of a one-element guess.
+
+    ``checked=True`` skips the check for cells already validated as NULL or an array.
+    """
     c = _c(col)
-    return F.when(is_json_array(c), F.from_json(c, T.ArrayType(element)))
+    parsed = F.from_json(c, T.ArrayType(element))
+    return parsed if checked else F.when(is_json_array(c), parsed)
+
 
+def parse_object(col: Column | str, schema: T.StructType, checked: bool = False) -> Column:
+    """Parse a JSON object; text that is not one gives NULL.
 
-def parse_object(col: Column | str, schema: T.StructType) -> Column:
-    """Parse text known to be a JSON object; anything else gives NULL."""
+    ``checked=True`` skips the check for cells already validated as NULL or an object.
+    """
     c = _c(col)
-    return F.when(is_json_object(c), F.from_json(c, schema))
+    parsed = F.from_json(c, schema)
+    return parsed if checked else F.when(is_json_object(c), parsed)
 
 
 def _strings(*names: str) -> T.StructType:

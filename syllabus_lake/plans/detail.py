@@ -35,10 +35,13 @@ def _nulls_last(*cols: str):
     return parts
 
 
-def plan_disciplines(stg_work_programs: DataFrame) -> DataFrame:
-    """Every discipline element of the plan records, in position order, one row each."""
-    return stg_work_programs.select(
-        "id", F.posexplode(J.parse_array("wp_in_academic_plan", J.PLAN_DISCIPLINE)).alias("pos", "d")
+def plan_disciplines(work_programs: DataFrame, checked: bool = False) -> DataFrame:
+    """Every discipline element of the plan records, in position order, one row each.
+
+    Cells that are not JSON arrays give nothing; ``checked=True`` trusts staged cells.
+    """
+    return work_programs.select(
+        "id", F.posexplode(J.parse_array("wp_in_academic_plan", J.PLAN_DISCIPLINE, checked)).alias("pos", "d")
     )
 
 
@@ -51,8 +54,8 @@ def plan_links(work_programs: DataFrame) -> DataFrame:
 
 
 def unit_disciplines(stg_su_wp: DataFrame) -> DataFrame:
-    """The unit list with its discipline object parsed."""
-    return stg_su_wp.select("fak_id", "fak_title", J.parse_object("wp_list", J.UNIT_DISCIPLINE).alias("w"))
+    """The staged unit list (discipline cells NULL or objects) with its discipline object parsed."""
+    return stg_su_wp.select("fak_id", "fak_title", J.parse_object("wp_list", J.UNIT_DISCIPLINE, checked=True).alias("w"))
 
 
 def dds_directions(headers: DataFrame, current: DataFrame | None = None) -> Upserted:
@@ -93,7 +96,7 @@ def dds_levels(headers: DataFrame, current: DataFrame | None = None) -> Upserted
 
 def dds_states(stg_work_programs: DataFrame, current: DataFrame | None = None) -> Upserted:
     """Review states: one row per label, named by its smallest status code."""
-    codes = plan_disciplines(stg_work_programs).select(F.col("d.status").alias("cop_state")).distinct()
+    codes = plan_disciplines(stg_work_programs, checked=True).select(F.col("d.status").alias("cop_state")).distinct()
     labelled = codes.withColumn("state_name", state_label("cop_state"))
     per_label = labelled.groupBy("state_name").agg(F.min("cop_state").alias("cop_state"), F.count("*").alias("n"))
     conflicts = per_label.where("n > 1").select("state_name", F.col("n").alias("variants"))
@@ -183,7 +186,7 @@ def dds_wp(stg_work_programs: DataFrame, stg_su_wp: DataFrame, states: DataFrame
     every plan becomes one row; a code shared by several disciplines gives each
     of them every namesake's title, as the code join implies.
     """
-    a = plan_disciplines(stg_work_programs).select(
+    a = plan_disciplines(stg_work_programs, checked=True).select(
         F.col("d.id").alias("id"), F.col("d.discipline_code").alias("discipline_code"),
         F.col("d.description").alias("description"), F.col("d.status").alias("status"),
     ).distinct()
@@ -212,8 +215,8 @@ def dds_wp_up(stg_work_programs: DataFrame) -> DataFrame:
     """
     rec = stg_work_programs.select(
         "id",
-        F.coalesce(F.transform(J.parse_array("wp_in_academic_plan", J.PLAN_DISCIPLINE), lambda d: J.to_id(d["id"])), F.array().cast("array<bigint>")).alias("w"),
-        F.coalesce(F.transform(J.parse_array("academic_plan_in_field_of_study", J.PLAN_LINK), lambda l: J.to_id(l["ap_isu_id"])), F.array().cast("array<bigint>")).alias("p"),
+        F.coalesce(F.transform(J.parse_array("wp_in_academic_plan", J.PLAN_DISCIPLINE, True), lambda d: J.to_id(d["id"])), F.array().cast("array<bigint>")).alias("w"),
+        F.coalesce(F.transform(J.parse_array("academic_plan_in_field_of_study", J.PLAN_LINK, True), lambda l: J.to_id(l["ap_isu_id"])), F.array().cast("array<bigint>")).alias("p"),
     )
     positions = rec.select("id", F.explode(F.arrays_zip("w", "p")).alias("z")).select(
         F.col("id").alias("_rid"), F.col("z.w").alias("wp_id")
@@ -244,8 +247,8 @@ def dds_online_courses(stg_online_courses: DataFrame) -> DataFrame:
     """Distinct (course, title, institution, numeric discipline code) over every course topic."""
     topics = stg_online_courses.select(
         "id", "title",
-        J.parse_object("institution", J.INSTITUTION)["title"].alias("institution"),
-        F.explode(J.parse_array("topic_with_online_course", J.COURSE_TOPIC)).alias("t"),
+        J.parse_object("institution", J.INSTITUTION, checked=True)["title"].alias("institution"),
+        F.explode(J.parse_array("topic_with_online_course", J.COURSE_TOPIC, checked=True)).alias("t"),
     )
     return topics.select(
         "id", "title", "institution",

@@ -1,13 +1,15 @@
 """One run's view of the warehouse: raw tables, staging and detail tables, built on demand.
 
-A table is built the first time a job asks for it and then landed as Parquet
-in a fresh folder below the cluster's shared checkpoint folder; every later
-reader in the run scans that file.  Landing each layer once keeps a mart that
-reads six detail tables from re-deriving their common staging tables in every
-branch of its plan, cuts lineage (a lost executor recomputes from the landed
-file, not from the raw tables), and gives the planner real sizes for its
-join choices.  ``materialize=False`` keeps everything as one lazy plan, which
-is handy for inspecting a whole derivation with ``explain``.
+Staging tables and the large entities and bridges (plans, disciplines and
+the plan-discipline bridge) are built the first time a job asks for them and
+then landed as Parquet in a fresh folder below the cluster's shared
+checkpoint folder; every later reader in the run scans that file.  Landing
+them once keeps a mart that reads six detail tables from re-deriving their
+common staging tables in every branch of its plan, cuts lineage (a lost
+executor recomputes from the landed file, not from the raw tables), and gives
+the planner real sizes for its join choices.  The small dimensions stay lazy
+on top of the landed tables.  ``materialize=False`` keeps everything as one
+lazy plan, which is handy for inspecting a whole derivation with ``explain``.
 """
 
 from __future__ import annotations
@@ -80,23 +82,23 @@ class Warehouse:
         return staging.stg_wp_detail(self.raw.wp_detail).good
 
     # detail
-    @landed
+    @cached_property
     def directions(self) -> DataFrame:
         return detail.dds_directions(self.stg_up_description).table
 
-    @landed
+    @cached_property
     def levels(self) -> DataFrame:
         return detail.dds_levels(self.stg_up_description).table
 
-    @landed
+    @cached_property
     def states(self) -> DataFrame:
         return detail.dds_states(self.stg_work_programs).table
 
-    @landed
+    @cached_property
     def editors(self) -> DataFrame:
         return detail.dds_editors(self.stg_su_wp).table
 
-    @landed
+    @cached_property
     def units(self) -> DataFrame:
         return detail.dds_units(self.stg_su_wp, self.stg_up_description).table
 
@@ -108,7 +110,7 @@ class Warehouse:
     def wp(self) -> DataFrame:
         return detail.dds_wp(self.stg_work_programs, self.stg_su_wp, self.states)
 
-    @landed
+    @cached_property
     def wp_editor(self) -> DataFrame:
         return detail.dds_wp_editor(self.stg_su_wp)
 
@@ -116,14 +118,14 @@ class Warehouse:
     def wp_up(self) -> DataFrame:
         return detail.dds_wp_up(self.stg_work_programs)
 
-    @landed
+    @cached_property
     def wp_markup(self) -> DataFrame:
         return detail.dds_wp_markup(self.stg_wp_markup)
 
-    @landed
+    @cached_property
     def online_courses(self) -> DataFrame:
         return detail.dds_online_courses(self.stg_online_courses)
 
-    @landed
+    @cached_property
     def up_status(self) -> DataFrame:
         return detail.dds_up_status(self.stg_up_detail, self.up, self.levels)
