@@ -48,13 +48,14 @@ def brute_force_history(rows):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(capture, min_size=1, max_size=25))
-def test_history_matches_definition(spark, rows):
+@given(st.lists(capture, min_size=1, max_size=25), st.sampled_from([1, 2, 1_000_000]))
+def test_history_matches_definition(spark, rows, rows_per_task):
     data = [
         (w, "c", s, d, BASE + dt.timedelta(minutes=m), BASE + dt.timedelta(minutes=m + delay))
         for w, m, s, d, delay in rows
     ]
-    got = history_scd2(spark.createDataFrame(data, RAW_SCHEMAS["wp_status_log"])).collect()
+    # Small rows_per_task values cut every discipline's timeline into several chunks.
+    got = history_scd2(spark.createDataFrame(data, RAW_SCHEMAS["wp_status_log"]), rows_per_task).collect()
 
     def mins(t):
         return None if t is None else int((t - BASE).total_seconds() // 60)
@@ -64,6 +65,12 @@ def test_history_matches_definition(spark, rows):
     assert all(r.is_current == (r.valid_to is None) for r in got)
 
 
+def test_history_does_not_depend_on_chunking(spark, sf001):
+    log = read_table(spark, sf001, "wp_status_log")
+    whole = sorted(map(tuple, history_scd2(log).collect()), key=repr)
+    assert whole == sorted(map(tuple, history_scd2(log, rows_per_task=3).collect()), key=repr)
+
+
 def test_history_intervals_leave_no_gap_and_one_version_per_instant(spark, sf001):
     h = history_scd2(read_table(spark, sf001, "wp_status_log"))
     nexts = h.alias("a").join(h.alias("b"), (F.col("a.wp_id") == F.col("b.wp_id")) & (F.col("a.valid_to") == F.col("b.valid_from")))
