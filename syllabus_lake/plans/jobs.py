@@ -125,34 +125,34 @@ def markup_refresh_cycle(
     current_markup: DataFrame,
     fetch_markup: Callable[[DataFrame], DataFrame],
     root: str,
-    rounds: int = 3,
+    cycles: int = 3,
     status_id: int = 4,
 ) -> DataFrame:
     """List disciplines with incomplete markup, fetch their markup, upsert staging and detail markup; repeat.
 
     ``fetch_markup(codes)`` turns a DataFrame of ``discipline_code`` into fetched
     markup rows (id, title, discipline_code, prerequisites, outcomes,
-    fetched_at).  Each round writes both tables to fresh locations and stops
-    early when the work list is empty.  Returns one summary row per round.
+    fetched_at).  Each cycle writes both tables to fresh locations and stops
+    early when the work list is empty.  Returns one summary row per cycle.
     """
     summaries = []
     stg_markup = current_markup
-    for r in range(1, rounds + 1):
+    for r in range(1, cycles + 1):
         markup = detail.dds_wp_markup(stg_markup)
         codes = worklists.keys_stale_markup(markup, dds("wp_up"), dds("up"), dds("wp"), status_id=status_id)
-        codes_path = write_refresh(codes, os.path.join(root, f"round_{r}", "work_list"))
+        codes_path = write_refresh(codes, os.path.join(root, f"cycle_{r}", "work_list"))
         codes = spark.read.parquet(codes_path)
         if codes.isEmpty():
             summaries.append(spark.read.parquet(codes_path).agg(F.count("*").alias("codes")).select(
-                F.lit(r).alias("round"), "codes", F.lit(0).cast("bigint").alias("fetched")))
+                F.lit(r).alias("cycle"), "codes", F.lit(0).cast("bigint").alias("fetched")))
             break
         fetched = fetch_markup(codes)
-        stg_path = write_refresh(staging.stg_wp_markup(fetched, stg_markup), os.path.join(root, f"round_{r}", "stg_wp_markup"))
+        stg_path = write_refresh(staging.stg_wp_markup(fetched, stg_markup), os.path.join(root, f"cycle_{r}", "stg_wp_markup"))
         stg_markup = spark.read.parquet(stg_path)
-        write_refresh(detail.dds_wp_markup(stg_markup), os.path.join(root, f"round_{r}", "dds_wp_markup"))
+        write_refresh(detail.dds_wp_markup(stg_markup), os.path.join(root, f"cycle_{r}", "dds_wp_markup"))
         summaries.append(
             spark.read.parquet(codes_path).agg(F.count("*").alias("codes")).select(
-                F.lit(r).alias("round"), "codes", F.lit(fetched.count()).cast("bigint").alias("fetched"))
+                F.lit(r).alias("cycle"), "codes", F.lit(fetched.count()).cast("bigint").alias("fetched"))
         )
     out = summaries[0]
     for s in summaries[1:]:

@@ -1,4 +1,4 @@
-"""Independent reference SQL (DuckDB dialect) for the warehouse queries.
+"""Independent SQL (DuckDB dialect) stating what the warehouse queries return.
 
 Each ``<name>.sql`` states what one query returns, over the raw tables
 registered as views under their own names.  A file may start with a
@@ -33,7 +33,7 @@ def _order(name: str, seen: list[str]) -> None:
             seen.append(d)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The self-contained SQL of ``name`` with its dependencies inlined as CTEs."""
     deps: list[str] = []
     _order(name, deps)
@@ -46,5 +46,5 @@ def reference_sql(name: str) -> str:
     return f"WITH {ctes}\n{body}"
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql") and not f.startswith("_"))

@@ -113,3 +113,25 @@ def approx_taught_disciplines(disc_by_year: DataFrame, rsd: float = 0.01) -> Dat
         F.approx_count_distinct("wp_id", rsd).cast("double").alias("disciplines_est"),
         F.approx_count_distinct(F.struct("id", "wp_id"), rsd).cast("double").alias("pairs_est"),
     )
+
+
+def _non_empty_array(col: str):
+    return J.is_json_array(col) & (F.json_array_length(col) > 0)
+
+
+def markup_completeness_trend(wp_markup: DataFrame) -> DataFrame:
+    """Per fetch day of the markup: disciplines fetched, those with both lists non-empty, and the share.
+
+    A discipline counts as complete on a day when one of its rows fetched that
+    day has a prerequisite list and an outcome list that are JSON arrays with at
+    least one element.
+    """
+    rows = wp_markup.where(F.col("id").isNotNull()).select(
+        F.to_date("fetched_at").alias("fetch_date"), "id",
+        (_non_empty_array("prerequisites") & _non_empty_array("outcomes")).alias("_complete"),
+    )
+    per_day = rows.groupBy("fetch_date").agg(
+        F.count_distinct("id").alias("disciplines"),
+        F.count_distinct(F.when(F.col("_complete"), F.col("id"))).alias("complete"),
+    )
+    return per_day.withColumn("share", F.when(F.col("disciplines") > 0, F.col("complete") / F.col("disciplines")))

@@ -340,3 +340,7 @@ def publish_marts(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.publish_marts(
         spark, lambda n: getattr(w, detail_names[n]), lambda n: getattr(w, f"stg_{n}"), w.raw, fresh_location(spark, "marts")
     )
+
+
+def markup_completeness_trend(spark: SparkSession, tables: str) -> DataFrame:
+    return summaries.markup_completeness_trend(RawTables(spark, tables).wp_markup)
