@@ -28,14 +28,18 @@ class StateHistoryStream:
         self.checkpoint = os.path.join(root, "_checkpoint")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn(BUCKET, bucket_of("wp_id", buckets=self.buckets))
-        if tagged.isEmpty():
-            return
-        tagged.write.mode("append").partitionBy(BUCKET).parquet(self.captures)
-        landed = self.spark.read.parquet(self.captures)
-        affected = landed_in(landed, touched(tagged))
-        versions = history_scd2(affected.drop(BUCKET)).withColumn(BUCKET, bucket_of("wp_id", buckets=self.buckets))
-        replace_buckets(versions, self.history)
+        # The batch is read several times below; keep it for the handler's duration only.
+        tagged = batch.withColumn(BUCKET, bucket_of("wp_id", buckets=self.buckets)).persist()
+        try:
+            if tagged.isEmpty():
+                return
+            tagged.write.mode("append").partitionBy(BUCKET).parquet(self.captures)
+            landed = self.spark.read.parquet(self.captures)
+            affected = landed_in(landed, touched(tagged))
+            versions = history_scd2(affected.drop(BUCKET)).withColumn(BUCKET, bucket_of("wp_id", buckets=self.buckets))
+            replace_buckets(versions, self.history)
+        finally:
+            tagged.unpersist()
 
     def start(self, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
               available_now: bool = True) -> StreamingQuery:

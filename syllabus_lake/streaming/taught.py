@@ -41,8 +41,14 @@ class TaughtDisciplinesStream:
         self.checkpoint = os.path.join(root, "_checkpoint")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        ok = J.is_json_object("work_programs")
-        checked = batch.withColumn("_ok", ok)
+        # The checked batch feeds both the quarantine and the winners; keep it for the handler's duration only.
+        checked = batch.withColumn("_ok", J.is_json_object("work_programs")).persist()
+        try:
+            self._merge_checked(checked, batch_id)
+        finally:
+            checked.unpersist()
+
+    def _merge_checked(self, checked: DataFrame, batch_id: int) -> None:
         checked.where(~F.col("_ok")).select(
             "id", "academic_year", "loaded_at", F.lit("work_programs").alias("reason"), F.lit(batch_id).alias("batch_id")
         ).write.mode("append").parquet(self.quarantine)
