@@ -164,3 +164,14 @@ def stg_up_isu(plan_occurrences: DataFrame, up_description: DataFrame) -> DataFr
     newest = headers.groupBy("id").agg(F.max("fetched_at").alias("fetched_at"))
     latest = headers.join(newest, ["id", "fetched_at"], "left_semi").select(*cols)
     return latest.join(wanted, "id", "inner").select(*cols)
+
+
+def su_wp_from_document(units: DataFrame) -> DataFrame:
+    """Unit-list document rows (id, title, work_programs) to one staging row per unit and discipline.
+
+    Each discipline repeats its unit's id and title; a unit with no disciplines
+    gives no row.
+    """
+    return units.select(
+        F.col("id").alias("fak_id"), F.col("title").alias("fak_title"), F.explode("work_programs").alias("wp_list")
+    )

@@ -93,3 +93,23 @@ class RawTables:
         if name in RAW_SCHEMAS:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+# The unpaged unit-list document: a top-level JSON array of units, each with its
+# disciplines as nested objects.
+UNIT_LIST_DOCUMENT = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("work_programs", T.ArrayType(T.StringType())),
+    ]
+)
+
+
+def read_document(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read files that each hold one top-level JSON array: one row per array element.
+
+    Nested values declared as ``string`` come back as their JSON text, so they
+    can be stored unchanged in staging.
+    """
+    return spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
