@@ -31,11 +31,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that cut lineage or land tables write below it.  When the setting is
-    missing (a local test session), a fresh folder under the system temporary
-    directory is created and recorded in the session, so later calls agree.
+    missing in a local-mode session (tests, a laptop), a fresh folder under the
+    system temporary directory is created and recorded in the session, so later
+    calls agree; on a cluster a machine-local folder would be wrong, so the
+    setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="syllabus-lake-")
