@@ -58,6 +58,7 @@ def stg_su_wp(su_wp: DataFrame) -> Checked:
 
 
 def stg_online_courses(online_courses: DataFrame) -> Checked:
+    """Online courses whose institution is NULL or a JSON object and whose topics are NULL or a JSON array."""
     checks = [
         ("institution", _null_or_object("institution")),
         ("topic_with_online_course", _null_or_array("topic_with_online_course")),

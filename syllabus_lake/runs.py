@@ -21,158 +21,194 @@ from syllabus_lake.streaming.taught import TaughtDisciplinesStream
 
 # staging
 def stg_work_programs(spark: SparkSession, tables: str) -> DataFrame:
+    """Plan records whose two JSON cells are NULL or arrays; repeats stay repeated."""
     return Warehouse(spark, tables).stg_work_programs
 
 
 def stg_su_wp(spark: SparkSession, tables: str) -> DataFrame:
+    """Unit-to-discipline rows whose discipline cell is NULL or one JSON object."""
     return Warehouse(spark, tables).stg_su_wp
 
 
 def stg_online_courses(spark: SparkSession, tables: str) -> DataFrame:
+    """Online courses whose institution is NULL or a JSON object and whose topics are NULL or a JSON array."""
     return Warehouse(spark, tables).stg_online_courses
 
 
 def stg_up_description(spark: SparkSession, tables: str) -> DataFrame:
+    """Plan headers upserted on id, the latest fetch winning, without the nested blocks."""
     return Warehouse(spark, tables).stg_up_description
 
 
 def stg_wp_markup(spark: SparkSession, tables: str) -> DataFrame:
+    """Markup upserted on discipline id over all fetches, the latest fetch winning."""
     return Warehouse(spark, tables).stg_wp_markup
 
 
 def stg_evaluation_tools(spark: SparkSession, tables: str) -> DataFrame:
+    """Assessment tools from raw pages, upserted on tool id with the last record winning."""
     return Warehouse(spark, tables).stg_evaluation_tools
 
 
 def stg_up_detail(spark: SparkSession, tables: str) -> DataFrame:
+    """Review state and workload of plan records with id above ``above``; on_check holds at most 20 characters."""
     return Warehouse(spark, tables).stg_up_detail
 
 
 def stg_wp_detail(spark: SparkSession, tables: str) -> DataFrame:
+    """Discipline detail for the listed ids, with declared lengths and six JSON columns checked."""
     return Warehouse(spark, tables).stg_wp_detail
 
 
 def stg_disc_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """One academic year's taught disciplines; work_programs must be a JSON object."""
     return staging.stg_disc_by_year(Warehouse(spark, tables).raw.disc_by_year).good
 
 
 def stg_practice(spark: SparkSession, tables: str) -> DataFrame:
+    """Internship rows within the declared lengths; the quarantine names the first violating column."""
     return staging.stg_practice(Warehouse(spark, tables).raw.practice).good
 
 
 def stg_up_isu(spark: SparkSession, tables: str) -> DataFrame:
+    """Full plan headers, nested blocks included, once per occurrence on the one-plan work list."""
     w = Warehouse(spark, tables)
     return staging.stg_up_isu(worklists.keys_one_plan(w.raw.work_programs), w.raw.up_description)
 
 
 # work lists
 def keys_plan_isu(spark: SparkSession, tables: str) -> DataFrame:
+    """Every ap_isu_id listed by the plan records, repeats kept, ascending with NULL last."""
     return worklists.keys_plan_isu(Warehouse(spark, tables).raw.work_programs)
 
 
 def keys_one_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """The plan-header work list restricted to one id, one row per occurrence."""
     return worklists.keys_one_plan(Warehouse(spark, tables).raw.work_programs)
 
 
 def keys_recent_plans(spark: SparkSession, tables: str) -> DataFrame:
+    """Plan record ids above a threshold, repeats kept, ascending."""
     return worklists.keys_recent_plans(Warehouse(spark, tables).raw.work_programs)
 
 
 def keys_active_plans(spark: SparkSession, tables: str) -> DataFrame:
+    """Plan records below an id bound linked to two-year plans after 2020 or four-year plans after 2018."""
     w = Warehouse(spark, tables)
     return worklists.keys_active_plans(w.raw.work_programs, w.stg_up_description)
 
 
 def keys_disciplines(spark: SparkSession, tables: str) -> DataFrame:
+    """Discipline ids of a supplied table, ascending, repeats kept."""
     w = Warehouse(spark, tables)
     return worklists.keys_disciplines(worklists.taught_discipline_ids(w.raw.disc_by_year))
 
 
 def keys_stale_markup(spark: SparkSession, tables: str) -> DataFrame:
+    """Codes of disciplines with incomplete markup in plans after ``after``, except one state; highest first."""
     w = Warehouse(spark, tables)
     return worklists.keys_stale_markup(w.wp_markup, w.wp_up, w.up, w.wp)
 
 
 def keys_new_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct codes of the plan records above the highest loaded markup code, compared as text."""
     w = Warehouse(spark, tables)
     return worklists.keys_new_codes(w.raw.work_programs, w.stg_wp_markup)
 
 
 def keys_taught_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct discipline codes (as written) of the taught-discipline rows, ascending with NULL last."""
     return worklists.keys_taught_codes(Warehouse(spark, tables).raw.disc_by_year)
 
 
 # detail
 def dds_directions(spark: SparkSession, tables: str) -> DataFrame:
+    """Fields of study, one row per direction code; the smallest (direction_id, name) wins a conflict."""
     return Warehouse(spark, tables).directions
 
 
 def dds_levels(spark: SparkSession, tables: str) -> DataFrame:
+    """Education levels from training periods; the first period in binary order names each level."""
     return Warehouse(spark, tables).levels
 
 
 def dds_states(spark: SparkSession, tables: str) -> DataFrame:
+    """Review states: one row per label, named by its smallest status code."""
     return Warehouse(spark, tables).states
 
 
 def dds_editors(spark: SparkSession, tables: str) -> DataFrame:
+    """Editors, one row per id; the tuple seen in most elements wins, then the smallest email and username."""
     return Warehouse(spark, tables).editors
 
 
 def dds_units(spark: SparkSession, tables: str) -> DataFrame:
+    """Structural units; faculty_id comes from plan headers whose faculty name equals the unit title."""
     return Warehouse(spark, tables).units
 
 
 def dds_up(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed plans with direction, unit and level looked up by exact text."""
     return Warehouse(spark, tables).up
 
 
 def dds_wp(spark: SparkSession, tables: str) -> DataFrame:
+    """Disciplines of the plan records, with title and unit joined by code and state by status code."""
     return Warehouse(spark, tables).wp
 
 
 def dds_wp_editor(spark: SparkSession, tables: str) -> DataFrame:
+    """Discipline-editor pairs, repeats kept."""
     return Warehouse(spark, tables).wp_editor
 
 
 def dds_wp_up(spark: SparkSession, tables: str) -> DataFrame:
+    """Each discipline position of a plan record paired with each plan id of the records sharing its id."""
     return Warehouse(spark, tables).wp_up
 
 
 def dds_wp_markup(spark: SparkSession, tables: str) -> DataFrame:
+    """Staged markup plus list lengths, upserted on discipline id (all columns replaced, NULLs too)."""
     return Warehouse(spark, tables).wp_markup
 
 
 def dds_online_courses(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct (course, title, institution, numeric discipline code) over every course topic."""
     return Warehouse(spark, tables).online_courses
 
 
 def dds_up_status(spark: SparkSession, tables: str) -> DataFrame:
+    """Review state and workload joined to typed plans and their level."""
     return Warehouse(spark, tables).up_status
 
 
 # marts and reports
 def mart_plan_statuses(spark: SparkSession, tables: str) -> DataFrame:
+    """Per plan and discipline state: distinct codes and annotated discipline rows."""
     w = Warehouse(spark, tables)
     return marts.mart_plan_statuses(w.up, w.levels, w.wp_up, w.units, w.wp, w.states)
 
 
 def mart_discipline_statuses(spark: SparkSession, tables: str) -> DataFrame:
+    """Per discipline, title, state, unit and annotation flag: the number of editor links."""
     w = Warehouse(spark, tables)
     return marts.mart_discipline_statuses(w.wp, w.states, w.units, w.wp_editor)
 
 
 def report_intake_readiness(spark: SparkSession, tables: str) -> DataFrame:
+    """One intake's plans by discipline with state, markup counts, editor count and link; empty plans stay."""
     w = Warehouse(spark, tables)
     return marts.report_intake_readiness(w.up, w.wp_up, w.wp, w.states, w.units, w.wp_editor, w.wp_markup)
 
 
 def report_online_courses(spark: SparkSession, tables: str) -> DataFrame:
+    """Plans, their disciplines and the online courses covering them; sorted by plan id and code."""
     w = Warehouse(spark, tables)
     return marts.report_online_courses(w.online_courses, w.wp, w.wp_up, w.up)
 
 
 def mart_evaluation_tools(spark: SparkSession, tables: str) -> DataFrame:
+    """Plan x discipline x assessment tool for bachelor intakes after 2018, master after 2020 and all specialist ones."""
     w = Warehouse(spark, tables)
     return marts.mart_evaluation_tools(
         w.up, w.levels, w.wp_up, w.wp, w.states, w.units, w.wp_editor, w.wp_markup, w.stg_evaluation_tools
@@ -180,55 +216,67 @@ def mart_evaluation_tools(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mart_disciplines_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Taught disciplines per plan with their detail, unit title and decoded review state."""
     w = Warehouse(spark, tables)
     return marts.mart_disciplines_by_year(w.raw.disc_by_year, w.stg_wp_detail)
 
 
 def audit_unmarked_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of distinct codes with an empty markup list among one intake's disciplines (always one row)."""
     w = Warehouse(spark, tables)
     return marts.audit_unmarked_count(w.wp_markup, w.wp_up, w.up)
 
 
 def audit_unmarked_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Those codes, leaving out disciplines in one state (NOT IN semantics)."""
     w = Warehouse(spark, tables)
     return marts.audit_unmarked_codes(w.wp_markup, w.wp_up, w.up, w.wp)
 
 
 # history
 def history_scd2(spark: SparkSession, tables: str) -> DataFrame:
+    """Versions of each discipline's (status, description) with validity intervals."""
     return history.history_scd2(Warehouse(spark, tables).raw.wp_status_log)
 
 
 def up_header_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Versions of plan headers over the weekly fetches; a change in any tracked field opens one."""
     return history.up_header_history(Warehouse(spark, tables).raw.up_description)
 
 
 def wp_state_asof(spark: SparkSession, tables: str) -> DataFrame:
+    """Each discipline's state and description as of one instant; later-born disciplines are absent."""
     return history.wp_state_asof(history_scd2(spark, tables))
 
 
 def status_transitions(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts of status changes between consecutive versions (a description-only change is none)."""
     return history.status_transitions(history_scd2(spark, tables))
 
 
 # indicators
 def kpi_plans_approved(spark: SparkSession, tables: str, approved_value: str = "verified") -> DataFrame:
+    """Per intake year: plans, plans with an approved review state, and their share."""
     return indicators.kpi_plans_approved(Warehouse(spark, tables).up_status, approved_value)
 
 
 def kpi_wrong_workload(spark: SparkSession, tables: str) -> DataFrame:
+    """Per intake year: bachelor and master plans, those off the credit norm (NULL counts as off), share."""
     return indicators.kpi_wrong_workload(Warehouse(spark, tables).up_status)
 
 
 def kpi_annotation_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of disciplines whose description is present at each instant."""
     return indicators.kpi_annotation_trend(spark, history_scd2(spark, tables))
 
 
 def kpi_approval_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of disciplines in the approved state ('AC', case-sensitive) at each instant."""
     return indicators.kpi_approval_trend(spark, history_scd2(spark, tables))
 
 
 def kpi_slices(spark: SparkSession, tables: str) -> DataFrame:
+    """Discipline approval share cut six ways."""
     w = Warehouse(spark, tables)
     taught = w.raw.disc_by_year.where(J.is_json_object("work_programs")).select(
         "ap_isu_id", "academic_year",
@@ -239,72 +287,88 @@ def kpi_slices(spark: SparkSession, tables: str) -> DataFrame:
 
 # audits
 def duplicate_keys_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Non-NULL key values occurring more than once per table, or per fetch date for fetched tables."""
     return audits.duplicate_keys_report(RawTables(spark, tables))
 
 
 def json_validity_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per JSON-text column: rows, NULL cells and cells that are not exactly one JSON value."""
     return audits.json_validity_report(RawTables(spark, tables))
 
 
 def length_violations(spark: SparkSession, tables: str) -> DataFrame:
+    """Per declared text limit: rows over the limit and the longest value, in characters."""
     return audits.length_violations(RawTables(spark, tables))
 
 
 def referential_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts of distinct ids referenced by one raw table but missing from the table describing them."""
     return audits.referential_audit(RawTables(spark, tables))
 
 
 def shared_codes_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Discipline codes carried by two or more discipline ids, with those ids in ascending order."""
     return audits.shared_codes_report(RawTables(spark, tables).work_programs)
 
 
 def header_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Added, removed and changed plan headers between the two latest fetch dates, with changed columns."""
     return audits.header_changes(RawTables(spark, tables).up_description)
 
 
 def load_freshness(spark: SparkSession, tables: str) -> DataFrame:
+    """Row count and first and last load time of every raw table that records one."""
     return audits.load_freshness(RawTables(spark, tables))
 
 
 def status_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Disciplines whose plan-record statuses, detail status and current captured status disagree."""
     raw = RawTables(spark, tables)
     return audits.status_reconciliation(raw.work_programs, raw.wp_detail, history.history_scd2(raw.wp_status_log))
 
 
 def workload_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Detail rows whose reviewed workload differs from the header's total intensity (NULL-safe)."""
     w = Warehouse(spark, tables)
     return audits.workload_reconciliation(w.raw.up_detail, w.stg_up_description)
 
 
 def tool_page_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Completeness of each fetch (calendar date) of the paged tool endpoint."""
     return audits.tool_page_audit(RawTables(spark, tables).evaluation_tool_pages)
 
 
 # summaries
 def editor_workload(spark: SparkSession, tables: str) -> DataFrame:
+    """Per editor: disciplines edited, and how many of them are approved and annotated."""
     w = Warehouse(spark, tables)
     return summaries.editor_workload(w.editors, w.wp_editor, w.wp, w.states)
 
 
 def unit_discipline_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per unit: its disciplines, how many are approved and annotated, and how many plans use them."""
     w = Warehouse(spark, tables)
     return summaries.unit_discipline_summary(w.units, w.wp, w.states, w.wp_up)
 
 
 def online_course_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per plan: disciplines, those with some online course for their code, and the share."""
     w = Warehouse(spark, tables)
     return summaries.online_course_coverage(w.up, w.wp_up, w.wp, w.online_courses)
 
 
 def tool_counts_by_discipline(spark: SparkSession, tables: str) -> DataFrame:
+    """Per discipline: assessment tools, checkpoints, distinct tool types and the highest maximum score."""
     return summaries.tool_counts_by_discipline(Warehouse(spark, tables).stg_evaluation_tools)
 
 
 def taught_discipline_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per academic year and discipline: distinct plan records teaching it, reruns and repeats removed."""
     return summaries.taught_discipline_counts(RawTables(spark, tables).disc_by_year)
 
 
 def approx_taught_disciplines(spark: SparkSession, tables: str) -> DataFrame:
+    """Per academic year: estimated distinct disciplines and distinct (plan record, discipline) pairs."""
     return summaries.approx_taught_disciplines(RawTables(spark, tables).disc_by_year)
 
 
@@ -325,15 +389,18 @@ def taught_disciplines_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 # scheduled jobs
 def nightly_staging_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """Refresh plan records, practice, unit lists, online courses, tools, review state and detail."""
     return jobs.nightly_staging_refresh(spark, RawTables(spark, tables), fresh_location(spark, "staging"))
 
 
 def nightly_detail_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuild the eleven detail tables from staging in dependency order."""
     w = Warehouse(spark, tables)
     return jobs.nightly_detail_refresh(spark, lambda name: getattr(w, f"stg_{name}"), fresh_location(spark, "detail"))
 
 
 def publish_marts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuild the four stored marts and overwrite their earlier versions."""
     w = Warehouse(spark, tables)
     detail_names = {"up": "up", "levels": "levels", "wp_up": "wp_up", "units": "units", "wp": "wp", "states": "states",
                     "wp_editor": "wp_editor", "wp_markup": "wp_markup"}
@@ -343,4 +410,5 @@ def publish_marts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def markup_completeness_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Per fetch day of the markup: disciplines fetched, those with both lists non-empty, and the share."""
     return summaries.markup_completeness_trend(RawTables(spark, tables).wp_markup)
