@@ -15,8 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syllabus_lake.operators.sinks import write_refresh
-from syllabus_lake.plans import detail, marts, staging, worklists
+from syllabus_lake.operators.sinks import write_append, write_refresh
+from syllabus_lake.plans import detail, history, marts, staging, worklists
 from syllabus_lake.sources.tables import RawTables
 
 
@@ -158,3 +158,28 @@ def markup_refresh_cycle(
     for s in summaries[1:]:
         out = out.unionByName(s)
     return out
+
+
+def refresh_history(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
+    """Write the discipline-state and plan-header history tables; a rerun on the same input writes the same rows."""
+    written = {
+        "state_history": write_refresh(history.history_scd2(raw.wp_status_log), os.path.join(root, "state_history")),
+        "header_history": write_refresh(history.up_header_history(raw.up_description), os.path.join(root, "header_history")),
+    }
+    return _summary(spark, written)
+
+
+def append_taught_year(spark: SparkSession, raw: RawTables, target: str, year: str = "2022/2023") -> DataFrame:
+    """Append one academic year's taught disciplines to staging (and bad rows to its quarantine) without clearing."""
+    checked = staging.stg_disc_by_year(raw.disc_by_year, year)
+    written = {
+        "stg_disc_by_year": write_append(checked.good, target),
+        "quarantine_disc_by_year": write_append(checked.quarantine, f"{target}_quarantine"),
+    }
+    return _summary(spark, written)
+
+
+def append_plan_headers(spark: SparkSession, raw: RawTables, target: str, isu_id: int = 18339) -> DataFrame:
+    """Append the full headers of the one-plan work list to staging without clearing it."""
+    rows = staging.stg_up_isu(worklists.keys_one_plan(raw.work_programs, isu_id), raw.up_description)
+    return _summary(spark, {"stg_up_isu": write_append(rows, target)})
