@@ -41,3 +41,23 @@ def test_plan_header_append(spark, sf001, tmp_path):
     jobs.append_plan_headers(spark, raw, target)
     rows = spark.read.parquet(target)
     assert rows.count() % 2 == 0 and rows.where("id <> 18339").count() == 0
+
+
+def test_detail_refresh_keeps_dimension_ids_across_runs(spark, sf001, tmp_path):
+    from syllabus_lake.plans.layers import Warehouse
+
+    w = Warehouse(spark, sf001, materialize=False)
+
+    def staged(name):
+        return getattr(w, f"stg_{name}")
+
+    first = str(tmp_path / "run1")
+    jobs.nightly_detail_refresh(spark, staged, first)
+    dims = ["directions", "levels", "states", "editors", "units"]
+    second = str(tmp_path / "run2")
+    summary = jobs.nightly_detail_refresh(spark, staged, second, {d: f"{first}/{d}" for d in dims})
+    assert summary.count() == 11
+    for d in ["directions", "levels", "states"]:
+        a = sorted(map(tuple, spark.read.parquet(f"{first}/{d}").collect()), key=repr)
+        b = sorted(map(tuple, spark.read.parquet(f"{second}/{d}").collect()), key=repr)
+        assert a == b, d
