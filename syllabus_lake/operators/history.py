@@ -19,7 +19,8 @@ DEFAULT_ROWS_PER_TASK = 1_000_000
 
 
 def _micros(ts: str) -> Column:
-    return F.unix_micros(F.col(ts).cast("timestamp"))
+    """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the session time zone."""
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")
 
 
 def _chunked(df: DataFrame, key: str, ts: str, rows_per_task: int) -> DataFrame:
