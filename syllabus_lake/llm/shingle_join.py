@@ -6,10 +6,10 @@ ones, for any ``m``.  A text whose prefix holds frequent shingles would meet man
 candidates, so its prefix is lengthened, and in return a partner must share
 more shingles of it before the two texts are compared.
 
-Crowds of near copies would still pair up in squares.  So each shingle shared
-by three texts or more first links its texts to one of them; what this joins into
-one component needs no further pairs, and the multi-match join runs between
-texts of different components only.
+Crowds of near copies would still pair up in squares.  So the texts that share a
+frequent shingle are first compared with one of them; what this joins into one
+component needs no further pairs, and the multi-match join runs between texts of
+different components only.
 """
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ def _matches(frequency: np.ndarray, spare: int, needed: int) -> int:
 
 
 def _postings(texts: DataFrame, percent: int) -> DataFrame:
-    """Each text's prefix: ``(shingle, id, size, matches)``; texts without words have none."""
+    """Each text's prefix: ``(shingle, id, size, matches, place)``, places from 1; texts without words have none."""
     ranked = _frequent(texts).toPandas().sort_values("shingle")
     shared = texts.sparkSession.sparkContext.broadcast(
         (np.append(ranked.shingle.to_numpy(np.int64), np.iinfo(np.int64).max), np.append(ranked.n.to_numpy(np.int64), 0))
@@ -122,7 +122,7 @@ def _postings(texts: DataFrame, percent: int) -> DataFrame:
             if rows:
                 yield _posting_batch(rows, parts)
 
-    return texts.select("id", "text").mapInArrow(prefixes, "shingle long, id long, size int, matches int")
+    return texts.select("id", "text").mapInArrow(prefixes, "shingle long, id long, size int, matches int, place int")
 
 
 def _posting_batch(rows: list[tuple], parts: list[np.ndarray]) -> pa.RecordBatch:
@@ -132,6 +132,7 @@ def _posting_batch(rows: list[tuple], parts: list[np.ndarray]) -> pa.RecordBatch
         "id": np.repeat(ids.astype(np.int64), lengths),
         "size": np.repeat(sizes.astype(np.int32), lengths),
         "matches": np.repeat(matches.astype(np.int32), lengths),
+        "place": np.concatenate([np.arange(1, n + 1, dtype=np.int32) for n in lengths]),
     })
 
 
@@ -156,6 +157,14 @@ def _within_size(percent: int):
     return 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
 
 
+def _open_lists(repeated: DataFrame, links: DataFrame) -> DataFrame:
+    """Postings of the shingles whose texts are in several components, with each list's largest as ``main``."""
+    placed = repeated.join(components(links).withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("shingle").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("main")).where("parts > 1")
+    return placed.join(mixed.select("shingle", F.col("main.component").alias("main")), "shingle")
+
+
 def similar_links(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links ``(a, b)`` whose components are those of all pairs with ``percent`` similarity or more.
 
@@ -163,37 +172,39 @@ def similar_links(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
     components is compared; pairs within a component may be left out.
     """
     postings = landed(_postings(texts, percent), "prefixes")
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("texts"), F.min(F.struct("id", "size")).alias("hub")).where("texts > 1")
+    lists = postings.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
     repeated = landed(postings.join(lists, "shingle"), "shared-prefixes")
+    shared = repeated.groupBy("id").agg(F.count("*").alias("held"))
+    repeated = landed(repeated.join(shared, "id").withColumn("held", F.col("held") / F.col("size")), "weighed-prefixes")
 
-    crowds = repeated.where((F.col("texts") > 2) & (F.col("id") > F.col("hub.id"))).withColumn("other_size", F.col("hub.size"))
-    tried = landed(
-        crowds.where(_within_size(percent)).select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), "crowd-pairs"
-    )
-    first = landed(_similar(tried, texts, percent), "crowd-links")
-    joined = components(first)
-
-    placed = repeated.select("shingle", "id", "size", "matches").join(joined.withColumnRenamed("node", "id"), "id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "id"))
-    sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("shingle").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("main")).where("parts > 1")
-    open_lists = landed(placed.join(mixed.select("shingle", F.col("main.component").alias("main")), "shingle"), "open-prefixes")
+    # The text with the fewest shingles of its own is the centre of its crowd.
+    hubs = repeated.where("texts > 2").groupBy("shingle").agg(F.max(F.struct("held", "id", "size")).alias("hub"))
+    crowds = repeated.join(hubs, "shingle").where("id <> hub.id").withColumn("other_size", F.col("hub.size"))
+    pairs = crowds.where(_within_size(percent)).select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b"))
+    tried = landed(pairs.distinct(), "crowd-pairs")
+    links = landed(_similar(tried, texts, percent), "crowd-links")
+    open_lists = landed(_open_lists(repeated, links), "open-prefixes")
 
     # A list's largest component needs no pairs within itself, so only the others look for partners.
     left = open_lists.where("component <> main")
     right = open_lists.select(
-        "shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "matches", "component")]
+        "shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "matches", "place", "component")]
     )
+    # Both sizes are known here, and with them how many shingles the pair must share: this shortens the prefixes again.
+    needed = F.ceil(percent * (F.col("size") + F.col("other_size")) / (100 + percent))
+    asked = F.least("matches", "other_matches")
     met = left.join(right, "shingle").where(
         (F.col("component") != F.col("other_component"))
         & ((F.col("other_component") == F.col("main")) | (F.col("id") < F.col("other_id")))
         & _within_size(percent)
+        & (F.col("place") <= F.col("size") - needed + asked)
+        & (F.col("other_place") <= F.col("other_size") - needed + asked)
     )
-    pairs = met.groupBy(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).agg(
-        F.count("*").alias("shared"), F.min(F.least("matches", "other_matches")).alias("asked")
+    pairs = met.groupBy(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).agg(
+        F.count("*").alias("shared"), F.min(asked).alias("asked")
     )
     pairs = pairs.where("shared >= asked").select("a", "b").join(tried, ["a", "b"], "left_anti")
-    return first.unionByName(_similar(pairs, texts, percent))
+    return links.unionByName(_similar(pairs, texts, percent))
 
 
 def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
