@@ -2,8 +2,9 @@
 
 Documents link to those with the same text.  Every document starts in a random
 shard.  In each round the linked ones move to the shard that holds most of their
-neighbours, as far as its quota has room; a group too large for one shard fills
-it and gathers in the next.  Documents without links then fill every shard up to its quota exactly.
+neighbours, as far as its quota has room.  Large groups, which no move could
+place whole, and documents without links then fill every shard up to its quota
+exactly; they go in one after the other, so a large group is cut as seldom as can be.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from .tables import content_id, corpus_table, landed, numbered
 
 SHARDS = 8
 MOST_ROUNDS = 16
+# A group with more than this part of a shard's rows is not moved but poured, in order, into the room that is left.
+LARGE = 8
 
 
 def _by_shard(values: list):
@@ -63,15 +66,16 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     quotas = [n // shards + (s < n % shards) for s in range(shards)]
 
     groups = rows.where("link IS NOT NULL").groupBy("link").agg(F.count("*").alias("n"))
-    copied = groups.where("n > 1").select("link")
+    small = (F.col("n") > 1) & (F.col("n") <= max(2, quotas[0] // LARGE))
+    copied = groups.where(small).select("link")
     linked = numbered(propagate(rows.join(copied, "link"), quotas), ["shard", "link", "doc_id"])
     held = {r["shard"]: r["n"] for r in linked.groupBy("shard").agg(F.count("*").alias("n")).collect()}
     held = [held.get(s, 0) for s in range(shards)]
     slotted = linked.withColumn("slot", F.col("index") - _by_shard([sum(held[:s]) for s in range(shards)])).drop("index")
     kept = slotted.where(F.col("slot") < _by_shard(quotas))
 
-    single = groups.where("n = 1").select("link")
-    loose = rows.join(single, "link").unionByName(rows.where("link IS NULL")).unionByName(slotted.where(F.col("slot") >= _by_shard(quotas)).drop("shard", "slot"))
+    others = groups.where(~small).select("link")
+    loose = rows.join(others, "link").unionByName(rows.where("link IS NULL")).unionByName(slotted.where(F.col("slot") >= _by_shard(quotas)).drop("shard", "slot"))
     taken = [min(h, q) for h, q in zip(held, quotas, strict=True)]
     ends = [sum(quotas[: s + 1]) - sum(taken[: s + 1]) for s in range(shards)]
     shard = F.size(F.filter(F.array(*[F.lit(e) for e in ends]), lambda end: end <= F.col("index")))
