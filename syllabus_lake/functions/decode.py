@@ -21,7 +21,6 @@ APPROVED = STATE_LABELS["AC"]
 MASTER = "магистратура"
 BACHELOR = "бакалавриат"
 SPECIALIST = "специалитет"
-LEVEL_BY_PERIOD = {"2": MASTER, "4": BACHELOR}
 
 
 def state_label(code: Column | str) -> Column:

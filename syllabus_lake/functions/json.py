@@ -11,34 +11,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _WS = " \t\r\n"
-_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null|\"([^\"\\\\]|\\\\.)*\")$"
+# A JSON string: no raw control character in it, and every backslash escapes something.
+_STRING = r"\"[^\"\\\x00-\x1F]*+(?:\\.[^\"\\\x00-\x1F]*+)*+\""
 
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _edge(c: Column, pos: int) -> Column:
-    """First (pos=1) or last (pos=-1) non-blank character; the text is trimmed only when its edge is blank."""
-    raw = F.substring(c, pos, 1)
-    return F.when(raw.isin(*_WS), F.substring(F.btrim(c, F.lit(_WS)), pos, 1)).otherwise(raw)
-
-
 def json_kind(col: Column | str) -> Column:
     """'array', 'object' or 'scalar' for text holding exactly one JSON value, else NULL.
 
-    The variant parser checks the syntax of the first value; the bracket test
-    on the first and last non-blank characters rejects text that continues
-    after a container, and a scalar must match the JSON scalar grammar whole.
+    The text is read as the only element of an array, and as the first of two:
+    text that closes the array early or holds several values fails one of these.
+    The parser is lenient about single quotes and raw control characters,
+    so text with any of these must have them where JSON allows them.
     """
     c = _c(col)
-    edges = F.concat(_edge(c, 1), _edge(c, -1))
-    return (
-        F.when(F.try_parse_json(c).isNull(), F.lit(None))
-        .when(edges == "[]", F.lit("array"))
-        .when(edges == "{}", F.lit("object"))
-        .when(~_edge(c, 1).isin("[", "{") & F.btrim(c, F.lit(_WS)).rlike(_SCALAR), F.lit("scalar"))
+    single = (F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1) & (
+        F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
     )
+    lenient = c.rlike(r"['\x00-\x1F]") & F.regexp_replace(c, _STRING, "").rlike(r"[\"'\x00-\x08\x0B\x0C\x0E-\x1F]")
+    first = F.substring(F.ltrim(c, F.lit(_WS)), 1, 1)
+    kind = F.when(first == "[", F.lit("array")).when(first == "{", F.lit("object")).otherwise(F.lit("scalar"))
+    return F.when(single & ~lenient, kind)
 
 
 def is_json(col: Column | str) -> Column:
@@ -54,11 +50,6 @@ def is_json_object(col: Column | str) -> Column:
     return F.coalesce(json_kind(col) == "object", F.lit(False))
 
 
-def null_or(check) -> callable:
-    """Wrap a check so that a NULL cell passes."""
-    return lambda col: _c(col).isNull() | check(col)
-
-
 def to_id(col: Column | str) -> Column:
     """A JSON leaf read as text (``5`` or ``"5"``) turned into a 64-bit id; other text gives NULL."""
     return _c(col).try_cast("bigint")
@@ -67,10 +58,15 @@ def to_id(col: Column | str) -> Column:
 def parse_array(col: Column | str, element: T.DataType, checked: bool = False) -> Column:
     """Parse a JSON array; text that is not one gives NULL instead of a one-element guess.
 
+    An element of another kind than ``element`` would make the parser give up
+    the whole cell; the others are then parsed one by one, without it.
     ``checked=True`` skips the check for cells already validated as NULL or an array.
     """
     c = _c(col)
     parsed = F.from_json(c, T.ArrayType(element))
+    if isinstance(element, T.StructType):
+        objects = F.filter(F.from_json(c, T.ArrayType(T.StringType())), lambda e: e.startswith("{"))
+        parsed = F.coalesce(parsed, F.transform(objects, lambda e: F.from_json(e, element)))
     return parsed if checked else F.when(is_json_array(c), parsed)
 
 

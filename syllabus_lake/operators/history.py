@@ -1,13 +1,10 @@
 """Row history (slowly changing dimension, type 2) from timestamped captures.
 
-Versions need each capture's predecessor and each version's successor within
-its key, which a window partitioned by the key gives directly, but then a key
-holding a large share of all captures is sorted by one task.  Here every key's
-timeline is cut into equal-width time chunks sized so that a chunk holds about
-``rows_per_task`` captures on average; windows run per (key, chunk), and the
-rows at chunk edges take their neighbour from a per-chunk summary table, which
-has one row per chunk and is ordered per key.  The result does not depend on
-the chunking.
+Versions need each capture's neighbours within its key.  A window over a whole key
+would sort a key with a large share of all captures in one task.  So timelines are
+cut into calendar periods: windows run per key and period, and the rows at the
+edges take their neighbour from a table with one row per key and period.  The
+result does not depend on the length of the periods.
 """
 
 from __future__ import annotations
@@ -15,60 +12,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_TASK = 1_000_000
+MONTHS = 3
 
 
-def _micros(ts: str) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the session time zone."""
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")
-
-
-def _chunked(df: DataFrame, key: str, ts: str, rows_per_task: int) -> DataFrame:
-    """Add ``_chunk``: the index of the equal-width slice of the key's time span holding the row."""
-    spans = df.groupBy(key).agg(
-        F.min(_micros(ts)).alias("_lo"), F.max(_micros(ts)).alias("_hi"), F.count("*").alias("_n")
-    )
-    pieces = F.ceil(F.col("_n") / F.lit(rows_per_task))
-    width = F.when(pieces > 1, F.floor((F.col("_hi") - F.col("_lo")) / pieces) + 1)
-    spans = spans.select(key, "_lo", width.alias("_width"))
-    chunk = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-        F.floor((_micros(ts) - F.col("_lo")) / F.col("_width"))
-    ).cast("long")
-    return df.join(spans, key).withColumn("_chunk", chunk).drop("_lo", "_width")
-
-
-def previous(df: DataFrame, key: str, ts: str, value: Column, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """Add ``_prev``: ``value`` of the row before in (key, ts) order, and ``_first`` for a key's first row."""
-    chunked = _chunked(df.withColumn("_v", value), key, ts, rows_per_task)
-    w = Window.partitionBy(key, "_chunk").orderBy(ts)
-    inner = chunked.withColumn("_prev", F.lag("_v").over(w)).withColumn("_rn", F.row_number().over(w))
-    last = chunked.groupBy(key, "_chunk").agg(F.max_by("_v", F.col(ts)).alias("_last"))
-    carried = last.select(
-        key, "_chunk", F.lag("_last").over(Window.partitionBy(key).orderBy("_chunk")).alias("_carry")
+def _neighbour(df: DataFrame, key: str, ts: str, value: Column, months: int, back: bool) -> DataFrame:
+    """Add ``_near``: a struct with the value of the row before or after in (key, ts) order, NULL if there is none."""
+    placed = df.withColumn("_value", F.struct(value.alias("v"))).withColumn(
+        "_period", F.floor((F.year(ts) * 12 + F.month(ts)) / months)
     )
-    out = inner.join(carried, [key, "_chunk"], "left")
-    prev = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_prev"))
-    return out.withColumn("_prev", prev).withColumn("_first", (F.col("_rn") == 1) & F.col("_carry").isNull()).drop(
-        "_carry", "_rn", "_chunk"
+    step, edge = (F.lag, F.max_by) if back else (F.lead, F.min_by)
+    inner = placed.withColumn("_near", step("_value").over(Window.partitionBy(key, "_period").orderBy(ts)))
+    edges = placed.groupBy(key, "_period").agg(edge("_value", F.col(ts)).alias("_edge"))
+    carried = edges.select(key, "_period", step("_edge").over(Window.partitionBy(key).orderBy("_period")).alias("_carry"))
+    return inner.join(carried, [key, "_period"], "left").withColumn("_near", F.coalesce("_near", "_carry")).drop(
+        "_carry", "_period", "_value"
     )
 
 
-def _next_time(df: DataFrame, key: str, ts: str, rows_per_task: int) -> DataFrame:
-    """Add ``_next``: the ``ts`` of the row after in (key, ts) order (NULL for a key's last row)."""
-    chunked = _chunked(df, key, ts, rows_per_task)
-    w = Window.partitionBy(key, "_chunk").orderBy(ts)
-    inner = chunked.withColumn("_next", F.lead(ts).over(w))
-    first = chunked.groupBy(key, "_chunk").agg(F.min(ts).alias("_head"))
-    carried = first.select(
-        key, "_chunk", F.lead("_head").over(Window.partitionBy(key).orderBy("_chunk")).alias("_carry")
-    )
-    out = inner.join(carried, [key, "_chunk"], "left")
-    return out.withColumn("_next", F.coalesce("_next", "_carry")).drop("_carry", "_chunk")
+def previous(df: DataFrame, key: str, ts: str, value: Column, months: int = MONTHS) -> DataFrame:
+    """Add ``_prev``: ``value`` of the row before in (key, ts) order, and ``_first`` for a key's first row."""
+    near = _neighbour(df, key, ts, value, months, back=True)
+    return near.withColumn("_prev", F.col("_near.v")).withColumn("_first", F.col("_near").isNull()).drop("_near")
 
 
-def versions(
-    captures: DataFrame, key: str, tracked: list[str], ts: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK
-) -> DataFrame:
+def versions(captures: DataFrame, key: str, tracked: list[str], ts: str, months: int = MONTHS) -> DataFrame:
     """Turn captures (one per key and instant) into versions with validity intervals.
 
     A version starts at a key's first capture and at every capture whose
@@ -77,13 +44,13 @@ def versions(
     for the last) and ``is_current`` marks the open version.  Intervals are
     half-open, ``[valid_from, valid_to)``, and leave no gaps.
     """
-    with_prev = previous(captures, key, ts, F.struct(*tracked), rows_per_task)
+    with_prev = previous(captures, key, ts, F.struct(*tracked), months)
     changed = F.col("_first")
     for c in tracked:
         changed = changed | ~F.col(c).eqNullSafe(F.col("_prev")[c])
     starts = with_prev.where(changed).select(key, *tracked, F.col(ts).alias("valid_from"))
-    bounded = _next_time(starts, key, "valid_from", rows_per_task)
-    return bounded.select(key, *tracked, "valid_from", F.col("_next").alias("valid_to")).withColumn(
+    bounded = _neighbour(starts, key, "valid_from", F.col("valid_from"), months, back=False)
+    return bounded.select(key, *tracked, "valid_from", F.col("_near.v").alias("valid_to")).withColumn(
         "is_current", F.col("valid_to").isNull()
     )
 

@@ -1,32 +1,62 @@
-"""Writers for the three load modes: refresh, append and write-to-fresh-location."""
+"""Writers for the two load modes, refresh and append, and the reader of refreshed tables.
+
+A refreshed table is a folder of versions.  A refresh writes a new version beside
+the others; it becomes current when Spark marks it as complete.  Readers keep
+the version that they opened, and a failed write changes nothing for them.
+"""
 
 from __future__ import annotations
 
-import os
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = "version-"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path's Hadoop file system and its full form there, with scheme and authority."""
+    jvm = spark.sparkContext._jvm
+    raw = jvm.org.apache.hadoop.fs.Path(path)
+    fs = raw.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(raw)
 
-from pyspark.sql import DataFrame
 
+def current_version(spark: SparkSession, target: str) -> str | None:
+    """Where the current rows of a table lie: its last complete version, or the folder of a plain table.
 
-def _input_roots(df: DataFrame) -> list[str]:
-    return [p.split("://", 1)[-1] for p in df.inputFiles()]
+    None if there is no such table, or no version of it is complete.
+    """
+    fs, path = _hadoop_path(spark, target)
+    if not fs.exists(path):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(path)), reverse=True)
+    versions = [n for n in names if n.startswith(_VERSION)]
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    done = [n for n in versions if fs.exists(marker(f"{path.toString()}/{n}/_SUCCESS"))]
+    return f"{target}/{done[0]}" if done else None if versions or not names else target
 
 
 def refuses_own_input(df: DataFrame, target: str) -> None:
-    """Raise when ``target`` holds files the DataFrame reads: overwriting would delete its own input."""
-    root = os.path.abspath(target.split("://", 1)[-1]).rstrip("/") + "/"
-    for f in _input_roots(df):
-        if os.path.abspath(f).startswith(root) or os.path.abspath(f) == root.rstrip("/"):
-            raise ValueError(f"refusing to overwrite {target}: it holds input files of the DataFrame")
-
-
-def write_refresh(df: DataFrame, target: str, partition_by: list[str] | None = None) -> str:
-    """Replace the table at ``target`` with ``df`` (truncate and reload)."""
-    refuses_own_input(df, target)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return target
+    """Raise when ``target`` holds files that the DataFrame reads."""
+    spark = df.sparkSession
+    root = _hadoop_path(spark, target)[1].toString()
+    for f in df.inputFiles():
+        source = _hadoop_path(spark, f)[1].toString()
+        if source == root or source.startswith(f"{root}/"):
+            raise ValueError(f"refusing to refresh {target}: it holds input files of the DataFrame")
+
+
+def write_refresh(df: DataFrame, target: str, upsert: bool = False) -> str:
+    """Make ``df`` the table's new current version and return where it lies.
+
+    Only an upsert may read the table that it refreshes.
+    """
+    if not upsert:
+        refuses_own_input(df, target)
+    path = f"{target}/{_VERSION}{time.time_ns():020d}"
+    df.write.parquet(path)
+    return path
 
 
 def write_append(df: DataFrame, target: str) -> str:

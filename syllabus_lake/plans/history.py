@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syllabus_lake.operators.history import DEFAULT_ROWS_PER_TASK, previous, valid_at, versions
+from syllabus_lake.operators.history import MONTHS, previous, valid_at, versions
 
 STATE_TRACKED = ["status", "description"]
 HEADER_TRACKED = ["edu_program_name", "faculty_name", "direction_code", "training_period", "total_intensity", "selection_year"]
@@ -34,18 +34,18 @@ def state_captures(log: DataFrame) -> DataFrame:
     return picked.select("wp_id", "captured_at", *[F.col(f"c.{t}").alias(t) for t in STATE_TRACKED])
 
 
-def history_scd2(log: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def history_scd2(log: DataFrame, months: int = MONTHS) -> DataFrame:
     """Versions of each discipline's (status, description) with validity intervals."""
-    return versions(state_captures(log), "wp_id", STATE_TRACKED, "captured_at", rows_per_task).select(
+    return versions(state_captures(log), "wp_id", STATE_TRACKED, "captured_at", months).select(
         "wp_id", *STATE_TRACKED, "valid_from", "valid_to", "is_current"
     )
 
 
-def up_header_history(up_description: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def up_header_history(up_description: DataFrame, months: int = MONTHS) -> DataFrame:
     """Versions of plan headers over the weekly fetches; a change in any tracked field opens one."""
     fetches = up_description.groupBy("id", "fetched_at").agg(F.max(F.struct(*HEADER_TRACKED)).alias("h"))
     captures = fetches.select("id", "fetched_at", *[F.col(f"h.{c}").alias(c) for c in HEADER_TRACKED])
-    return versions(captures, "id", HEADER_TRACKED, "fetched_at", rows_per_task).select(
+    return versions(captures, "id", HEADER_TRACKED, "fetched_at", months).select(
         "id", *HEADER_TRACKED, "valid_from", "valid_to", "is_current"
     )
 
@@ -55,10 +55,10 @@ def wp_state_asof(history: DataFrame, at: str | dt.datetime = DEFAULT_ASOF) -> D
     return history.where(valid_at(history, ntz(at))).select("wp_id", "status", "description", "valid_from")
 
 
-def status_transitions(history: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def status_transitions(history: DataFrame, months: int = MONTHS) -> DataFrame:
     """Counts of status changes between consecutive versions (a description-only change is none)."""
     pairs = previous(history.select("wp_id", "status", "valid_from"), "wp_id", "valid_from",
-                     F.col("status"), rows_per_task).select(
+                     F.col("status"), months).select(
         "wp_id", F.col("_prev").alias("from_status"), F.col("status").alias("to_status"), "_first")
     changes = pairs.where(~F.col("_first") & ~F.col("from_status").eqNullSafe(F.col("to_status")))
     return changes.groupBy("from_status", "to_status").agg(

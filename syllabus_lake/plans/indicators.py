@@ -140,7 +140,7 @@ def kpi_slices(
     ).select("up_id", "wp_id", "s.slice", "s.value")
 
     def left_values(values: DataFrame, keys: list[str], name: str) -> DataFrame:
-        return facts.join(values.distinct(), keys, "left").select("up_id", "wp_id", F.lit(name).alias("slice"), "value")
+        return facts.join(values.where("value IS NOT NULL").distinct(), keys, "left").select("up_id", "wp_id", F.lit(name).alias("slice"), "value")
 
     disc_units = wp.join(unit_titles, "unit_id").select("wp_id", F.col("unit_title").alias("value"))
     editors = wp_editor.select("wp_id", F.col("editor_id").cast("string").alias("value"))

@@ -1,10 +1,9 @@
 """Scheduled jobs: write whole layers to storage in dependency order.
 
 Each job writes its tables under a root folder and returns a summary with one
-row per written table.  Refreshes replace a table in one write; upserted
-dimensions are computed against the current table and written to a fresh
-location, then become the current one, so a reader never sees an empty or
-half-written table and no job overwrites its own input.
+row per written table.  A refresh adds a version, which becomes current when it
+is complete, so a reader never sees an empty or half-written table; upserts read
+the version before.  Jobs can run on one root night after night.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syllabus_lake.operators.sinks import write_append, write_refresh
+from syllabus_lake.operators.sinks import current_version, write_append, write_refresh
 from syllabus_lake.plans import detail, history, marts, staging, worklists
 from syllabus_lake.sources.tables import RawTables
 
@@ -33,7 +32,13 @@ def _summary(spark: SparkSession, written: dict[str, str]) -> DataFrame:
 
 
 def _read_or_none(spark: SparkSession, path: str | None) -> DataFrame | None:
-    return spark.read.parquet(path) if path and os.path.exists(path) else None
+    """The table at ``path``, None if no path is given; a table that is named must exist."""
+    if not path:
+        return None
+    current = current_version(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"there is no table at {path}")
+    return spark.read.parquet(current)
 
 
 def nightly_staging_refresh(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
@@ -63,7 +68,7 @@ def nightly_staging_refresh(spark: SparkSession, raw: RawTables, root: str) -> D
 def weekly_header_upsert(spark: SparkSession, raw: RawTables, root: str, current: str | None = None) -> str:
     """Upsert plan headers into a fresh location and return it."""
     table = staging.stg_up_description(raw.up_description, _read_or_none(spark, current))
-    return write_refresh(table, os.path.join(root, "stg_up_description"))
+    return write_refresh(table, os.path.join(root, "stg_up_description"), upsert=True)
 
 
 def nightly_detail_refresh(
@@ -79,7 +84,7 @@ def nightly_detail_refresh(
     written: dict[str, str] = {}
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        written[name] = write_refresh(df, os.path.join(root, name))
+        written[name] = write_refresh(df, os.path.join(root, name), upsert=True)
         return spark.read.parquet(written[name])
 
     headers, wps, su = staged("up_description"), staged("work_programs"), staged("su_wp")
@@ -146,7 +151,8 @@ def markup_refresh_cycle(
             summaries.append(spark.read.parquet(codes_path).agg(F.count("*").alias("codes")).select(
                 F.lit(r).alias("cycle"), "codes", F.lit(0).cast("bigint").alias("fetched")))
             break
-        fetched = fetch_markup(codes)
+        # Landed at once: a second use of the frame would send every request again.
+        fetched = spark.read.parquet(write_refresh(fetch_markup(codes), os.path.join(root, f"cycle_{r}", "fetched")))
         stg_path = write_refresh(staging.stg_wp_markup(fetched, stg_markup), os.path.join(root, f"cycle_{r}", "stg_wp_markup"))
         stg_markup = spark.read.parquet(stg_path)
         write_refresh(detail.dds_wp_markup(stg_markup), os.path.join(root, f"cycle_{r}", "dds_wp_markup"))

@@ -19,10 +19,6 @@ from syllabus_lake.plans.worklists import in_plans, unmarked_markup
 DEFAULT_LINK_PREFIX = "https://curriculum.example/work-program/"
 
 
-def _units(alias_title: str, alias_id: str) -> callable:
-    return lambda units: units.select(F.col("id").alias(alias_id), F.col("unit_title").alias(alias_title))
-
-
 def mart_plan_statuses(
     up: DataFrame, levels: DataFrame, wp_up: DataFrame, units: DataFrame, wp: DataFrame, states: DataFrame
 ) -> DataFrame:

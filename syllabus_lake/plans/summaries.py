@@ -108,10 +108,11 @@ def approx_taught_disciplines(disc_by_year: DataFrame, rsd: float = 0.01) -> Dat
     """
     rows = disc_by_year.where(J.is_json_object("work_programs")).select(
         "academic_year", "id", J.to_id(F.from_json("work_programs", J.TAUGHT_DISCIPLINE)["id"]).alias("wp_id")
-    ).where(F.col("wp_id").isNotNull())
+    )
+    pair = F.when(F.col("wp_id").isNotNull(), F.struct("id", "wp_id"))
     return rows.groupBy("academic_year").agg(
         F.approx_count_distinct("wp_id", rsd).cast("double").alias("disciplines_est"),
-        F.approx_count_distinct(F.struct("id", "wp_id"), rsd).cast("double").alias("pairs_est"),
+        F.approx_count_distinct(pair, rsd).cast("double").alias("pairs_est"),
     )
 
 

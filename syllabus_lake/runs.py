@@ -14,7 +14,7 @@ from syllabus_lake.functions import json as J
 from syllabus_lake.plans import audits, history, indicators, jobs, marts, staging, summaries, worklists
 from syllabus_lake.plans.layers import Warehouse
 from syllabus_lake.session import fresh_location
-from syllabus_lake.sources.tables import RawTables
+from syllabus_lake.sources.tables import RawTables, table_path
 from syllabus_lake.streaming.state_history import StateHistoryStream
 from syllabus_lake.streaming.taught import TaughtDisciplinesStream
 
@@ -376,14 +376,14 @@ def approx_taught_disciplines(spark: SparkSession, tables: str) -> DataFrame:
 def history_scd2_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Run the state-history stream over the capture log until it is drained; return the maintained table."""
     stream = StateHistoryStream(spark, fresh_location(spark, "state-history-stream"))
-    stream.start(tables, file_glob="wp_status_log.parquet").awaitTermination()
+    stream.start(table_path(tables, "wp_status_log")).awaitTermination()
     return stream.table()
 
 
 def taught_disciplines_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Run the taught-disciplines stream over the load rows until drained; return the maintained table."""
     stream = TaughtDisciplinesStream(spark, fresh_location(spark, "taught-stream"))
-    stream.start(tables, file_glob="disc_by_year.parquet").awaitTermination()
+    stream.start(table_path(tables, "disc_by_year")).awaitTermination()
     return stream.table()
 
 

@@ -19,10 +19,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName("syllabus_lake")
-    for key, value in {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}.items():
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    The master and the number of shuffle partitions stay as the cluster or
+    ``spark-submit`` sets them, unless they are given.
+    """
+    builder = SparkSession.builder.appName("syllabus_lake")
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        conf = {"spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}
+    for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

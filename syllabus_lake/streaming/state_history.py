@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from syllabus_lake.operators.sinks import current_version
 from syllabus_lake.plans.history import history_scd2
 from syllabus_lake.sources.tables import RAW_SCHEMAS
 from syllabus_lake.streaming.buckets import BUCKET, bucket_of, landed_in, replace_buckets, touched
@@ -41,23 +42,25 @@ class StateHistoryStream:
         finally:
             tagged.unpersist()
 
-    def start(self, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+    def start(self, source: str, max_files_per_trigger: int | None = None,
               available_now: bool = True) -> StreamingQuery:
         reader = (
             self.spark.readStream.schema(RAW_SCHEMAS["wp_status_log"])
-            .option("pathGlobFilter", file_glob)
             .option("recursiveFileLookup", "true")
         )
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         writer = (
-            reader.parquet(source_dir).writeStream.foreachBatch(self.merge_batch)
+            reader.parquet(source).writeStream.foreachBatch(self.merge_batch)
             .option("checkpointLocation", self.checkpoint)
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
     def table(self) -> DataFrame:
+        """The maintained table; empty while no capture has arrived."""
+        if current_version(self.spark, self.history) is None:
+            return history_scd2(self.spark.createDataFrame([], RAW_SCHEMAS["wp_status_log"]))
         return self.spark.read.parquet(self.history).drop(BUCKET).select(
             "wp_id", "status", "description", "valid_from", "valid_to", "is_current"
         )

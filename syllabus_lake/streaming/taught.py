@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from syllabus_lake.functions import json as J
+from syllabus_lake.operators.sinks import current_version
 from syllabus_lake.sources.tables import RAW_SCHEMAS
 from syllabus_lake.streaming.buckets import BUCKET, bucket_of, landed_in, replace_buckets, touched
 
 KEY = ["id", "academic_year", "wp_id"]
 COLUMNS = ["id", "academic_year", "wp_id", "ap_isu_id", "title", "discipline_code", "last_loaded_at"]
+_TABLE = (
+    "id long, academic_year string, wp_id long, ap_isu_id long, title string, discipline_code string, last_loaded_at timestamp_ntz"
+)
 
 
 def best_rows(rows: DataFrame) -> DataFrame:
@@ -50,8 +54,8 @@ class TaughtDisciplinesStream:
 
     def _merge_checked(self, checked: DataFrame, batch_id: int) -> None:
         checked.where(~F.col("_ok")).select(
-            "id", "academic_year", "loaded_at", F.lit("work_programs").alias("reason"), F.lit(batch_id).alias("batch_id")
-        ).write.mode("append").parquet(self.quarantine)
+            "id", "academic_year", "loaded_at", F.lit("work_programs").alias("reason")
+        ).write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")  # a batch that is run again replaces its rows
         parsed = checked.where("_ok").select(
             "id", "academic_year", "ap_isu_id", "title",
             F.from_json("work_programs", J.TAUGHT_DISCIPLINE).alias("w"),
@@ -69,21 +73,23 @@ class TaughtDisciplinesStream:
         merged = best_rows(affected.drop(BUCKET)).withColumn(BUCKET, bucket_of(*KEY, buckets=self.buckets))
         replace_buckets(merged.select(*COLUMNS, BUCKET), self.target)
 
-    def start(self, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+    def start(self, source: str, max_files_per_trigger: int | None = None,
               available_now: bool = True) -> StreamingQuery:
         reader = (
             self.spark.readStream.schema(RAW_SCHEMAS["disc_by_year"])
-            .option("pathGlobFilter", file_glob)
             .option("recursiveFileLookup", "true")
         )
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         writer = (
-            reader.parquet(source_dir).writeStream.foreachBatch(self.merge_batch)
+            reader.parquet(source).writeStream.foreachBatch(self.merge_batch)
             .option("checkpointLocation", self.checkpoint)
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
     def table(self) -> DataFrame:
+        """The maintained table; empty while no valid row has arrived."""
+        if current_version(self.spark, self.target) is None:
+            return self.spark.createDataFrame([], _TABLE)
         return self.spark.read.parquet(self.target).select(*COLUMNS)

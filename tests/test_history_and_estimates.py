@@ -49,13 +49,13 @@ def brute_force_history(rows):
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(capture, min_size=1, max_size=25), st.sampled_from([1, 2, 1_000_000]))
-def test_history_matches_definition(spark, rows, rows_per_task):
+def test_history_matches_definition(spark, rows, months):
     data = [
         (w, "c", s, d, BASE + dt.timedelta(minutes=m), BASE + dt.timedelta(minutes=m + delay))
         for w, m, s, d, delay in rows
     ]
-    # Small rows_per_task values cut every discipline's timeline into several chunks.
-    got = history_scd2(spark.createDataFrame(data, RAW_SCHEMAS["wp_status_log"]), rows_per_task).collect()
+    # Small months values cut every discipline's timeline into several chunks.
+    got = history_scd2(spark.createDataFrame(data, RAW_SCHEMAS["wp_status_log"]), months).collect()
 
     def mins(t):
         return None if t is None else int((t - BASE).total_seconds() // 60)
@@ -68,7 +68,7 @@ def test_history_matches_definition(spark, rows, rows_per_task):
 def test_history_does_not_depend_on_chunking(spark, sf001):
     log = read_table(spark, sf001, "wp_status_log")
     whole = sorted(map(tuple, history_scd2(log).collect()), key=repr)
-    assert whole == sorted(map(tuple, history_scd2(log, rows_per_task=3).collect()), key=repr)
+    assert whole == sorted(map(tuple, history_scd2(log, months=3).collect()), key=repr)
 
 
 def test_history_intervals_leave_no_gap_and_one_version_per_instant(spark, sf001):

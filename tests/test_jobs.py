@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from syllabus_lake.operators.sinks import current_version
 from syllabus_lake.plans import jobs, staging
 from syllabus_lake.sources.tables import RawTables
 from tests.conftest import rows_of, same_multiset
@@ -21,8 +22,8 @@ def test_history_refresh_is_repeatable(spark, sf001, tmp_path):
     first = {r.table_name: r.rows for r in jobs.refresh_history(spark, raw, str(tmp_path / "a")).collect()}
     again = jobs.refresh_history(spark, raw, str(tmp_path / "b"))
     assert first == {r.table_name: r.rows for r in again.collect()}
-    a = rows_of(spark.read.parquet(str(tmp_path / "a" / "state_history")).collect())
-    b = rows_of(spark.read.parquet(str(tmp_path / "b" / "state_history")).collect())
+    a = rows_of(spark.read.parquet(current_version(spark, str(tmp_path / "a" / "state_history"))).collect())
+    b = rows_of(spark.read.parquet(current_version(spark, str(tmp_path / "b" / "state_history"))).collect())
     assert same_multiset(a, b)
 
 
@@ -58,6 +59,6 @@ def test_detail_refresh_keeps_dimension_ids_across_runs(spark, sf001, tmp_path):
     summary = jobs.nightly_detail_refresh(spark, staged, second, {d: f"{first}/{d}" for d in dims})
     assert summary.count() == 11
     for d in ["directions", "levels", "states"]:
-        a = sorted(map(tuple, spark.read.parquet(f"{first}/{d}").collect()), key=repr)
-        b = sorted(map(tuple, spark.read.parquet(f"{second}/{d}").collect()), key=repr)
+        a = sorted(map(tuple, spark.read.parquet(current_version(spark, f"{first}/{d}")).collect()), key=repr)
+        b = sorted(map(tuple, spark.read.parquet(current_version(spark, f"{second}/{d}")).collect()), key=repr)
         assert a == b, d

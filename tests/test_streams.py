@@ -29,11 +29,11 @@ def test_state_history_stream_with_restart_matches_batch(spark, sf001, tmp_path)
     write_in_arrival_order(log, source, "received_at", 4)
     stream = StateHistoryStream(spark, str(tmp_path / "state"), buckets=8)
     # The first run drains the four files one per batch and stops; the second run restarts from the checkpoint.
-    stream.start(source, file_glob="*.parquet", max_files_per_trigger=1).awaitTermination()
+    stream.start(source, max_files_per_trigger=1).awaitTermination()
     first = stream.table().count()
     # Deliver a repeat of the first slice again as a new file: repeated deliveries change nothing.
     log.limit(50).coalesce(1).write.parquet(os.path.join(source, "part99"))
-    stream.start(source, file_glob="*.parquet", max_files_per_trigger=1).awaitTermination()
+    stream.start(source, max_files_per_trigger=1).awaitTermination()
     got = rows_of(stream.table().collect())
     want = rows_of(history_scd2(log).collect())
     assert first > 0
@@ -49,10 +49,10 @@ def test_late_capture_splits_a_version(spark, tmp_path):
     source = str(tmp_path / "src")
     spark.createDataFrame(early, schema).coalesce(1).write.parquet(os.path.join(source, "a"))
     stream = StateHistoryStream(spark, str(tmp_path / "state"), buckets=2)
-    stream.start(source, file_glob="*.parquet").awaitTermination()
+    stream.start(source).awaitTermination()
     assert stream.table().count() == 1
     spark.createDataFrame(late, schema).coalesce(1).write.parquet(os.path.join(source, "b"))
-    stream.start(source, file_glob="*.parquet").awaitTermination()
+    stream.start(source).awaitTermination()
     got = sorted((r.status, r.valid_from, r.valid_to) for r in stream.table().collect())
     assert got == [("AC", t[1], t[2]), ("EX", t[0], t[1]), ("EX", t[2], None)]
 
@@ -62,8 +62,8 @@ def test_taught_stream_matches_batch_dedup(spark, sf001, tmp_path):
     source = str(tmp_path / "source")
     write_in_arrival_order(rows, source, "loaded_at", 3)
     stream = TaughtDisciplinesStream(spark, str(tmp_path / "taught"), buckets=8)
-    stream.start(source, file_glob="*.parquet", max_files_per_trigger=1).awaitTermination()
-    stream.start(source, file_glob="*.parquet").awaitTermination()
+    stream.start(source, max_files_per_trigger=1).awaitTermination()
+    stream.start(source).awaitTermination()
     got = stream.table()
     keys = taught_triples(rows)
     assert got.count() == keys.count()
