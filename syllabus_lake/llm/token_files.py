@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ from .web_archive import open_store
 MAGIC = b"TOKENS01"
 END_ID = 0
 FRAME_TOKENS = 1 << 22
+# Texts of about so many bytes are encoded together.
+ENCODED_BYTES = 1 << 22
 # A worker remembers the ids of so many words, and of words of so many characters in all.
 KEPT_WORDS, KEPT_CHARACTERS = 1 << 19, 1 << 23
 _LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.uint8) + 1
@@ -92,17 +95,22 @@ class Encoder:
         self._ids = np.concatenate((self._ids, *found))
         self._characters += sum(map(len, new))
 
-    def __call__(self, text: str) -> np.ndarray:
-        if not self._by_word or self._added.search(text):
-            return self._whole([text])[0]
-        first, *words = _BREAK.split(text) if _ODD_SPACE.search(text) else text.split(" ")
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        if not self._by_word:
+            return self._whole(texts)
         if len(self._words) > KEPT_WORDS or self._characters > KEPT_CHARACTERS:
             self._forget()
-        at = np.fromiter(map(self._words.__getitem__, words), np.int64, len(words))
+        cut = [
+            [text] if self._added.search(text) else _BREAK.split(text) if _ODD_SPACE.search(text) else text.split(" ") for text in texts
+        ]
+        at = [np.fromiter(map(self._words.__getitem__, words[1:]), np.int64, len(words) - 1) for words in cut]
         self._learn()
-        lengths = self._lengths[at]
-        shift = self._starts[at] - (np.cumsum(lengths) - lengths)
-        return np.concatenate((*self._whole([first]), self._ids[np.repeat(shift, lengths) + np.arange(lengths.sum())]))
+        return [self._joined(first, words) for first, words in zip(self._whole([words[0] for words in cut]), at, strict=True)]
+
+    def _joined(self, first: np.ndarray, words: np.ndarray) -> np.ndarray:
+        lengths = self._lengths[words]
+        shift = self._starts[words] - (np.cumsum(lengths) - lengths)
+        return np.concatenate((first, self._ids[np.repeat(shift, lengths) + np.arange(lengths.sum())]))
 
 
 @functools.lru_cache(maxsize=1)
@@ -172,12 +180,15 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END
 
         for batch in batches:
             out = out or store.open_output_stream(f"{base}/{name}", compression=None)
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                held.append((doc, np.append(encode(text.as_py()), np.uint32(end_id))))
-                size += len(held[-1][1])
-                if size >= FRAME_TOKENS:
-                    flush()
-                    held, size = [], 0
+            docs, texts = batch["doc_id"].to_pylist(), batch["text"]
+            size_of = np.cumsum(pc.binary_length(texts).to_numpy())
+            for part in np.split(np.arange(len(docs)), np.flatnonzero(np.diff(size_of // ENCODED_BYTES)) + 1):
+                for row, ids in zip(part.tolist(), encode([texts[i].as_py() for i in part.tolist()]), strict=True):
+                    held.append((docs[row], np.append(ids, np.uint32(end_id))))
+                    size += len(held[-1][1])
+                    if size >= FRAME_TOKENS:
+                        flush()
+                        held, size = [], 0
         if held:
             flush()
         if out:
