@@ -73,6 +73,10 @@ class Encoder:
         self._by_word = (
             split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not parts.get("normalizer")
         )
+        vocabulary = self._tokenizer.get_vocab()
+        self._sizes = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=np.int64)
+        for token, n in vocabulary.items():  # a byte-level token has a character for each byte
+            self._sizes[n] = len(token)
         added = [re.escape(t["content"]) for t in parts.get("added_tokens", [])]
         self._added = re.compile("|".join(added) or r"(?!)")
         self._forget()
@@ -88,11 +92,13 @@ class Encoder:
         new, self._words.new = self._words.new, []
         if not new:
             return
-        found = self._whole([" " + word for word in new])
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        # All new words are one text.  Its tokens spell out its bytes, so their lengths tell where a word ends.
+        ids = self._whole([" " + " ".join(new)])[0]
+        ends = np.cumsum(np.fromiter((1 + len(word.encode()) for word in new), np.int64, len(new)))
+        lengths = np.diff(np.searchsorted(np.cumsum(self._sizes[ids]), ends) + 1, prepend=0)
         self._starts = np.concatenate((self._starts, len(self._ids) + np.cumsum(lengths) - lengths))
         self._lengths = np.concatenate((self._lengths, lengths))
-        self._ids = np.concatenate((self._ids, *found))
+        self._ids = np.concatenate((self._ids, ids))
         self._characters += sum(map(len, new))
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
