@@ -29,7 +29,7 @@ WORDS = 5
 PERCENT = 80
 # So many of the most frequent shingles are ranked by frequency; their order only affects speed.
 RANKED_SHINGLES = 200_000
-MOST_MATCHES = 6
+MOST_MATCHES = 3
 # Cost of comparing two texts, in steps through a posting list.
 COMPARE_COST = 20
 
