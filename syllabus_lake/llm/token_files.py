@@ -37,7 +37,7 @@ FRAME_TOKENS = 1 << 22
 # Texts of about so many bytes are encoded together.
 ENCODED_BYTES = 1 << 22
 # A worker remembers the ids of so many words, and of words of so many characters in all.
-KEPT_WORDS, KEPT_CHARACTERS = 1 << 19, 1 << 23
+KEPT_WORDS, KEPT_CHARACTERS = 1 << 20, 1 << 24
 _LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.uint8) + 1
 _BREAK = re.compile(r" (?=\S)")
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
