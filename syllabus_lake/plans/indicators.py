@@ -41,11 +41,13 @@ def kpi_plans_approved(up_status: DataFrame, approved_value: str, years: Sequenc
     return counts.withColumn("share", _share("approved", "plans"))
 
 
+def _norm():
+    return F.when(F.col("level_name") == BACHELOR, WORKLOAD_NORMS[BACHELOR]).when(F.col("level_name") == MASTER, WORKLOAD_NORMS[MASTER])
+
+
 def kpi_wrong_workload(up_status: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """Per intake year: bachelor and master plans, those off the credit norm (NULL counts as off), share."""
-    norm = F.when(F.col("level_name") == BACHELOR, WORKLOAD_NORMS[BACHELOR]).when(
-        F.col("level_name") == MASTER, WORKLOAD_NORMS[MASTER]
-    )
+    norm = _norm()
     rows = up_status.where(F.col("selection_year").isin(list(years)) & norm.isNotNull())
     wrong = F.col("laboriousness").isNull() | (F.col("laboriousness") != norm)
     counts = rows.groupBy("selection_year").agg(
@@ -55,6 +57,23 @@ def kpi_wrong_workload(up_status: DataFrame, years: Sequence[int] = DEFAULT_YEAR
     return counts.withColumn("share", _share("wrong", "plans"))
 
 
+def plan_workload_by_level(up_status: DataFrame) -> DataFrame:
+    """Per education level and intake year: the spread of the plans' reviewed workload beside the level's norm.
+
+    Copies of a row count once.  Rows without a workload are counted in
+    ``no_workload`` and stay out of the spread; NULL levels and years are groups.
+    """
+    rows = up_status.select("op_id", "up_id", "level_name", "selection_year", "laboriousness").distinct()
+    load = F.col("laboriousness")
+    return rows.groupBy("level_name", "selection_year").agg(
+        F.count_distinct("up_id").alias("plans"),
+        F.count_if(load.isNull()).alias("no_workload"),
+        F.min(load).alias("min_workload"),
+        F.median(load).alias("median_workload"),
+        F.max(load).alias("max_workload"),
+    ).select("level_name", "selection_year", _norm().cast("int").alias("norm"), "plans", "no_workload", "min_workload", "median_workload", "max_workload")
+
+
 def _trend(spark: SparkSession, history: DataFrame, instants: Sequence[str | dt.datetime] | None, flag, name: str) -> DataFrame:
     """Per instant: disciplines with a valid version, those whose version satisfies ``flag``, and the share.
 

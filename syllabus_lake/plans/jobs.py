@@ -8,6 +8,7 @@ the version before.  Jobs can run on one root night after night.
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections.abc import Callable
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabus_lake.operators.sinks import current_version, write_append, write_refresh
+from syllabus_lake.operators.validate import Checked
 from syllabus_lake.plans import detail, history, marts, staging, worklists
 from syllabus_lake.sources.tables import RawTables
 
@@ -41,6 +43,28 @@ def _read_or_none(spark: SparkSession, path: str | None) -> DataFrame | None:
     return spark.read.parquet(current)
 
 
+def load_checked(spark: SparkSession, root: str, name: str, checked: Checked, append: bool = False) -> DataFrame:
+    """Write a validated load to ``root/name`` and what it refused to ``root/quarantine_name``; return the table."""
+    write = write_append if append else write_refresh
+    write(checked.quarantine, os.path.join(root, f"quarantine_{name}"))
+    return spark.read.parquet(write(checked.good, os.path.join(root, name)))
+
+
+def load_dimension(
+    spark: SparkSession, root: str, name: str, build: Callable[[DataFrame | None], detail.Upserted], current: str | None = None
+) -> DataFrame:
+    """Upsert a dimension and return the new table; keys with several incoming values go to ``root/conflicts_name``.
+
+    ``build`` gets the table at ``current``, or the last version at
+    ``root/name`` if there is one, so that rows keep their ids.
+    """
+    target = os.path.join(root, name)
+    before = _read_or_none(spark, current or (target if current_version(spark, target) else None))
+    upserted = build(before)
+    write_refresh(upserted.conflicts, os.path.join(root, f"conflicts_{name}"))
+    return spark.read.parquet(write_refresh(upserted.table, target, upsert=True))
+
+
 def nightly_staging_refresh(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
     """Refresh plan records, practice, unit lists, online courses, tools, review state and detail.
 
@@ -76,28 +100,35 @@ def nightly_detail_refresh(
 ) -> DataFrame:
     """Rebuild the eleven detail tables from staging in dependency order.
 
-    ``staged(name)`` returns a staging table; ``current`` maps dimension names
-    to their current locations (upserts keep their ids stable).
+    ``staged(name)`` returns a staging table.  Upserts start from the tables
+    under ``root``, or from the locations that ``current`` maps their names to,
+    so ids stay stable from run to run.
     """
     current = current or {}
-    cur = {k: _read_or_none(spark, v) for k, v in current.items()}
     written: dict[str, str] = {}
 
+    def dimension(name: str, build: Callable[[DataFrame | None], detail.Upserted]) -> DataFrame:
+        table = load_dimension(spark, root, name, build, current.get(name))
+        written[name] = current_version(spark, os.path.join(root, name))
+        return table
+
     def put(name: str, df: DataFrame) -> DataFrame:
         written[name] = write_refresh(df, os.path.join(root, name), upsert=True)
         return spark.read.parquet(written[name])
 
     headers, wps, su = staged("up_description"), staged("work_programs"), staged("su_wp")
-    directions = put("directions", detail.dds_directions(headers, cur.get("directions")).table)
-    levels = put("levels", detail.dds_levels(headers, cur.get("levels")).table)
-    put("editors", detail.dds_editors(su, cur.get("editors")).table)
-    states = put("states", detail.dds_states(wps, cur.get("states")).table)
-    units = put("units", detail.dds_units(su, headers, cur.get("units")).table)
+    directions = dimension("directions", lambda before: detail.dds_directions(headers, before))
+    levels = dimension("levels", lambda before: detail.dds_levels(headers, before))
+    dimension("editors", lambda before: detail.dds_editors(su, before))
+    states = dimension("states", lambda before: detail.dds_states(wps, before))
+    units = dimension("units", lambda before: detail.dds_units(su, headers, before))
     put("up", detail.dds_up(headers, directions, units, levels))
     put("wp", detail.dds_wp(wps, su, states))
     put("wp_editor", detail.dds_wp_editor(su))
     put("wp_up", detail.dds_wp_up(wps))
-    put("wp_markup", detail.dds_wp_markup(staged("wp_markup"), cur.get("wp_markup")))
+    target = os.path.join(root, "wp_markup")
+    markup = _read_or_none(spark, current.get("wp_markup") or (target if current_version(spark, target) else None))
+    put("wp_markup", detail.dds_wp_markup(staged("wp_markup"), markup))
     put("online_courses", detail.dds_online_courses(staged("online_courses")))
     return _summary(spark, written)
 
@@ -130,27 +161,30 @@ def markup_refresh_cycle(
     current_markup: DataFrame,
     fetch_markup: Callable[[DataFrame], DataFrame],
     root: str,
-    cycles: int = 3,
     status_id: int = 4,
 ) -> DataFrame:
     """List disciplines with incomplete markup, fetch their markup, upsert staging and detail markup; repeat.
 
     ``fetch_markup(codes)`` turns a DataFrame of ``discipline_code`` into fetched
     markup rows (id, title, discipline_code, prerequisites, outcomes,
-    fetched_at).  Each cycle writes both tables to fresh locations and stops
-    early when the work list is empty.  Returns one summary row per cycle.
+    fetched_at).  Each cycle writes both tables to fresh locations.  The loop ends
+    when the work list is empty or no shorter than before: what it holds then
+    cannot be completed by fetching.  Returns one summary row per cycle; the
+    last one counts the codes that remain and fetches nothing.
     """
     summaries = []
-    stg_markup = current_markup
-    for r in range(1, cycles + 1):
+    stg_markup, before = current_markup, None
+    for r in itertools.count(1):
         markup = detail.dds_wp_markup(stg_markup)
         codes = worklists.keys_stale_markup(markup, dds("wp_up"), dds("up"), dds("wp"), status_id=status_id)
         codes_path = write_refresh(codes, os.path.join(root, f"cycle_{r}", "work_list"))
         codes = spark.read.parquet(codes_path)
-        if codes.isEmpty():
+        n = codes.count()
+        if not n or before is not None and n >= before:
             summaries.append(spark.read.parquet(codes_path).agg(F.count("*").alias("codes")).select(
                 F.lit(r).alias("cycle"), "codes", F.lit(0).cast("bigint").alias("fetched")))
             break
+        before = n
         # Landed at once: a second use of the frame would send every request again.
         fetched = spark.read.parquet(write_refresh(fetch_markup(codes), os.path.join(root, f"cycle_{r}", "fetched")))
         stg_path = write_refresh(staging.stg_wp_markup(fetched, stg_markup), os.path.join(root, f"cycle_{r}", "stg_wp_markup"))

@@ -1,14 +1,13 @@
 """One run's view of the warehouse: raw tables, staging and detail tables, built on demand.
 
-Staging tables and the large entities and bridges (plans, disciplines and
-the plan-discipline bridge) are built the first time a job asks for them and
+Staging tables, the dimensions, plans, disciplines and the plan-discipline
+bridge are built the first time a job asks for them and
 then landed as Parquet in a fresh folder below the cluster's shared
 checkpoint folder; every later reader in the run scans that file.  Landing
 them once keeps a mart that reads six detail tables from re-deriving their
 common staging tables in every branch of its plan, cuts lineage (a lost
 executor recomputes from the landed file, not from the raw tables), and gives
-the planner real sizes for its join choices.  The small dimensions stay lazy
-on top of the landed tables.  ``materialize=False`` keeps everything as one
+the planner real sizes for its join choices.  ``materialize=False`` keeps everything as one
 lazy plan, which is handy for inspecting a whole derivation with ``explain``.
 """
 
@@ -82,23 +81,23 @@ class Warehouse:
         return staging.stg_wp_detail(self.raw.wp_detail).good
 
     # detail
-    @cached_property
+    @landed
     def directions(self) -> DataFrame:
         return detail.dds_directions(self.stg_up_description).table
 
-    @cached_property
+    @landed
     def levels(self) -> DataFrame:
         return detail.dds_levels(self.stg_up_description).table
 
-    @cached_property
+    @landed
     def states(self) -> DataFrame:
         return detail.dds_states(self.stg_work_programs).table
 
-    @cached_property
+    @landed
     def editors(self) -> DataFrame:
         return detail.dds_editors(self.stg_su_wp).table
 
-    @cached_property
+    @landed
     def units(self) -> DataFrame:
         return detail.dds_units(self.stg_su_wp, self.stg_up_description).table
 
@@ -129,3 +128,8 @@ class Warehouse:
     @cached_property
     def up_status(self) -> DataFrame:
         return detail.dds_up_status(self.stg_up_detail, self.up, self.levels)
+
+    @cached_property
+    def every_up_status(self) -> DataFrame:
+        """``up_status`` of all plan records, early ones included."""
+        return detail.dds_up_status(staging.stg_up_detail(self.raw.up_detail, above=None).good, self.up, self.levels)

@@ -66,14 +66,15 @@ def stg_online_courses(online_courses: DataFrame) -> Checked:
     return validate.split(online_courses.select("id", "institution", "title", "topic_with_online_course"), checks, ["id"])
 
 
-def stg_up_detail(up_detail: DataFrame, above: int = 7290) -> Checked:
-    """Review state and workload of plan records with id above ``above``; on_check holds at most 20 characters."""
+def stg_up_detail(up_detail: DataFrame, above: int | None = 7290) -> Checked:
+    """Review state and workload of plan records with id above ``above`` (None: all); on_check holds at most 20 characters."""
     name, limit = REVIEW_STATE_LIMIT
     checks = [
         (f"{name} longer than {limit}", _within(name, limit)),
         ("academic_plan_in_field_of_study", _null_or_json("academic_plan_in_field_of_study")),
     ]
-    selected = up_detail.where(F.col("id") > above).select(
+    wanted = up_detail if above is None else up_detail.where(F.col("id") > above)
+    selected = wanted.select(
         "id", "ap_isu_id", "on_check", "laboriousness", "academic_plan_in_field_of_study"
     )
     return validate.split(selected, checks, ["id"])

@@ -3,6 +3,10 @@
 These wire the raw tables through staging and the detail layer into one
 query, with the default parameters of each job.  They are what a scheduler
 or a notebook calls; the layer modules hold the logic.
+
+Jobs with a ``root`` keep their table there: a load writes it with its quarantine
+or its conflicting keys beside it, and a rerun on the same root goes on from it.
+Without a root they take a fresh folder.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabus_lake.functions import json as J
-from syllabus_lake.plans import audits, history, indicators, jobs, marts, staging, summaries, worklists
+from syllabus_lake.plans import audits, detail, history, indicators, jobs, marts, staging, summaries, worklists
 from syllabus_lake.plans.layers import Warehouse
 from syllabus_lake.session import fresh_location
 from syllabus_lake.sources.tables import RawTables, table_path
@@ -20,19 +24,22 @@ from syllabus_lake.streaming.taught import TaughtDisciplinesStream
 
 
 # staging
-def stg_work_programs(spark: SparkSession, tables: str) -> DataFrame:
+def stg_work_programs(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Plan records whose two JSON cells are NULL or arrays; repeats stay repeated."""
-    return Warehouse(spark, tables).stg_work_programs
+    checked = staging.stg_work_programs(RawTables(spark, tables).work_programs)
+    return jobs.load_checked(spark, root or fresh_location(spark, "staging"), "stg_work_programs", checked)
 
 
-def stg_su_wp(spark: SparkSession, tables: str) -> DataFrame:
+def stg_su_wp(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Unit-to-discipline rows whose discipline cell is NULL or one JSON object."""
-    return Warehouse(spark, tables).stg_su_wp
+    checked = staging.stg_su_wp(RawTables(spark, tables).su_wp)
+    return jobs.load_checked(spark, root or fresh_location(spark, "staging"), "stg_su_wp", checked)
 
 
-def stg_online_courses(spark: SparkSession, tables: str) -> DataFrame:
+def stg_online_courses(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Online courses whose institution is NULL or a JSON object and whose topics are NULL or a JSON array."""
-    return Warehouse(spark, tables).stg_online_courses
+    checked = staging.stg_online_courses(RawTables(spark, tables).online_courses)
+    return jobs.load_checked(spark, root or fresh_location(spark, "staging"), "stg_online_courses", checked)
 
 
 def stg_up_description(spark: SparkSession, tables: str) -> DataFrame:
@@ -50,30 +57,35 @@ def stg_evaluation_tools(spark: SparkSession, tables: str) -> DataFrame:
     return Warehouse(spark, tables).stg_evaluation_tools
 
 
-def stg_up_detail(spark: SparkSession, tables: str) -> DataFrame:
+def stg_up_detail(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Review state and workload of plan records with id above ``above``; on_check holds at most 20 characters."""
-    return Warehouse(spark, tables).stg_up_detail
+    checked = staging.stg_up_detail(RawTables(spark, tables).up_detail)
+    return jobs.load_checked(spark, root or fresh_location(spark, "staging"), "stg_up_detail", checked)
 
 
-def stg_wp_detail(spark: SparkSession, tables: str) -> DataFrame:
+def stg_wp_detail(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Discipline detail for the listed ids, with declared lengths and six JSON columns checked."""
-    return Warehouse(spark, tables).stg_wp_detail
+    checked = staging.stg_wp_detail(RawTables(spark, tables).wp_detail)
+    return jobs.load_checked(spark, root or fresh_location(spark, "staging"), "stg_wp_detail", checked)
 
 
-def stg_disc_by_year(spark: SparkSession, tables: str) -> DataFrame:
+def stg_disc_by_year(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """One academic year's taught disciplines; work_programs must be a JSON object."""
-    return staging.stg_disc_by_year(Warehouse(spark, tables).raw.disc_by_year).good
+    checked = staging.stg_disc_by_year(RawTables(spark, tables).disc_by_year)
+    return jobs.load_checked(spark, root or fresh_location(spark, "staging"), "stg_disc_by_year", checked, append=True)
 
 
-def stg_practice(spark: SparkSession, tables: str) -> DataFrame:
+def stg_practice(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Internship rows within the declared lengths; the quarantine names the first violating column."""
-    return staging.stg_practice(Warehouse(spark, tables).raw.practice).good
+    checked = staging.stg_practice(RawTables(spark, tables).practice)
+    return jobs.load_checked(spark, root or fresh_location(spark, "staging"), "stg_practice", checked)
 
 
-def stg_up_isu(spark: SparkSession, tables: str) -> DataFrame:
+def stg_up_isu(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Full plan headers, nested blocks included, once per occurrence on the one-plan work list."""
-    w = Warehouse(spark, tables)
-    return staging.stg_up_isu(worklists.keys_one_plan(w.raw.work_programs), w.raw.up_description)
+    target = f"{root or fresh_location(spark, 'staging')}/stg_up_isu"
+    jobs.append_plan_headers(spark, RawTables(spark, tables), target)
+    return spark.read.parquet(target)
 
 
 # work lists
@@ -122,29 +134,44 @@ def keys_taught_codes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # detail
-def dds_directions(spark: SparkSession, tables: str) -> DataFrame:
+def dds_directions(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Fields of study, one row per direction code; the smallest (direction_id, name) wins a conflict."""
-    return Warehouse(spark, tables).directions
+    w = Warehouse(spark, tables)
+    return jobs.load_dimension(
+        spark, root or fresh_location(spark, "detail"), "directions", lambda before: detail.dds_directions(w.stg_up_description, before)
+    )
 
 
-def dds_levels(spark: SparkSession, tables: str) -> DataFrame:
+def dds_levels(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Education levels from training periods; the first period in binary order names each level."""
-    return Warehouse(spark, tables).levels
+    w = Warehouse(spark, tables)
+    return jobs.load_dimension(
+        spark, root or fresh_location(spark, "detail"), "levels", lambda before: detail.dds_levels(w.stg_up_description, before)
+    )
 
 
-def dds_states(spark: SparkSession, tables: str) -> DataFrame:
+def dds_states(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Review states: one row per label, named by its smallest status code."""
-    return Warehouse(spark, tables).states
+    w = Warehouse(spark, tables)
+    return jobs.load_dimension(
+        spark, root or fresh_location(spark, "detail"), "states", lambda before: detail.dds_states(w.stg_work_programs, before)
+    )
 
 
-def dds_editors(spark: SparkSession, tables: str) -> DataFrame:
+def dds_editors(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Editors, one row per id; the tuple seen in most elements wins, then the smallest email and username."""
-    return Warehouse(spark, tables).editors
+    w = Warehouse(spark, tables)
+    return jobs.load_dimension(
+        spark, root or fresh_location(spark, "detail"), "editors", lambda before: detail.dds_editors(w.stg_su_wp, before)
+    )
 
 
-def dds_units(spark: SparkSession, tables: str) -> DataFrame:
+def dds_units(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Structural units; faculty_id comes from plan headers whose faculty name equals the unit title."""
-    return Warehouse(spark, tables).units
+    w = Warehouse(spark, tables)
+    return jobs.load_dimension(
+        spark, root or fresh_location(spark, "detail"), "units", lambda before: detail.dds_units(w.stg_su_wp, w.stg_up_description, before)
+    )
 
 
 def dds_up(spark: SparkSession, tables: str) -> DataFrame:
@@ -265,6 +292,11 @@ def kpi_wrong_workload(spark: SparkSession, tables: str) -> DataFrame:
     return indicators.kpi_wrong_workload(Warehouse(spark, tables).up_status)
 
 
+def plan_workload_by_level(spark: SparkSession, tables: str) -> DataFrame:
+    """Per education level and intake year: least, median and greatest reviewed workload beside the norm."""
+    return indicators.plan_workload_by_level(Warehouse(spark, tables).every_up_status)
+
+
 def kpi_annotation_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Share of disciplines whose description is present at each instant."""
     return indicators.kpi_annotation_trend(spark, history_scd2(spark, tables))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from syllabus_lake import runs
 from syllabus_lake.operators.sinks import current_version
 from syllabus_lake.plans import jobs, staging
-from syllabus_lake.sources.tables import RawTables
+from syllabus_lake.plans.indicators import plan_workload_by_level
+from syllabus_lake.sources.tables import RAW_SCHEMAS, RawTables
 from tests.conftest import rows_of, same_multiset
 
 
@@ -62,3 +64,32 @@ def test_detail_refresh_keeps_dimension_ids_across_runs(spark, sf001, tmp_path):
         a = sorted(map(tuple, spark.read.parquet(current_version(spark, f"{first}/{d}")).collect()), key=repr)
         b = sorted(map(tuple, spark.read.parquet(current_version(spark, f"{second}/{d}")).collect()), key=repr)
         assert a == b, d
+
+
+def test_a_load_keeps_its_quarantine_and_an_append_adds(spark, tmp_path):
+    rows = [(1, 2, "a", cell, "2022/2023", None) for cell in ('{"id": 1}', "[1]", '{"id"')]
+    spark.createDataFrame(rows, RAW_SCHEMAS["disc_by_year"]).write.parquet(str(tmp_path / "disc_by_year.parquet"))
+    for runs_so_far in (1, 2):
+        table = runs.stg_disc_by_year(spark, str(tmp_path), str(tmp_path / "root"))
+        refused = spark.read.parquet(str(tmp_path / "root" / "quarantine_stg_disc_by_year"))
+        assert (table.count(), refused.count()) == (runs_so_far, 2 * runs_so_far)
+
+
+def test_a_dimension_reports_conflicts_and_keeps_its_ids(spark, tmp_path):
+    header = {f.name: None for f in spark.createDataFrame([], RAW_SCHEMAS["up_description"]).schema}
+    root = str(tmp_path / "root")
+    for night, directions in enumerate([[("09.03.01", "b"), ("09.03.01", "a")], [("01.03.02", "c"), ("09.03.01", "a")]]):
+        rows = [tuple({**header, "id": i, "direction_id": "7", "direction_code": code, "direction_name": name}.values()) for i, (code, name) in enumerate(directions)]
+        spark.createDataFrame(rows, RAW_SCHEMAS["up_description"]).write.parquet(str(tmp_path / str(night) / "up_description.parquet"))
+        table = runs.dds_directions(spark, str(tmp_path / str(night)), root)
+        conflicts = spark.read.parquet(current_version(spark, f"{root}/conflicts_directions")).collect()
+        assert [tuple(c) for c in conflicts] == ([("09.03.01", 2)] if night == 0 else [])
+    assert {tuple(r) for r in table.collect()} == {(1, 7, "09.03.01", "a"), (2, 7, "01.03.02", "c")}
+
+
+def test_workload_spread_counts_copies_once(spark):
+    rows = [(i, i, "бакалавриат", 2023, n) for i, n in enumerate([240, 243, 393, None])]
+    rows += [rows[0], (9, 9, None, None, 5), (10, 10, None, None, 8)]
+    status = spark.createDataFrame(rows, "op_id long, up_id long, level_name string, selection_year int, laboriousness int")
+    found = {tuple(r) for r in plan_workload_by_level(status).collect()}
+    assert found == {("бакалавриат", 2023, 240, 4, 1, 240, 243.0, 393), (None, None, None, 2, 0, 5, 6.5, 8)}
