@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabus_lake.functions import json as J
+from syllabus_lake.operators.sinks import write_refresh
 from syllabus_lake.plans import audits, detail, history, indicators, jobs, marts, staging, summaries, worklists
 from syllabus_lake.plans.layers import Warehouse
 from syllabus_lake.session import fresh_location
@@ -261,14 +262,16 @@ def audit_unmarked_codes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # history
-def history_scd2(spark: SparkSession, tables: str) -> DataFrame:
+def history_scd2(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Versions of each discipline's (status, description) with validity intervals."""
-    return history.history_scd2(Warehouse(spark, tables).raw.wp_status_log)
+    versions = history.history_scd2(RawTables(spark, tables).wp_status_log)
+    return spark.read.parquet(write_refresh(versions, f"{root or fresh_location(spark, 'history')}/state_history"))
 
 
-def up_header_history(spark: SparkSession, tables: str) -> DataFrame:
+def up_header_history(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Versions of plan headers over the weekly fetches; a change in any tracked field opens one."""
-    return history.up_header_history(Warehouse(spark, tables).raw.up_description)
+    versions = history.up_header_history(RawTables(spark, tables).up_description)
+    return spark.read.parquet(write_refresh(versions, f"{root or fresh_location(spark, 'history')}/header_history"))
 
 
 def wp_state_asof(spark: SparkSession, tables: str) -> DataFrame:

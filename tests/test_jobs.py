@@ -93,3 +93,9 @@ def test_workload_spread_counts_copies_once(spark):
     status = spark.createDataFrame(rows, "op_id long, up_id long, level_name string, selection_year int, laboriousness int")
     found = {tuple(r) for r in plan_workload_by_level(status).collect()}
     assert found == {("бакалавриат", 2023, 240, 4, 1, 240, 243.0, 393), (None, None, None, 2, 0, 5, 6.5, 8)}
+
+
+def test_history_is_written_as_a_table(spark, sf001, tmp_path):
+    versions = runs.history_scd2(spark, sf001, str(tmp_path))
+    kept = spark.read.parquet(current_version(spark, str(tmp_path / "state_history")))
+    assert kept.count() == versions.count() > 0
