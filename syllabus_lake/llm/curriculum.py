@@ -87,8 +87,12 @@ def mix(docs: DataFrame, schedule=SCHEDULE, most: int = MOST_COPIES) -> DataFram
 
 
 def documents_in_training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it, sorted by their time in training."""
-    times = mixed.where("copies > 0").select("doc_id", F.explode("times").alias("_time"))
+    """The rows of ``docs``, each as often as the mix takes it, sorted by their time in training.
+
+    Rows that share a ``doc_id`` are one document: all are read at the times of its first copy in the mix.
+    """
+    read = mixed.where("copies > 0").groupBy("doc_id").agg(F.min("times").alias("times"))
+    times = read.select("doc_id", F.explode("times").alias("_time"))
     return docs.join(times, "doc_id").orderBy("_time", "doc_id").select(*docs.columns)
 
 

@@ -14,6 +14,7 @@ All numbers are little-endian: 64 bits in the header and for documents, 32 for i
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
@@ -36,7 +37,8 @@ END_ID = 0
 FRAME_TOKENS = 1 << 22
 # Texts of about so many bytes are encoded together.
 ENCODED_BYTES = 1 << 22
-# A worker remembers the ids of so many words, and of words of so many characters in all.
+# A worker remembers the ids of so many words, and of words of so many characters in all;
+# beyond that it keeps the first half, as frequent words come early.
 KEPT_WORDS, KEPT_CHARACTERS = 1 << 20, 1 << 24
 _LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.uint8) + 1
 _BREAK = re.compile(r" (?=\S)")
@@ -79,11 +81,16 @@ class Encoder:
             self._sizes[n] = len(token)
         added = [re.escape(t["content"]) for t in parts.get("added_tokens", [])]
         self._added = re.compile("|".join(added) or r"(?!)")
-        self._forget()
+        self._words, self._characters = _Words(), 0
+        self._starts, self._lengths, self._ids = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
     def _forget(self) -> None:
-        self._words, self._characters = _Words(), 0
-        self._starts, self._lengths, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        n = len(self._words) // 2
+        words = _Words()
+        words.update(itertools.islice(self._words.items(), n))
+        self._words, self._characters = words, sum(map(len, words))
+        self._ids = self._ids[: self._starts[n]].copy()
+        self._starts, self._lengths = self._starts[:n].copy(), self._lengths[:n].copy()
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, dtype=np.uint32) for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -96,8 +103,8 @@ class Encoder:
         ids = self._whole([" " + " ".join(new)])[0]
         ends = np.cumsum(np.fromiter((1 + len(word.encode()) for word in new), np.int64, len(new)))
         lengths = np.diff(np.searchsorted(np.cumsum(self._sizes[ids]), ends) + 1, prepend=0)
-        self._starts = np.concatenate((self._starts, len(self._ids) + np.cumsum(lengths) - lengths))
-        self._lengths = np.concatenate((self._lengths, lengths))
+        self._starts = np.concatenate((self._starts, (len(self._ids) + np.cumsum(lengths) - lengths).astype(np.int32)))
+        self._lengths = np.concatenate((self._lengths, lengths.astype(np.int32)))
         self._ids = np.concatenate((self._ids, ids))
         self._characters += sum(map(len, new))
 
@@ -115,8 +122,11 @@ class Encoder:
 
     def _joined(self, first: np.ndarray, words: np.ndarray) -> np.ndarray:
         lengths = self._lengths[words]
-        shift = self._starts[words] - (np.cumsum(lengths) - lengths)
-        return np.concatenate((first, self._ids[np.repeat(shift, lengths) + np.arange(lengths.sum())]))
+        ends = np.cumsum(lengths, dtype=np.int64)
+        shift = self._starts[words] - (ends - lengths)
+        at = np.repeat(shift, lengths)
+        at += np.arange(len(at))
+        return np.concatenate((first, self._ids.take(at)))
 
 
 @functools.lru_cache(maxsize=1)
@@ -133,11 +143,11 @@ def pack(doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
     rank_of = np.zeros(len(times), dtype=np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank))
     ranks = rank_of[ids]
-    lengths = 1 + (ranks > 0xFF) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     codes = np.zeros(-(-len(ids) // 4) * 4, dtype=np.uint8)
-    codes[: len(ids)] = lengths - 1
-    control = (codes.reshape(-1, 4) << np.arange(0, 8, 2, dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
-    used = np.arange(4) < lengths[:, None]
+    for limit in (0xFF, 0xFFFF, 0xFFFFFF):
+        codes[: len(ids)] += ranks > limit
+    control = codes[::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
+    used = np.arange(4, dtype=np.uint8) <= codes[: len(ids), None]
     data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[used]
     header = np.array([len(doc_ids), len(ids), len(by_rank), len(data)], dtype="<i8")
     parts = (header, doc_ids.astype("<i8"), counts.astype("<i8"), by_rank.astype("<u4"), control, data)

@@ -214,3 +214,12 @@ def test_pipeline_on_a_table_folder(spark):
 
     result = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.count() > 50
+
+
+def test_encoder_forgets_late_words(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files, "KEPT_WORDS", 20)
+    whole, encode = Tokenizer.from_str(token_files.tokenizer_text()), token_files.Encoder(token_files.tokenizer_text())
+    for text in [prose(30) for _ in range(6)]:
+        assert encode([text, text])[1].tolist() == whole.encode(text, add_special_tokens=False).ids
