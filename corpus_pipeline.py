@@ -23,7 +23,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each class of near copies."""
     classes = shingle_join.near_copies(docs)
-    return docs.join(classes.where("doc_id = component_id").select("doc_id"), "doc_id").select(*docs.columns)
+    return docs.join(classes.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
