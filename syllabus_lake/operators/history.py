@@ -35,6 +35,12 @@ def previous(df: DataFrame, key: str, ts: str, value: Column, months: int = MONT
     return near.withColumn("_prev", F.col("_near.v")).withColumn("_first", F.col("_near").isNull()).drop("_near")
 
 
+def following(df: DataFrame, key: str, ts: str, value: Column, months: int = MONTHS) -> DataFrame:
+    """Add ``_next``: ``value`` of the row after in (key, ts) order, and ``_last`` for a key's last row."""
+    near = _neighbour(df, key, ts, value, months, back=False)
+    return near.withColumn("_next", F.col("_near.v")).withColumn("_last", F.col("_near").isNull()).drop("_near")
+
+
 def versions(captures: DataFrame, key: str, tracked: list[str], ts: str, months: int = MONTHS) -> DataFrame:
     """Turn captures (one per key and instant) into versions with validity intervals.
 

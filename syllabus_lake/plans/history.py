@@ -7,10 +7,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syllabus_lake.operators.history import MONTHS, previous, valid_at, versions
+from syllabus_lake.functions import json as J
+from syllabus_lake.operators.history import MONTHS, following, previous, valid_at, versions
 
 STATE_TRACKED = ["status", "description"]
 HEADER_TRACKED = ["edu_program_name", "faculty_name", "direction_code", "training_period", "total_intensity", "selection_year"]
+CONTACT_FIELDS = ["username", "first_name", "last_name", "email", "isu_number"]
+IN_REVIEW = "EX"
 DEFAULT_ASOF = "2024-01-01 00:00:00"
 
 
@@ -64,3 +67,51 @@ def status_transitions(history: DataFrame, months: int = MONTHS) -> DataFrame:
     return changes.groupBy("from_status", "to_status").agg(
         F.count("*").alias("transitions"), F.count_distinct("wp_id").alias("disciplines")
     )
+
+
+def _days(start: str, end: str) -> Column:
+    """Days of 24 hours between two zone-less timestamps, with fractions; the session's time zone plays no part."""
+    gap = lambda unit: F.expr(f"extract({unit} FROM {end} - {start})")
+    seconds = ((gap("DAY") * 24 + gap("HOUR")) * 60 + gap("MINUTE")) * 60 + gap("SECOND")
+    return seconds.cast("double") / 86400
+
+
+def review_turnaround(history: DataFrame, months: int = MONTHS) -> DataFrame:
+    """How long disciplines stay in review and how reviews end, by the month in which they started.
+
+    A review lasts as long as the status stays ``IN_REVIEW``; a new description
+    does not end it.  ``outcome`` is the status after it (may be NULL).  Open reviews
+    have ``finished`` false and no outcome or length.
+    """
+    stays = versions(history.select("wp_id", "status", "valid_from"), "wp_id", ["status"], "valid_from", months)
+    reviews = following(stays, "wp_id", "valid_from", F.col("status"), months).where(F.col("status") == IN_REVIEW)
+    timed = reviews.select(
+        "wp_id", F.trunc("valid_from", "month").alias("started_month"), (~F.col("_last")).alias("finished"),
+        F.col("_next").alias("outcome"), _days("valid_from", "valid_to").alias("_days"),
+    )
+    return timed.groupBy("started_month", "finished", "outcome").agg(
+        F.count("*").alias("reviews"), F.count_distinct("wp_id").alias("disciplines"),
+        F.percentile("_days", F.lit(0.5)).alias("median_days"), F.max("_days").alias("max_days"),
+    )
+
+
+def editor_captures(unit_lists: DataFrame) -> DataFrame:
+    """One set of contact fields per editor and fetch of the unit lists.
+
+    An editor stands in the list of each of their disciplines, and one of these
+    may carry an old address.  The combination found most often wins, then the
+    smallest in the order e-mail, user name, first name, last name, staff number,
+    NULL first.
+    """
+    lists = unit_lists.select("fetched_at", F.explode(J.parse_array("work_programs", J.UNIT_DISCIPLINE)).alias("w"))
+    people = lists.select("fetched_at", F.explode("w.editors").alias("e")).select(
+        J.to_id("e.id").alias("editor_id"), "fetched_at", *[F.col(f"e.{c}").alias(c) for c in CONTACT_FIELDS]
+    )
+    seen = people.where("editor_id IS NOT NULL").groupBy("editor_id", "fetched_at", *CONTACT_FIELDS).agg((-F.count("*")).alias("_rank"))
+    best = F.min(F.struct("_rank", "email", "username", "first_name", "last_name", "isu_number")).alias("b")
+    return seen.groupBy("editor_id", "fetched_at").agg(best).select("editor_id", "fetched_at", *[F.col(f"b.{c}").alias(c) for c in CONTACT_FIELDS])
+
+
+def editor_email_history(unit_lists: DataFrame, months: int = MONTHS) -> DataFrame:
+    """Versions of editors' contact fields over the fetches of the unit lists; an absence closes none."""
+    return versions(editor_captures(unit_lists), "editor_id", CONTACT_FIELDS, "fetched_at", months)

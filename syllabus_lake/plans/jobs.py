@@ -8,6 +8,7 @@ the version before.  Jobs can run on one root night after night.
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import os
 from collections.abc import Callable
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from syllabus_lake.operators.sinks import current_version, write_append, write_refresh
 from syllabus_lake.operators.validate import Checked
 from syllabus_lake.plans import detail, history, marts, staging, worklists
-from syllabus_lake.sources.tables import RawTables
+from syllabus_lake.sources.tables import HEADER_COLUMNS, RawTables
 
 
 def _summary(spark: SparkSession, written: dict[str, str]) -> DataFrame:
@@ -89,10 +90,55 @@ def nightly_staging_refresh(spark: SparkSession, raw: RawTables, root: str) -> D
     return _summary(spark, written)
 
 
-def weekly_header_upsert(spark: SparkSession, raw: RawTables, root: str, current: str | None = None) -> str:
-    """Upsert plan headers into a fresh location and return it."""
-    table = staging.stg_up_description(raw.up_description, _read_or_none(spark, current))
-    return write_refresh(table, os.path.join(root, "stg_up_description"), upsert=True)
+def refresh_unit_records(spark: SparkSession, unit_lists: DataFrame, root: str) -> DataFrame:
+    """Write the records of all unit-list fetches and refresh the unit staging table from the latest fetch; return the records."""
+    records = load_checked(spark, root, "unit_list_records", staging.unit_list_records(unit_lists))
+    newest = unit_lists.agg(F.max("fetched_at")).scalar()
+    current = records.where(F.col("fetched_at") == newest).select("fak_id", "fak_title", "wp_list")
+    write_refresh(current, os.path.join(root, "stg_su_wp"))
+    return records
+
+
+def weekly_header_upsert(spark: SparkSession, requested: DataFrame, headers: DataFrame, root: str) -> dict[str, int]:
+    """Upsert one week's plan headers into ``root/stg_up_description`` and count what changed.
+
+    ``requested`` has the distinct plan ids in ``id``; headers of other plans are
+    ignored, and of several headers of one plan the last fetched counts.  The
+    same week again changes nothing.
+    """
+    target = os.path.join(root, "stg_up_description")
+    before = current_version(spark, target)
+    table = spark.read.parquet(before) if before else spark.createDataFrame([], headers.select(*HEADER_COLUMNS).schema)
+    wanted = headers.join(requested, "id", "left_semi")
+    latest = staging.stg_up_description(wanted)
+    old, new = table.withColumn("_old", F.lit(True)).alias("old"), latest.withColumn("_new", F.lit(True)).alias("new")
+    same = F.lit(True)
+    for c in HEADER_COLUMNS:
+        same = same & F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    seen = requested.alias("r").join(new, F.col("r.id") == F.col("new.id"), "left").join(old, F.col("r.id") == F.col("old.id"), "left")
+    counts = seen.agg(
+        F.count("*").alias("requested"),
+        F.count_if(F.col("_new") & F.col("_old").isNull()).alias("inserted"),
+        F.count_if(F.col("_new") & F.col("_old") & ~same).alias("changed"),
+        F.count_if(F.col("_new") & F.col("_old") & same).alias("unchanged"),
+        F.count_if(F.col("_new").isNull()).alias("missing"),
+    ).first()
+    written = write_refresh(staging.stg_up_description(wanted, table), target, upsert=True)
+    return counts.asDict() | {"table_rows": spark.read.parquet(written).count()}
+
+
+def weekly_plan_headers(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
+    """Run the weekly header job once for each fetch date, oldest first; returns one row of counts per run."""
+    ids = worklists.keys_plan_isu(raw.work_programs).select(F.col("ap_isu_id").alias("id"))
+    requested = spark.read.parquet(write_refresh(ids.where("id IS NOT NULL").distinct(), os.path.join(root, "requested_plans")))
+    dates = [r.d for r in raw.up_description.select(F.to_date("fetched_at").alias("d")).distinct().orderBy("d").collect()]
+    runs = []
+    for date in dates:
+        start = F.lit(date).cast("timestamp_ntz")
+        week = raw.up_description.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < F.lit(date + dt.timedelta(days=1)).cast("timestamp_ntz")))
+        runs.append({"run_date": date} | weekly_header_upsert(spark, requested, week, root))
+    counts = ("requested", "inserted", "changed", "unchanged", "missing", "table_rows")
+    return spark.createDataFrame(runs, "run_date date, " + ", ".join(f"{c} bigint" for c in counts))
 
 
 def nightly_detail_refresh(

@@ -177,3 +177,22 @@ def su_wp_from_document(units: DataFrame) -> DataFrame:
     return units.select(
         F.col("id").alias("fak_id"), F.col("title").alias("fak_title"), F.explode("work_programs").alias("wp_list")
     )
+
+
+def unit_list_records(unit_lists: DataFrame) -> Checked:
+    """One record per unit and discipline object of every fetch: ``fetched_at, fak_id, fak_title, wp_id, editor_count, wp_list``.
+
+    A list that is not a JSON array is refused whole, an element that is not an
+    object alone.  NULL and empty lists give nothing.
+    """
+    keys = ["fetched_at", "fak_id"]
+    rows = unit_lists.where("work_programs IS NOT NULL").withColumn("_list", J.is_json_array("work_programs"))
+    texts = F.when(F.col("_list"), F.from_json("work_programs", "array<string>")).otherwise(F.array(F.lit(None).cast("string")))
+    elements = rows.select(*keys, "fak_title", "_list", F.explode(texts).alias("wp_list"))
+    checked = validate.split(elements, [("list is not a JSON array", F.col("_list")), ("element is not an object", J.is_json_object("wp_list"))], keys)
+    editors = F.json_array_length(F.get_json_object("wp_list", "$.editors"))
+    records = checked.good.select(
+        *keys, "fak_title", J.to_id(F.get_json_object("wp_list", "$.id")).alias("wp_id"),
+        F.coalesce(editors, F.lit(0)).alias("editor_count"), "wp_list",
+    )
+    return Checked(records, checked.quarantine)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from syllabus_lake.functions import json as J
 from syllabus_lake.operators.sinks import write_refresh
-from syllabus_lake.plans import audits, detail, history, indicators, jobs, marts, staging, summaries, worklists
+from syllabus_lake.plans import audits, detail, history, indicators, jobs, marts, staging, study, summaries, worklists
 from syllabus_lake.plans.layers import Warehouse
 from syllabus_lake.session import fresh_location
 from syllabus_lake.sources.tables import RawTables, table_path
@@ -284,6 +284,17 @@ def status_transitions(spark: SparkSession, tables: str) -> DataFrame:
     return history.status_transitions(history_scd2(spark, tables))
 
 
+def review_turnaround(spark: SparkSession, tables: str) -> DataFrame:
+    """How long disciplines stay in expert review and how the reviews end, by the month in which they started."""
+    return history.review_turnaround(history_scd2(spark, tables))
+
+
+def editor_email_history(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Versions of editors' contact fields over the fetches of the unit lists."""
+    versions = history.editor_email_history(RawTables(spark, tables).unit_list_fetches)
+    return spark.read.parquet(write_refresh(versions, f"{root or fresh_location(spark, 'history')}/editor_history"))
+
+
 # indicators
 def kpi_plans_approved(spark: SparkSession, tables: str, approved_value: str = "verified") -> DataFrame:
     """Per intake year: plans, plans with an approved review state, and their share."""
@@ -407,6 +418,19 @@ def approx_taught_disciplines(spark: SparkSession, tables: str) -> DataFrame:
     return summaries.approx_taught_disciplines(RawTables(spark, tables).disc_by_year)
 
 
+# study load
+def semester_assessment_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Per plan, semester and deadline: how many assessments are due and what they are worth."""
+    w = Warehouse(spark, tables)
+    return study.semester_assessment_load(w.wp_up, w.stg_evaluation_tools)
+
+
+def plan_prerequisite_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Per plan: prerequisites of its disciplines that no other discipline of the plan delivers."""
+    w = Warehouse(spark, tables)
+    return study.plan_prerequisite_gaps(w.wp_up, w.stg_wp_markup)
+
+
 # streams
 def history_scd2_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Run the state-history stream over the capture log until it is drained; return the maintained table."""
@@ -444,6 +468,16 @@ def publish_marts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def unit_lists_to_records(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Records of unit and discipline from every fetch of the unit lists; the latest one refreshes the staging table."""
+    return jobs.refresh_unit_records(spark, RawTables(spark, tables).unit_list_fetches, root or fresh_location(spark, "units"))
+
+
+def weekly_plan_headers(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """The weekly header job for each fetch date in turn, on one table: what each run asked for, added and changed."""
+    return jobs.weekly_plan_headers(spark, RawTables(spark, tables), root or fresh_location(spark, "headers"))
+
+
 def markup_completeness_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Per fetch day of the markup: disciplines fetched, those with both lists non-empty, and the share."""
     return summaries.markup_completeness_trend(RawTables(spark, tables).wp_markup)

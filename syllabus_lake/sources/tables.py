@@ -70,6 +70,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("received_at", _TS),
     ),
     "practice": _schema(*[(c, _L if c == "id" else _S) for c in PRACTICE_COLUMNS]),
+    "unit_list_fetches": _schema(("fetched_at", _TS), ("fak_id", _L), ("fak_title", _S), ("work_programs", _S)),
 }
 
 
