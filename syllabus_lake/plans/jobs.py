@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from syllabus_lake.operators.sinks import current_version, write_append, write_refresh
 from syllabus_lake.operators.validate import Checked
 from syllabus_lake.plans import detail, history, marts, staging, worklists
-from syllabus_lake.sources.tables import HEADER_COLUMNS, RawTables
+from syllabus_lake.sources import responses
+from syllabus_lake.sources.tables import HEADER_COLUMNS, RAW_SCHEMAS, RawTables
 
 
 def _summary(spark: SparkSession, written: dict[str, str]) -> DataFrame:
@@ -90,6 +91,42 @@ def nightly_staging_refresh(spark: SparkSession, raw: RawTables, root: str) -> D
     return _summary(spark, written)
 
 
+# Staging tables that endpoints feed: the raw table with their columns, the array that holds
+# the records, the column that takes the time of the response, and the load.
+ENDPOINTS = {
+    "stg_work_programs": ("work_programs", responses.PAGED, "update_ts", staging.stg_work_programs),
+    "stg_practice": ("practice", responses.PAGED, None, staging.stg_practice),
+    "stg_online_courses": ("online_courses", responses.PAGED, None, staging.stg_online_courses),
+    "stg_up_description": ("up_description", responses.KEYED, "fetched_at", staging.stg_up_description),
+}
+
+
+def load_responses(spark: SparkSession, landed: dict[str, DataFrame], root: str) -> DataFrame:
+    """Load landed responses, by target in ``ENDPOINTS``, into staging tables under ``root``.
+
+    Refused records go to ``root/quarantine_target`` with a reason.  Plan headers are
+    upserted, the other tables refreshed.  Returns per target the records
+    unwrapped, the rows of the table and the records refused.
+    """
+    counts = []
+    for target, answers in landed.items():
+        table, envelope, stamp, load = ENDPOINTS[target]
+        records = spark.read.parquet(write_refresh(responses.unwrap(answers, envelope), os.path.join(root, f"records_{table}")))
+        fitted = responses.fit_records(records, RAW_SCHEMAS[table], stamp)
+        path = os.path.join(root, target)
+        if target == "stg_up_description":
+            before = current_version(spark, path)
+            rows = spark.read.parquet(write_refresh(load(fitted.good, _read_or_none(spark, before)), path, upsert=True))
+            write_refresh(fitted.quarantine, os.path.join(root, f"quarantine_{target}"))
+        else:
+            checked = load(fitted.good)
+            refused = checked.quarantine.unionByName(fitted.quarantine, allowMissingColumns=True)
+            rows = load_checked(spark, root, target, Checked(checked.good, refused))
+        refused = spark.read.parquet(current_version(spark, os.path.join(root, f"quarantine_{target}")))
+        counts.append((target, records.count(), rows.count(), refused.count()))
+    return spark.createDataFrame(counts, "target string, records bigint, staged bigint, quarantined bigint")
+
+
 def refresh_unit_records(spark: SparkSession, unit_lists: DataFrame, root: str) -> DataFrame:
     """Write the records of all unit-list fetches and refresh the unit staging table from the latest fetch; return the records."""
     records = load_checked(spark, root, "unit_list_records", staging.unit_list_records(unit_lists))

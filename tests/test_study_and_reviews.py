@@ -85,3 +85,21 @@ def test_weekly_headers_count_changes(spark, tmp_path):
     assert run((1, "a"), (2, "b"), (9, "x")) == (3, 2, 0, 0, 1, 2)
     assert run((1, "old"), (1, "c"), (2, "b"), (3, None)) == (3, 1, 1, 1, 0, 3)
     assert run((1, "old"), (1, "c"), (2, "b"), (3, None)) == (3, 0, 0, 3, 0, 3)
+
+
+def test_responses_load_into_staging(spark, tmp_path):
+    at = [START, START + DAY]
+    plans = [
+        {"count": 3, "results": [{"id": "5", "wp_in_academic_plan": [{"id": 1}], "new": 0}, {"id": 6, "academic_plan_in_field_of_study": "[{"}, {"id": "x"}]},
+        {"detail": "Invalid page."},
+    ]
+    headers = [{"result": [{"id": 1, "edu_program_name": "old", "military_department": True}]}, {"result": [{"id": 1, "edu_program_name": "é"}, {"lang": "ru"}]}]
+    landed = lambda bodies: spark.createDataFrame([(t, json.dumps(b)) for t, b in zip(at, bodies, strict=True)], "fetched_at timestamp_ntz, body string")
+    targets = {"stg_work_programs": landed(plans), "stg_up_description": landed(headers)}
+    for _ in range(2):  # the same responses again change nothing
+        counts = {tuple(r) for r in jobs.load_responses(spark, targets, str(tmp_path)).collect()}
+        assert counts == {("stg_work_programs", 3, 1, 2), ("stg_up_description", 3, 1, 1)}
+    read = lambda name: spark.read.parquet(jobs.current_version(spark, str(tmp_path / name))).collect()
+    assert [tuple(r) for r in read("stg_work_programs")] == [(5, None, '[{"id":1}]', START)]
+    assert {r.reason for r in read("quarantine_stg_work_programs")} == {"id is not bigint", "academic_plan_in_field_of_study"}
+    assert [(r.id, r.edu_program_name, r.military_department) for r in read("stg_up_description")] == [(1, "é", None)]
