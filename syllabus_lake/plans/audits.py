@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -152,28 +154,22 @@ HEADER_COMPARED = HEADER_COLUMNS[1:] + ["disciplines_blocks"]
 
 def header_changes(up_description: DataFrame) -> DataFrame:
     """Added, removed and changed plan headers between the two latest fetch dates, with changed columns."""
-    dated = up_description.withColumn("fetch_date", F.to_date("fetched_at"))
-    # The two latest fetch dates: a top-2 over a handful of distinct dates.
-    latest_two = dated.select("fetch_date").distinct().orderBy(F.col("fetch_date").desc()).limit(2)
-    d2 = latest_two.agg(F.max("fetch_date")).scalar()
-    d1 = latest_two.agg(F.min("fetch_date")).scalar()
-    cols = ["id"] + HEADER_COMPARED
-
-    def snapshot(day) -> DataFrame:
-        rows = dated.where((F.col("fetch_date") == day) & (d1 < d2))
-        picked = rows.groupBy("id").agg(F.max_by(F.struct(*HEADER_COMPARED), F.col("fetched_at")).alias("h"))
-        return picked.select("id", *[F.col(f"h.{c}").alias(c) for c in HEADER_COMPARED])
-
-    old = snapshot(d1).select("id", *[F.col(c).alias(f"o_{c}") for c in HEADER_COMPARED], F.lit(True).alias("_in_old"))
-    new = snapshot(d2).select("id", *[F.col(c).alias(f"n_{c}") for c in HEADER_COMPARED], F.lit(True).alias("_in_new"))
-    both = old.join(new, "id", "full_outer")
+    day = F.to_date("fetched_at")
+    latest = up_description.where("fetched_at IS NOT NULL").select(day.alias("d")).distinct().orderBy(F.desc("d")).limit(2).collect()
+    if len(latest) < 2:
+        return up_description.sparkSession.createDataFrame([], "id bigint, change_type string, changed_columns array<string>")
+    new_from, old_from, old_to = (F.lit(d).cast("timestamp_ntz") for d in (latest[0].d, latest[1].d, latest[1].d + dt.timedelta(days=1)))
+    # Ranges of the time itself reach the scan; one aggregate then picks both snapshots.
+    is_new, is_old = F.col("fetched_at") >= new_from, (F.col("fetched_at") >= old_from) & (F.col("fetched_at") < old_to)
+    last = lambda of: F.max_by(F.struct(*HEADER_COMPARED), F.when(of, F.col("fetched_at")))
+    both = up_description.where(is_new | is_old).groupBy("id").agg(last(is_old).alias("old"), last(is_new).alias("new"))
     changed = F.filter(
-        F.array(*[F.when(~F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}")), F.lit(c)) for c in HEADER_COMPARED]),
+        F.array(*[F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), F.lit(c)) for c in HEADER_COMPARED]),
         lambda x: x.isNotNull(),
     )
     kind = (
-        F.when(F.col("_in_old").isNull(), F.lit("added"))
-        .when(F.col("_in_new").isNull(), F.lit("removed"))
+        F.when(F.col("old").isNull(), F.lit("added"))
+        .when(F.col("new").isNull(), F.lit("removed"))
         .when(F.size(changed) > 0, F.lit("changed"))
     )
     out = both.select("id", kind.alias("change_type"),

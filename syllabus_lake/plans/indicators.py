@@ -169,9 +169,9 @@ def kpi_slices(
         .unionByName(left_values(editors, ["wp_id"], "editor"))
         .unionByName(left_values(years, ["up_id", "wp_id"], "academic_year"))
     )
-    scored = allrows.join(approved, "wp_id", "left")
+    # A discipline counts once per value, so repeats go before the flags are joined.
+    scored = allrows.select("slice", "value", "wp_id").distinct().join(approved, "wp_id", "left")
     counts = scored.groupBy("slice", "value").agg(
-        F.count_distinct("wp_id").alias("disciplines"),
-        F.count_distinct(F.when(F.col("approved") == 1, F.col("wp_id"))).alias("approved"),
+        F.count("*").alias("disciplines"), F.count_if(F.col("approved") == 1).alias("approved")
     )
     return counts.withColumn("share", _share("approved", "disciplines"))
