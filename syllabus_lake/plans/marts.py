@@ -150,12 +150,18 @@ def mart_evaluation_tools(
     plans = plans.join(u, "unit_id", "left").select(
         F.col("id").alias("up_id"), "edu_program_name", "level_name", "selection_year", "up_unit"
     )
-    per_discipline = discipline_rows(wp, states, units, wp_editor, wp_markup, tools).select(
-        "wp_id", "discipline_code", "wp_title", F.col("unit_title").alias("disc_unit"), "state_name", "tool_type", "tool_id"
+    # Editors and markup add no column, only repeats: these are counted here and made at the very end.
+    editors = wp_editor.groupBy("wp_id").agg(F.count("*").alias("_editors"))
+    marked = wp_markup.groupBy(F.col("discipline_code").alias("_mcode")).agg(F.count("*").alias("_marked"))
+    counted = wp.join(editors, "wp_id", "left").join(marked, as_int_text(wp.discipline_code) == marked._mcode, "left")
+    repeats = F.coalesce("_editors", F.lit(1)) * F.coalesce("_marked", F.lit(1))
+    per_discipline = discipline_rows(counted.withColumn("_repeats", repeats.cast("int")), states, units, tools=tools).select(
+        "wp_id", "discipline_code", "wp_title", F.col("unit_title").alias("disc_unit"), "state_name", "tool_type", "tool_id", "_repeats"
     )
     bridge = wp_up.select("up_id", F.col("wp_id").alias("link_wp_id"))
     rows = plans.join(bridge, "up_id", "left").join(per_discipline, F.col("link_wp_id") == per_discipline.wp_id, "left")
-    return rows.select(
+    repeated = rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("_repeats", F.lit(1)))))
+    return repeated.select(
         "up_id", "edu_program_name", "level_name", "selection_year", "up_unit", "discipline_code", "wp_title",
         "disc_unit", "state_name", "tool_type", "tool_id",
     )

@@ -6,7 +6,7 @@ import datetime as dt
 import decimal
 import json
 
-from syllabus_lake.plans import history, jobs, staging, study
+from syllabus_lake.plans import history, jobs, marts, staging, study
 from syllabus_lake.sources.tables import HEADER_COLUMNS, RAW_SCHEMAS
 
 DAY = dt.timedelta(days=1)
@@ -103,3 +103,20 @@ def test_responses_load_into_staging(spark, tmp_path):
     assert [tuple(r) for r in read("stg_work_programs")] == [(5, None, '[{"id":1}]', START)]
     assert {r.reason for r in read("quarantine_stg_work_programs")} == {"id is not bigint", "academic_plan_in_field_of_study"}
     assert [(r.id, r.edu_program_name, r.military_department) for r in read("stg_up_description")] == [(1, "é", None)]
+
+
+def test_editors_and_markup_repeat_tool_rows(spark):
+    table = lambda rows, schema: spark.createDataFrame(rows, schema)
+    mart = marts.mart_evaluation_tools(
+        table([(10, "p", 1, 1, 2022), (20, "q", 1, 1, 2022), (30, "r", 1, 1, 2018)], "id bigint, edu_program_name string, unit_id bigint, level_id int, selection_year int"),
+        table([(1, "4", "бакалавриат")], "id int, training_period string, level_name string"),
+        table([(1, 10), (2, 10)], "wp_id bigint, up_id bigint"),
+        table([(1, "007", "a", 1, 1, None), (2, "x", "b", None, None, None)], "wp_id bigint, discipline_code string, wp_title string, wp_status int, unit_id bigint, wp_description string"),
+        table([(1, "AC", "одобрено")], "id int, cop_state string, state_name string"),
+        table([(1, "unit", None)], "id bigint, unit_title string, faculty_id int"),
+        table([(1, 5), (1, 6)], "wp_id bigint, editor_id bigint"),
+        table([(1, 7, 0, 0)], "id bigint, discipline_code bigint, prerequisites_cnt smallint, outcomes_cnt smallint"),
+        table([(1, i, "test") for i in (100, 101, 102)], "wp_id bigint, id bigint, type string"),
+    )
+    found = sorted((r.up_id, r.wp_title or "", r.tool_id or 0) for r in mart.collect())
+    assert found == [(10, "a", t) for t in (100, 100, 101, 101, 102, 102)] + [(10, "b", 0), (20, "", 0)]
