@@ -31,8 +31,10 @@ def semester_assessment_load(wp_up: DataFrame, tools: DataFrame) -> DataFrame:
 def terms(cell: str) -> Column:
     """The distinct terms of a JSON array: its strings in lower case without blank edges; NULL if it is no array."""
     elements = F.try_variant_get(F.try_parse_json(cell), F.lit("$"), "array<variant>")
-    strings = F.filter(elements, lambda e: F.schema_of_variant(e) == "STRING")
-    trimmed = F.transform(strings, lambda e: F.lower(F.trim(F.try_variant_get(e, F.lit("$"), "string"), F.lit(" \t\r\n"))))
+    strings = F.transform(F.filter(elements, lambda e: F.schema_of_variant(e) == "STRING"), lambda e: F.try_variant_get(e, F.lit("$"), "string"))
+    # A variant holds no very large cell and no object with a repeated key; objects are then told from strings by their text.
+    plain = F.filter(F.from_json(cell, "array<string>"), lambda e: ~J.is_json(e))
+    trimmed = F.transform(F.coalesce(strings, plain), lambda e: F.lower(F.trim(e, F.lit(" \t\r\n"))))
     return F.when(J.is_json_array(cell), F.array_distinct(F.filter(trimmed, lambda t: t != "")))
 
 

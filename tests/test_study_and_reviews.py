@@ -51,14 +51,15 @@ def test_assessments_due(spark):
 
 
 def test_prerequisites_that_nothing_delivers(spark):
-    links = spark.createDataFrame([(1, 10), (1, 10), (2, 10), (3, 10), (1, 20), (4, 30)], "wp_id bigint, up_id bigint")
+    links = spark.createDataFrame([(1, 10), (1, 10), (2, 10), (3, 10), (1, 20), (4, 30), (5, 40)], "wp_id bigint, up_id bigint")
     markup = [
         (1, '["Алгебра", " logic\\n", "Logic", "", 5, {"a": 1}]', '["sets"]'),
         (2, '["sets", "own"]', '["АЛГЕБРА", "own"]'),
         (3, "[", None),
+        (4, '["late", 7, {"a": 1, "a": 2}]', "[]"),
     ]
     gaps = study.plan_prerequisite_gaps(links, spark.createDataFrame(markup, "id bigint, prerequisites string, outcomes string"))
-    assert {tuple(r) for r in gaps.collect()} == {(10, 3, 4, 2, 0.5), (20, 1, 2, 2, 1.0), (30, 1, 0, 0, None)}
+    assert {tuple(r) for r in gaps.collect()} == {(10, 3, 4, 2, 0.5), (20, 1, 2, 2, 1.0), (30, 1, 1, 1, 1.0), (40, 1, 0, 0, None)}
 
 
 def test_unit_lists_become_records(spark, tmp_path):
