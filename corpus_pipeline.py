@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabus_lake.llm import curriculum, decontamination, language_filter, shingle_join, token_files
-from syllabus_lake.llm.tables import corpus_table, landed
+from syllabus_lake.llm.tables import corpus_table, file_order, landed
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the token files and list each document's place, length and checksum in them."""
-    return token_files.token_digests(docs)
+    """Write the token files in the order of the given table, which is that of training, and list each document's place, length and checksum in them."""
+    return token_files.token_digests(docs, file_order())
 
 
 STAGES = [

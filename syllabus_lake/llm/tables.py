@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syllabus_lake.session import fresh_location
@@ -23,6 +23,15 @@ def landed(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def file_order() -> list[Column]:
+    """Sort keys that give the rows of a written table in the order in which they were written.
+
+    Spark numbers the files by task; the number is compared as such, as it may outgrow its five digits.
+    """
+    name = F.col("_metadata.file_name")
+    return [F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long"), name, F.col("_metadata.row_index")]
+
+
 def content_id(text: str = "text"):
     """128 bits of the text's SHA-256, which stand for the text in joins; a NULL text counts as empty."""
     return F.substring(F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)), 1, 16)

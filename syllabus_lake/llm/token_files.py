@@ -19,12 +19,13 @@ import json
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syllabus_lake.session import fresh_location
@@ -40,6 +41,7 @@ ENCODED_BYTES = 1 << 22
 # A worker remembers the ids of so many words, and of words of so many characters in all;
 # beyond that it keeps the first half, as frequent words come early.
 KEPT_WORDS, KEPT_CHARACTERS = 1 << 20, 1 << 24
+LEARNED_WORDS = 1 << 15
 _LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.uint8) + 1
 _BREAK = re.compile(r" (?=\S)")
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
@@ -99,8 +101,9 @@ class Encoder:
         new, self._words.new = self._words.new, []
         if not new:
             return
-        # All new words are one text.  Its tokens spell out its bytes, so their lengths tell where a word ends.
-        ids = self._whole([" " + " ".join(new)])[0]
+        # Many new words are one text.  Its tokens spell out its bytes, so their lengths tell where a word ends.
+        # The tokenizer takes far more memory than the ids while it works, so it gets the words in parts.
+        ids = np.concatenate([self._whole([" " + " ".join(new[i : i + LEARNED_WORDS])])[0] for i in range(0, len(new), LEARNED_WORDS)])
         ends = np.cumsum(np.fromiter((1 + len(word.encode()) for word in new), np.int64, len(new)))
         lengths = np.diff(np.searchsorted(np.cumsum(self._sizes[ids]), ends) + 1, prepend=0)
         self._starts = np.concatenate((self._starts, (len(self._ids) + np.cumsum(lengths) - lengths).astype(np.int32)))
@@ -171,8 +174,8 @@ def unpack(source) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return doc_ids, counts, by_rank[value]
 
 
-def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END_ID) -> DataFrame:
-    """Write ``docs`` (``doc_id, text``) as token files in ascending ``doc_id`` order and list their frames.
+def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END_ID, order: Sequence[str | Column] = ("doc_id",)) -> DataFrame:
+    """Write ``docs`` (``doc_id, text``) as token files in ascending ``order`` and list their frames.
 
     ``tokenizer`` is the JSON text of a tokenizer.  Each document's ids end
     with ``end_id``; a NULL text has that id alone.  Rows without a ``doc_id``
@@ -186,12 +189,12 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END
         encode = _encoder(shared.value)
         store, base = open_store(folder)
         store.create_dir(base, recursive=True)
-        name = f"{uuid.uuid4().hex}.tokens"
+        name, part_id = f"{uuid.uuid4().hex}.tokens", TaskContext.get().partitionId()
         frames, held, size, out = [], [], 0, None
 
         def flush() -> None:
             counts = np.array([len(ids) for _, ids in held])
-            frames.append({"file": f"{folder}/{name}", "frame": out.tell(), "first_id": held[0][0], "tokens": int(counts.sum())})
+            frames.append({"part": part_id, "file": f"{folder}/{name}", "frame": out.tell(), "first_id": held[0][0], "tokens": int(counts.sum())})
             out.write(pack(np.array([doc for doc, _ in held]), counts, np.concatenate([ids for _, ids in held])))
 
         for batch in batches:
@@ -209,13 +212,15 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END
             flush()
         if out:
             out.close()
-        yield pa.RecordBatch.from_pylist(frames, pa.schema([("file", pa.string()), *[(c, pa.int64()) for c in ("frame", "first_id", "tokens")]]))
+        yield pa.RecordBatch.from_pylist(frames, pa.schema([("part", pa.int32()), ("file", pa.string()), *[(c, pa.int64()) for c in ("frame", "first_id", "tokens")]]))
 
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ordered = texts.orderBy("doc_id")
-    frames = landed(ordered.mapInArrow(write, "file string, frame long, first_id long, tokens long"), "token-frames")
-    start = F.sum("tokens").over(Window.orderBy("first_id", "file", "frame")) - F.col("tokens")
-    return frames.withColumn("start", start)
+    keys = {f"_order{i}": F.col(key) if isinstance(key, str) else key for i, key in enumerate(order)}
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *[key.alias(name) for name, key in keys.items()])
+    ordered = texts.orderBy(*keys).select("doc_id", "text")
+    frames = landed(ordered.mapInArrow(write, "part int, file string, frame long, first_id long, tokens long"), "token-frames")
+    # The sort deals ascending ranges to the tasks, so their numbers give the order of the files.
+    start = F.sum("tokens").over(Window.orderBy("part", "frame")) - F.col("tokens")
+    return frames.withColumn("start", start).drop("part")
 
 
 def read_tokens(frames: DataFrame) -> DataFrame:
@@ -248,9 +253,9 @@ def tokenizer_text(folder: str | None = None, name: str = "byte_bpe_50k.json") -
         return f.read()
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
-    """Write ``docs`` as token files, read these back and give each document's place, length and checksum in them."""
-    frames = write_tokens(docs, tokenizer_text(), fresh_location(docs.sparkSession, "tokens"))
+def token_digests(docs: DataFrame, order: Sequence[str | Column] = ("doc_id",)) -> DataFrame:
+    """Write ``docs`` as token files in ascending ``order``, read these back and give each document's place, length and checksum in them."""
+    frames = write_tokens(docs, tokenizer_text(), fresh_location(docs.sparkSession, "tokens"), order=order)
     return read_tokens(frames).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )

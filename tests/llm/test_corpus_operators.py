@@ -25,6 +25,7 @@ from syllabus_lake.llm import (
     top_scores,
     web_archive,
 )
+from syllabus_lake.llm.tables import file_order, landed
 from syllabus_lake.session import fresh_location
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -216,6 +217,20 @@ def test_pipeline_on_a_table_folder(spark):
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.count() > 50
 
 
+def test_pipeline_writes_tokens_in_training_order(spark, docs):
+    import corpus_pipeline
+
+    mixed = landed(corpus_pipeline.mix_sources(spark, docs.select("doc_id", "text", "source"), ""), "mixed")
+    times = {r.doc_id: r.times for r in curriculum.mix(docs).collect()}
+    expected = [i for _, i in sorted((t, i) for i, found in times.items() for t in found)]
+    assert expected != sorted(expected)
+    assert [r.doc_id for r in corpus_pipeline.write_token_files(spark, mixed, "").orderBy("start").collect()] == expected
+
+    table = spark.range(40).select((39 - F.col("id")).alias("doc_id"), F.lit("a b").alias("text")).repartitionByRange(12, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id"))
+    placed = token_files.token_digests(landed(table, "descending"), file_order()).orderBy("start").collect()
+    assert [r.doc_id for r in placed] == list(range(39, -1, -1))
+
+
 def test_encoder_forgets_late_words(monkeypatch):
     from tokenizers import Tokenizer
 
