@@ -27,7 +27,6 @@ MOST_EDITS = 0.2
 RECALL = 0.98
 LEAST_WORDS = 5
 SAMPLED = 3
-MOST_WALKS = 64
 # Bits of the table of the items' word pairs, and the part of the items that a telling pair may occur in.
 PAIR_BITS = 24
 TELLING = 0.01
@@ -117,16 +116,21 @@ def prepare(ids: list, texts: list[str | None], recall: float = RECALL) -> Items
         walks = Walks(int(size), members, int(size) - 1 - 2 * max(items.edits(i) for i in members), telling)
         exact = [items.words[i] for i in walks.items]
         trials = [(k, _edited(items.words[i], items.edits(i), random, len(vocabulary))) for k, i in enumerate(walks.items) for _ in range(-(-200 // len(exact)))]
-        windows = _windows(exact + [t for _, t in trials], int(size))
+        # The trials are searched like documents, so what the choice of windows loses counts as missed.
+        bounds = np.cumsum([0, *[len(t) for _, t in trials]])
+        texts = np.concatenate([t for _, t in trials])
+        start = np.concatenate([np.zeros(0, np.int64), *[s for _, s in _near_windows(items, [walks], vocabulary[texts], bounds)]])
+        trial = np.searchsorted(bounds, start, side="right") - 1
+        windows = _windows(exact + [texts[s : bounds[t + 1]] for s, t in zip(start.tolist(), trial.tolist(), strict=True)], int(size))
         missed = np.ones(len(trials), dtype=bool)
-        owner = np.array([k for k, _ in trials])
-        while missed.mean() > 1 - recall and len(walks.moves) < MOST_WALKS:
+        owner = np.array([k for k, _ in trials])[trial]
+        while missed.mean() > 1 - recall:
             places = np.sort(random.choice(size, SAMPLED, replace=False))
             walks.places.append(places)
             walks.moves.append(random.integers(0, 2, (size, len(vocabulary)), dtype=np.int8))
             keys = walks.walk(len(walks.moves) - 1, windows)
             own, tried = keys[: len(exact)], keys[len(exact) :]
-            missed &= tried != own[owner]
+            missed[trial[tried == own[owner]]] = False
             order = np.argsort(own)
             walks.keys.append(own[order])
             walks.owners.append(walks.items[order])
@@ -166,17 +170,19 @@ def _pair_places(hashes: np.ndarray) -> np.ndarray:
     return ((hashes[:-1] * np.uint64(3) + hashes[1:]) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
 
 
-def _near_windows(items: Items, hashes: np.ndarray, bounds: np.ndarray) -> list[tuple[Walks, np.ndarray]]:
-    """Starts of the windows of each size that hold enough of the items' word pairs."""
+def _near_windows(items: Items, sizes: list[Walks], hashes: np.ndarray, bounds: np.ndarray) -> list[tuple[Walks, np.ndarray]]:
+    """Starts of the windows of each size that hold enough of the items' word pairs.
+
+    The bounds hold for every window that starts where an edited item does, so none of these is lost.
+    """
     if len(hashes) < 2:
         return []
     pair = np.append(items.pairs[_pair_places(hashes)], 0)
     pair[bounds[1:][bounds[1:] > 0] - 1] = 0  # a text's last word has no neighbour
     held, telling = (np.concatenate(([0], np.cumsum(x, dtype=np.int32))) for x in (pair > 0, pair == 2))
     found = []
-    for walks in items.walks:
+    for walks in sizes:
         start = np.arange(len(pair)) if walks.telling <= 0 else np.flatnonzero(telling[np.minimum(np.arange(len(pair)) + walks.size - 1, len(pair))] - telling[:-1] >= walks.telling)
-        start = start[pair[start] > 0]
         start = start[held[np.minimum(start + walks.size - 1, len(pair))] - held[start] >= walks.pairs]
         if len(start):
             found.append((walks, start))
@@ -188,7 +194,7 @@ def _matches(items: Items, column: pa.Array) -> Iterator[tuple[int, int, int]]:
     windows: dict[int, list[tuple[int, int, np.ndarray]]] = {}
     for first, data, offsets in text_slices(column):
         hashes, bounds = word_hashes(data, offsets, PUNCTUATION)
-        near = _near_windows(items, hashes, bounds)
+        near = _near_windows(items, items.walks, hashes, bounds)
         if near:
             at = np.minimum(np.searchsorted(items.vocabulary, hashes), len(items.vocabulary) - 1)
             words = np.where(items.vocabulary[at] == hashes, at, 0)

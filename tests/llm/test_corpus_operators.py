@@ -97,6 +97,19 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontamination.find_items(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n", [5, 6, 7, 15, 45])
+def test_items_are_found_wherever_they_were_changed(n):
+    random = np.random.default_rng(n)
+    vocabulary = np.array([f"w{i}" for i in range(3000)])
+    items = [random.choice(vocabulary, n).tolist() for _ in range(300)]
+    ready = decontamination.prepare(list(range(300)), [" ".join(x) for x in items])
+    for least, places in ((0.96, random.permuted(np.tile(np.arange(n), (300, 1)), axis=1)[:, : n // 5]), (0.75, np.tile([1], (300, 1)))):
+        changed = [["new" if i in at else word for i, word in enumerate(x)] for x, at in zip(items, places.tolist(), strict=True)]
+        texts = [" ".join([*random.choice(vocabulary, 30), *x, *random.choice(vocabulary, 30)]) for x in changed]
+        found = {(row, item) for row, item, _ in decontamination._matches(ready, pa.array(texts))}
+        assert sum((i, i) in found for i in range(300)) >= least * 300
+
+
 def test_ledger_scans_each_blob_once(spark):
     # Made-up credentials.
     key = "AKIA" + "Q7" * 8
