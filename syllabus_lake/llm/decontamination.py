@@ -71,6 +71,9 @@ class Walks:
 class Items:
     """Benchmark items ready for the search: their words as numbers of a sorted vocabulary.
 
+    ``short`` has the sorted keys and the owners of items that are too short for
+    any edit, by their number of words.
+
     ``pairs`` marks the hashes of all pairs of neighbouring words with 1, and
     with 2 those that few items hold.
     """
@@ -80,6 +83,7 @@ class Items:
     vocabulary: np.ndarray
     pairs: np.ndarray
     walks: list[Walks]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     def edits(self, item: int) -> int:
         return int(MOST_EDITS * len(self.words[item]))
@@ -97,19 +101,25 @@ def prepare(ids: list, texts: list[str | None], recall: float = RECALL) -> Items
     """Draw as many walks for each window size as find ``recall`` of the items with the most edits allowed."""
     hashes = [np.zeros(0, np.uint64)] * len(texts)
     for first, data, offsets in text_slices(pa.array(texts, pa.string())):
-        found, bounds = word_hashes(data, offsets, PUNCTUATION)
+        found, bounds = word_hashes(data, offsets, PUNCTUATION, by_character=True)
         for i, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
             hashes[first + i] = found[low:high]
-    ids, hashes = [i for i, h in zip(ids, hashes, strict=True) if len(h) >= LEAST_WORDS], [h for h in hashes if len(h) >= LEAST_WORDS]
+    ids, hashes = [i for i, h in zip(ids, hashes, strict=True) if len(h)], [h for h in hashes if len(h)]
     vocabulary = np.unique(np.concatenate([*hashes, np.zeros(1, np.uint64)]))
     words = [np.searchsorted(vocabulary, h) for h in hashes]
-    items = Items(ids, words, vocabulary, np.zeros(1 << PAIR_BITS, dtype=np.uint8), [])
+    items = Items(ids, words, vocabulary, np.zeros(1 << PAIR_BITS, dtype=np.uint8), [], {})
+    lengths = np.array([len(h) for h in hashes], dtype=np.int64)
+    for n in range(1, LEAST_WORDS):
+        if len(owners := np.flatnonzero(lengths == n)):
+            keys = np.concatenate([_runs(hashes[i], n) for i in owners])
+            order = np.argsort(keys)
+            items.short[n] = keys[order], owners[order]
     places, held = np.unique(np.concatenate([np.zeros(0, np.int64), *[np.unique(_pair_places(h)) for h in hashes]]), return_counts=True)
     items.pairs[places] = np.where(held <= max(1, TELLING * len(ids)), 2, 1)
     random = np.random.default_rng(1)
     sizes = np.array(window_sizes(max(map(len, hashes), default=0)))
-    fits = np.array([sizes[sizes <= len(h)][-1] for h in hashes], dtype=np.int64)
-    for size in np.unique(fits):
+    fits = np.array([max(sizes[sizes <= n], default=0) for n in lengths], dtype=np.int64)
+    for size in np.unique(fits[fits > 0]):
         members = np.flatnonzero(fits == size)
         # An edit breaks up two pairs of neighbours at most, so a window that is near enough holds so many.
         telling = min(int((items.pairs[_pair_places(hashes[i][:size])] == 2).sum()) - 2 * items.edits(i) for i in members)
@@ -170,6 +180,27 @@ def _pair_places(hashes: np.ndarray) -> np.ndarray:
     return ((hashes[:-1] * np.uint64(3) + hashes[1:]) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
 
 
+def _runs(hashes: np.ndarray, n: int) -> np.ndarray:
+    """A key for the ``n`` words from every place that has so many."""
+    keys = hashes[: max(0, len(hashes) - n + 1)]
+    for i in range(1, n):
+        keys = mix(keys) + hashes[i : i + len(keys)]
+    return keys
+
+
+def _exact(items: Items, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """``(text, item)`` for every short item that a text holds word for word."""
+    for n, (keys, owners) in items.short.items():
+        runs = _runs(hashes, n)
+        low, high = np.searchsorted(keys, runs), np.searchsorted(keys, runs, side="right")
+        at = np.flatnonzero(low < high)
+        text = np.searchsorted(bounds, at, side="right") - 1
+        within = at + n <= bounds[text + 1]
+        for row, first, end in np.unique(np.stack((text, low[at], high[at]), axis=1)[within], axis=0).tolist():
+            for item in owners[first:end].tolist():
+                yield row, item
+
+
 def _near_windows(items: Items, sizes: list[Walks], hashes: np.ndarray, bounds: np.ndarray) -> list[tuple[Walks, np.ndarray]]:
     """Starts of the windows of each size that hold enough of the items' word pairs.
 
@@ -193,7 +224,8 @@ def _matches(items: Items, column: pa.Array) -> Iterator[tuple[int, int, int]]:
     """``(row, item, edits)`` for every item found in every text of a column, with the fewest edits seen."""
     windows: dict[int, list[tuple[int, int, np.ndarray]]] = {}
     for first, data, offsets in text_slices(column):
-        hashes, bounds = word_hashes(data, offsets, PUNCTUATION)
+        hashes, bounds = word_hashes(data, offsets, PUNCTUATION, by_character=True)
+        yield from ((first + row, item, 0) for row, item in _exact(items, hashes, bounds))
         near = _near_windows(items, items.walks, hashes, bounds)
         if near:
             at = np.minimum(np.searchsorted(items.vocabulary, hashes), len(items.vocabulary) - 1)
@@ -232,9 +264,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every document that holds a benchmark item, edited or not: ``(doc_id, item_id, edits, words)``.
 
     ``edits`` counts inserted, deleted and changed words, ``words`` those of
-    the item.  Case and ASCII punctuation don't count.  Items with fewer than
-    ``LEAST_WORDS`` words prove nothing and are never reported, nor are NULL
-    texts.  A large benchmark is sought in several passes.
+    the item.  Case and punctuation don't count, and each character of a script
+    without spaces is a word.  Items with fewer than ``LEAST_WORDS`` words are
+    found only as they are; those without words and NULL texts never are.  A
+    large benchmark is sought in several passes.
     """
     spark = docs.sparkSession
     found = spark.createDataFrame([], "doc_id long, item_id long, edits int, words int")

@@ -23,6 +23,18 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
 # Everything in ASCII but letters and digits, for words without their punctuation.
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+# Scripts written without spaces between words, as ranges of code points: Thai to Tibetan, Burmese, Khmer, Tai, Balinese,
+# Javanese, Chinese, Japanese and Yi.  Punctuation and wide forms that stand among them part words like spaces.
+_UNSPACED = (
+    (0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0x2E80, 0x2FDF), (0x3005, 0x3007),
+    (0x3021, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA000, 0xA4CF), (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF),
+)
+_WIDE_PUNCTUATION = ((0x3000, 0x3004), (0x3008, 0x3020), (0x3030, 0x3030), (0x30FB, 0x30FB), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65))
+_KINDS = np.zeros(0x40000, dtype=np.uint8)
+for _kind, _ranges in ((1, _UNSPACED), (2, _WIDE_PUNCTUATION)):
+    for _low, _high in _ranges:
+        _KINDS[_low : _high + 1] = _kind
 
 # Bytes hashed at once; temporary arrays take about 60 bytes for each.
 BLOCK = 1 << 20
@@ -92,15 +104,32 @@ def text_slices(column: pa.Array, max_bytes: int = BLOCK) -> Iterator[tuple[int,
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+def _unspaced(data: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(length, characters, punctuation)``: where characters of scripts without spaces, and their punctuation, start, by length in bytes."""
+    for length, low, high in ((3, 0xE0, 0xF0), (4, 0xF0, 0xF1)):
+        at = np.flatnonzero((data >= low) & (data < high))
+        at = at[at + length <= len(data)]
+        code = data[at].astype(np.int64) & (0x0F if length == 3 else 0x07)
+        for i in range(1, length):
+            code = code << 6 | data[at + i] & 0x3F
+        kind = _KINDS[code]
+        yield length, at[kind == 1], at[kind == 2]
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE, by_character: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts of a slice, and each text's bounds in them.
 
     A word is a run of bytes other than ``separators`` (space, tab, newline,
-    vertical tab, form feed and carriage return), with A-Z read as a-z.
+    vertical tab, form feed and carriage return), with A-Z read as a-z.  With
+    ``by_character``, each character of a script without spaces is a word.
     """
     inside = ~separators[data]
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[offsets] = True
+    for length, characters, punctuation in _unspaced(data) if by_character else ():
+        cut[characters] = cut[characters + length] = True
+        for i in range(length):
+            inside[punctuation + i] = False
     starts = np.flatnonzero(inside & (cut[:-1] | ~np.concatenate(([False], inside[:-1]))))
     ends = np.flatnonzero(inside & (cut[1:] | ~np.concatenate((inside[1:], [False])))) + 1
     hashes = np.empty(len(starts), dtype=np.uint64)

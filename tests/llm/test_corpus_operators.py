@@ -110,6 +110,13 @@ def test_items_are_found_wherever_they_were_changed(n):
         assert sum((i, i) in found for i in range(300)) >= least * 300
 
 
+def test_short_items_and_scripts_without_spaces():
+    items = ["Which one?", "北京是中华人民共和国的首都。", "東京", "ภาษาไทยไม่มีช่องว่าง", "yes", "...", "YES!"]
+    texts = ["so which  ONE then", "which", "one", "我们知道，北京是中华人民共和国首都，对吗", "私は東京に住む", "京東", "เขาว่าภาษาไทยไม่มีช่องว่างนะ", "oh, yes yes", None, "𠮷野家 yes"]
+    found = sorted(decontamination._matches(decontamination.prepare(list("abcdefg"), items), pa.array(texts)))
+    assert found == [(0, 0, 0), (3, 1, 1), (4, 2, 0), (6, 3, 0), (7, 4, 0), (7, 5, 0), (9, 4, 0), (9, 5, 0)]
+
+
 def test_ledger_scans_each_blob_once(spark):
     # Made-up credentials.
     key = "AKIA" + "Q7" * 8
