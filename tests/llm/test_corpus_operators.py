@@ -185,6 +185,14 @@ def test_shards_are_even_and_keep_copies_together(spark, docs, nothing):
     assert balanced_shards.balanced_shards(nothing).count() == 0
 
 
+def test_shards_keep_copies_together_when_every_document_has_one(spark):
+    twice = spark.range(6000).select(F.col("id").alias("doc_id"), (F.col("id") % 3000).cast("string").alias("text"))
+    placed = balanced_shards.balanced_shards(twice).collect()
+    shard = {r.doc_id: r.shard for r in placed}
+    assert len(placed) == len(shard) == 6000 and {list(shard.values()).count(s) for s in range(8)} == {750}
+    assert sum(shard[i] != shard[i + 3000] for i in range(3000)) <= 16
+
+
 @pytest.mark.parametrize("text", ["a  b", " a", "a ", "a \n b", "don't  stop<|endoftext|> now", "x  <|endoftext|>", "  é\x1c 12 a.b", "", " " * 5, "a\n\nb c"])
 def test_words_encode_as_whole_texts(text):
     from tokenizers import Tokenizer
