@@ -14,9 +14,13 @@ from syllabus_lake.llm.tables import corpus_table, file_order, landed
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents whose language can be told, and fill in languages that are missing."""
+    """Keep documents whose language is given or can be told, and fill in languages that are missing.
+
+    Without a given language, a text must hold more n-grams of the one found than chance explains.
+    """
     model = language_filter.fit(docs.where(~language_filter.held_out()))
     told = language_filter.identify(docs, model, docs.columns).where(F.col("lang_pred") != language_filter.UNDETERMINED)
+    told = told.where("lang IS NOT NULL OR known > 0")
     return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

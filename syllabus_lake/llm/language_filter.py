@@ -121,19 +121,21 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample_
 
 
 def identify(docs: DataFrame, model: LanguageFilter, keep: list[str], text: str = "text") -> DataFrame:
-    """The columns ``keep`` with ``lang_pred`` and ``score``, from the whole text of every row.
+    """The columns ``keep`` with ``lang_pred``, ``score`` and ``known``, from the whole text of every row.
 
     ``score`` is the winner's part of all languages' corrected counts, 0 to 1.
     A text that is NULL or has no letter gets ``und`` and 0, and so does every
     text if nothing was learned.  A text with letters but no known n-gram gets
-    the first language and 0.  Columns of ``docs`` called ``lang_pred`` or
-    ``score`` are replaced.
+    the first language and 0.  ``known`` is the part of the text's n-grams that the
+    winner holds beyond what false positives explain; where it is 0, the text
+    may be in a language that was never learned.  Columns of ``docs`` with these
+    three names are replaced.
     """
-    keep = [c for c in keep if c not in ("lang_pred", "score")]
+    keep = [c for c in keep if c not in ("lang_pred", "score", "known")]
     wanted = docs.select(
         *keep, F.when(F.col(text).rlike(r"\p{L}"), F.col(text)).alias("_read")
     )
-    schema = T.StructType([*docs.select(*keep).schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    schema = T.StructType([*docs.select(*keep).schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("known", T.DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(model)
     n = len(model.languages)
 
@@ -143,7 +145,7 @@ def identify(docs: DataFrame, model: LanguageFilter, keep: list[str], text: str
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         for batch in batches:
             read = batch["_read"]
-            best, score = np.full(len(batch), n), np.zeros(len(batch))
+            best, score, known = np.full(len(batch), n), np.zeros(len(batch)), np.zeros(len(batch))
             for first, data, offsets in text_slices(read) if n else ():
                 hits, grams = np.zeros((len(offsets) - 1, n)), np.zeros((len(offsets) - 1, 1))
                 for found, bounds in _grams(data, offsets):
@@ -153,10 +155,13 @@ def identify(docs: DataFrame, model: LanguageFilter, keep: list[str], text: str
                 rows = slice(first, first + len(true))
                 best[rows] = true.argmax(1)
                 score[rows] = true.max(1) / np.maximum(true.sum(1), 1e-9)
+                won, chance = hits[np.arange(len(hits)), best[rows]], grams[:, 0] * wrong[best[rows]]
+                # Chance hits vary by the root of their number; three times that is hardly ever passed.
+                known[rows] = np.clip(won - chance - 3 * np.sqrt(chance), 0, None) / np.maximum(grams[:, 0], 1)
             unread = read.is_null().to_numpy(zero_copy_only=False)
-            best[unread], score[unread] = n, 0.0
-            columns = [batch[c] for c in keep] + [pa.array(names[best], pa.string()), pa.array(score)]
-            yield pa.RecordBatch.from_arrays(columns, names=[*keep, "lang_pred", "score"])
+            best[unread], score[unread], known[unread] = n, 0.0, 0.0
+            columns = [batch[c] for c in keep] + [pa.array(names[best], pa.string()), pa.array(score), pa.array(known)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*keep, "lang_pred", "score", "known"])
 
     return wanted.mapInArrow(predict, schema)
 
@@ -170,4 +175,4 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, from a filter fitted on four fifths of the labelled ones."""
     docs = corpus_table(spark, tables_dir, "documents").withColumn("held_out", held_out())
     model = fit(docs.where(~F.col("held_out")))
-    return identify(docs, model, ["doc_id", "held_out"])
+    return identify(docs, model, ["doc_id", "held_out"]).drop("known")

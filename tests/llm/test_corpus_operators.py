@@ -72,6 +72,16 @@ def test_languages_without_labels(nothing, docs):
     assert {r.lang_pred for r in language_filter.identify(docs, model, ["doc_id"]).collect()} == {"und"}
 
 
+def test_unlearned_languages_are_not_guessed(spark):
+    import corpus_pipeline
+
+    made = [(i, prose(40, "abcdef" if i % 2 else "uvwxyz"), "ab" if i % 2 else "uv") for i in range(200)]
+    new = [(900, prose(60, "жзийкл"), None), (901, prose(60, "ghijkl"), None), (902, prose(40, "abcdef"), None), (903, "ab", "ab")]
+    df = spark.createDataFrame([*made, *new], "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, df, "").collect()}
+    assert kept == {i: lang for i, _, lang in made} | {902: "ab", 903: "ab"}
+
+
 def test_near_copies_match_all_pairs(docs, rows):
     sets = {}
     for i, text in rows:
