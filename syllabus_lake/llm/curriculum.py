@@ -97,5 +97,5 @@ def documents_in_training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words the mix takes of every document, and when they are read."""
-    return mix(corpus_table(spark, tables_dir, "documents"))
+    """How many words the mix takes of every document, and when they are read, in the order of first reading; those never read come last."""
+    return mix(corpus_table(spark, tables_dir, "documents")).orderBy(F.get("times", F.lit(0)).asc_nulls_last(), "doc_id")

@@ -248,6 +248,12 @@ def test_sources_meet_their_targets(spark, nothing):
     assert curriculum.mix(nothing).count() == 0
 
 
+def test_mixed_documents_come_in_training_order(spark):
+    rows = curriculum.mixed_documents(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).collect()
+    places = [(r.times[0] if r.times else 2, r.doc_id) for r in rows]
+    assert len(places) > 50 and places == sorted(places)
+
+
 def test_pipeline_on_a_table_folder(spark):
     import corpus_pipeline
 
