@@ -136,12 +136,13 @@ def _parse(data: memoryview) -> tuple[dict | None, int]:
         raise ValueError("broken gzip member") from e
     if content is None:
         return None, 0
-    head = bytes(content[: 1 << 16])
-    end = head.find(b"\r\n\r\n")
-    if not head.startswith((b"WARC/1.0\r\n", b"WARC/1.1\r\n")):
+    if bytes(content[:10]) not in (b"WARC/1.0\r\n", b"WARC/1.1\r\n"):
         raise ValueError("no version line")
+    reach = 1 << 16
+    while (end := (head := bytes(content[:reach])).find(b"\r\n\r\n")) < 0 and reach < len(content):
+        reach *= 4
     if end < 0:
-        if packed or len(head) == 1 << 16:
+        if packed:
             raise ValueError("no end of the header")
         return None, 0
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head[:end].decode("utf-8", "replace").split("\r\n")[1:])}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import itertools
@@ -153,6 +154,13 @@ def test_archives_survive_damage():
     assert gaps == [(len(records[0]), len(records[0]) + len(records[1])), (sum(map(len, records[:5])), len(hurt))]
 
 
+def test_archives_hold_long_addresses():
+    url = "data:text/plain," + "x" * 300_000
+    record = web_archive.make_record(1, url, b"page", None, "2027-01-01T00:00:00Z")
+    for data in (record, gzip.decompress(record)):
+        assert [(r.get("uri"), r.get("payload")) for r in web_archive.salvage(io.BytesIO(data * 2))] == [(url, b"page")] * 2
+
+
 def test_equal_pages_are_stored_once(spark):
     table = [(1, None, "same"), (2, "http://b", "same"), (3, "http://c", None), (2**62 + 5, "http://d", "ä"), (5, "http://e", "")]
     pages = spark.createDataFrame(table, "page_id long, url string, html string")
