@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .tables import corpus_table
 from .textbytes import _LOWER, BLOCK, RangeHasher, text_slices
@@ -132,20 +131,17 @@ def identify(docs: DataFrame, model: LanguageFilter, keep: list[str], text: str
     three names are replaced.
     """
     keep = [c for c in keep if c not in ("lang_pred", "score", "known")]
-    wanted = docs.select(
-        *keep, F.when(F.col(text).rlike(r"\p{L}"), F.col(text)).alias("_read")
-    )
-    schema = T.StructType([*docs.select(*keep).schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("known", T.DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(model)
     n = len(model.languages)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only the text goes to Python, and only the finding comes back; Spark holds the other columns meanwhile.
+    @F.arrow_udf("lang_pred string, score double, known double")
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         wrong = model.false_positives()
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
-        for batch in batches:
-            read = batch["_read"]
-            best, score, known = np.full(len(batch), n), np.zeros(len(batch)), np.zeros(len(batch))
+        for read in texts:
+            best, score, known = np.full(len(read), n), np.zeros(len(read)), np.zeros(len(read))
             for first, data, offsets in text_slices(read) if n else ():
                 hits, grams = np.zeros((len(offsets) - 1, n)), np.zeros((len(offsets) - 1, 1))
                 for found, bounds in _grams(data, offsets):
@@ -160,10 +156,12 @@ def identify(docs: DataFrame, model: LanguageFilter, keep: list[str], text: str
                 known[rows] = np.clip(won - chance - 3 * np.sqrt(chance), 0, None) / np.maximum(grams[:, 0], 1)
             unread = read.is_null().to_numpy(zero_copy_only=False)
             best[unread], score[unread], known[unread] = n, 0.0, 0.0
-            columns = [batch[c] for c in keep] + [pa.array(names[best], pa.string()), pa.array(score), pa.array(known)]
-            yield pa.RecordBatch.from_arrays(columns, names=[*keep, "lang_pred", "score", "known"])
+            yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score), pa.array(known)], names=["lang_pred", "score", "known"])
 
-    return wanted.mapInArrow(predict, schema)
+    read = F.when(F.col(text).rlike(r"\p{L}"), F.col(text))
+    # A function that may be computed again is copied into every filter on its result.
+    told = docs.select(*keep, predict.asNondeterministic()(read).alias("_told"))
+    return told.select(*keep, "_told.lang_pred", "_told.score", "_told.known")
 
 
 def held_out(doc_id: str = "doc_id"):
