@@ -80,12 +80,18 @@ def parse_object(col: Column | str, schema: T.StructType, checked: bool = False)
     return parsed if checked else F.when(is_json_object(c), parsed)
 
 
+def parse_each(texts: Column | str, element: T.StructType) -> Column:
+    """Parse every text of an array as an object; whatever is none has NULL in all fields and spoils no neighbour."""
+    return F.transform(texts, lambda e: F.from_json(e, element))
+
+
 def _strings(*names: str) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
 # Payload schemas.  Leaves are read as text and cast afterwards, so quoted and
-# bare numbers give the same value.
+# bare numbers give the same value.  Nested lists of objects are read as text and
+# parsed one by one (``parse_each``): one odd element would void a typed list.
 PLAN_LINK = _strings("id", "ap_isu_id", "year")
 PLAN_DISCIPLINE = _strings("id", "discipline_code", "title", "description", "status")
 EDITOR = _strings("id", "username", "first_name", "last_name", "email", "isu_number")
@@ -94,7 +100,7 @@ UNIT_DISCIPLINE = T.StructType(
         T.StructField("id", T.StringType()),
         T.StructField("title", T.StringType()),
         T.StructField("discipline_code", T.StringType()),
-        T.StructField("editors", T.ArrayType(EDITOR)),
+        T.StructField("editors", T.ArrayType(T.StringType())),
     ]
 )
 INSTITUTION = _strings("id", "title")
@@ -135,6 +141,6 @@ TOOL_PAGE = T.StructType(
         T.StructField("count", T.StringType()),
         T.StructField("next", T.StringType()),
         T.StructField("previous", T.StringType()),
-        T.StructField("results", T.ArrayType(TOOL)),
+        T.StructField("results", T.ArrayType(T.StringType())),
     ]
 )

@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, key: str, order: list[Column | str]) -> DataFrame:
-    """One row per non-NULL key: the row that is last in ``order``; NULL-key rows pass through."""
-    cols = df.columns
+    """One row per non-NULL key: the row that is last in ``order``; NULL-key rows pass through, repeats included.
+
+    A row without a key is grouped by its own values, so one pass over the input
+    serves both kinds and a rerun of a lost task groups alike.
+    """
+    row = F.struct(*df.columns)
     rank = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    picked = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max_by(F.struct(*cols), rank).alias("_row"))
-        .select("_row.*")
-    )
-    return picked.unionByName(df.where(F.col(key).isNull()))
+    keyless = F.col(key).isNull()
+    picked = df.groupBy(key, F.when(keyless, row).alias("_self")).agg(F.max_by(row, rank).alias("_row"), F.count("*").alias("_n"))
+    copies = F.when(keyless, F.col("_n")).otherwise(1).cast("int")
+    return picked.select(F.explode(F.array_repeat("_row", copies)).alias("_row")).select("_row.*")
 
 
 def upsert_rows(current: DataFrame | None, incoming: DataFrame, key: str) -> DataFrame:

@@ -126,7 +126,7 @@ def referential_audit(raw: RawTables) -> DataFrame:
     taught = raw.disc_by_year.select(J.to_id(J.parse_object("work_programs", J.TAUGHT_DISCIPLINE)["id"]).alias("v")).where("v is not null")
     details = raw.wp_detail.select(F.col("id").alias("v")).where("v is not null")
     tools = raw.evaluation_tool_pages.select(F.explode(F.from_json("body", J.TOOL_PAGE)["results"]).alias("t")).select(
-        J.to_id("t.wp_id").alias("v")).where("v is not null")
+        J.to_id(F.get_json_object("t", "$.wp_id")).alias("v")).where("v is not null")
     detail_refs = raw.up_detail.select(F.col("ap_isu_id").alias("v")).where("v is not null")
     plan_disc = _plan_discipline_ids(raw)
     return _union([
@@ -243,7 +243,7 @@ def tool_page_audit(pages: DataFrame) -> DataFrame:
         F.count_if(in_range).cast("int").alias("_present"),
     )
     tools = good.select("fetch_date", F.explode("results").alias("t")).groupBy("fetch_date").agg(
-        F.count_distinct(J.to_id("t.id")).alias("distinct_tools"))
+        F.count_distinct(J.to_id(F.get_json_object("t", "$.id"))).alias("distinct_tools"))
     out = per_fetch.join(page_stats, "fetch_date", "left").join(repeated, "fetch_date", "left").join(tools, "fetch_date", "left")
     return out.select(
         "fetch_date", "reported_count", "expected_pages",

@@ -111,7 +111,7 @@ EDITOR_FIELDS = ["username", "first_name", "last_name", "email", "isu_number"]
 def editor_elements(stg_su_wp: DataFrame) -> DataFrame:
     """One row per editor element of the unit list, with the discipline id it belongs to."""
     return unit_disciplines(stg_su_wp).select(
-        J.to_id("w.id").alias("wp_id"), F.explode("w.editors").alias("e")
+        J.to_id("w.id").alias("wp_id"), F.explode(J.parse_each("w.editors", J.EDITOR)).alias("e")
     )
 
 

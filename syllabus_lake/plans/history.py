@@ -104,7 +104,7 @@ def editor_captures(unit_lists: DataFrame) -> DataFrame:
     NULL first.
     """
     lists = unit_lists.select("fetched_at", F.explode(J.parse_array("work_programs", J.UNIT_DISCIPLINE)).alias("w"))
-    people = lists.select("fetched_at", F.explode("w.editors").alias("e")).select(
+    people = lists.select("fetched_at", F.explode(J.parse_each("w.editors", J.EDITOR)).alias("e")).select(
         J.to_id("e.id").alias("editor_id"), "fetched_at", *[F.col(f"e.{c}").alias(c) for c in CONTACT_FIELDS]
     )
     seen = people.where("editor_id IS NOT NULL").groupBy("editor_id", "fetched_at", *CONTACT_FIELDS).agg((-F.count("*")).alias("_rank"))

@@ -127,7 +127,7 @@ def tool_records(pages: DataFrame) -> DataFrame:
     """Every tool record of every page with a results array, with its arrival order."""
     parsed = pages.select("fetched_at", "page", F.from_json("body", J.TOOL_PAGE).alias("p"))
     return parsed.select(
-        "fetched_at", "page", F.posexplode("p.results").alias("pos", "t")
+        "fetched_at", "page", F.posexplode(J.parse_each("p.results", J.TOOL)).alias("pos", "t")
     )
 
 
