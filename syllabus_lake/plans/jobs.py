@@ -9,6 +9,7 @@ the version before.  Jobs can run on one root night after night.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import itertools
 import os
 from collections.abc import Callable
@@ -16,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syllabus_lake.operators import releases
 from syllabus_lake.operators.sinks import current_version, write_append, write_refresh
 from syllabus_lake.operators.validate import Checked
 from syllabus_lake.plans import detail, history, marts, staging, worklists
@@ -181,63 +183,102 @@ def weekly_plan_headers(spark: SparkSession, raw: RawTables, root: str) -> DataF
 def nightly_detail_refresh(
     spark: SparkSession, staged: Callable[[str], DataFrame], root: str, current: dict[str, str] | None = None
 ) -> DataFrame:
-    """Rebuild the eleven detail tables from staging in dependency order.
+    """Rebuild the eleven detail tables from staging in dependency order and release them together.
 
-    ``staged(name)`` returns a staging table.  Upserts start from the tables
+    ``staged(name)`` returns a staging table.  Upserts start from the release
     under ``root``, or from the locations that ``current`` maps their names to,
-    so ids stay stable from run to run.
+    so ids stay stable from run to run.  Until the last table is written, readers
+    of the release see the tables of the run before.
     """
-    current = current or {}
+    before = releases.current_release(spark, root) | (current or {})
     written: dict[str, str] = {}
 
-    def dimension(name: str, build: Callable[[DataFrame | None], detail.Upserted]) -> DataFrame:
-        table = load_dimension(spark, root, name, build, current.get(name))
-        written[name] = current_version(spark, os.path.join(root, name))
-        return table
-
     def put(name: str, df: DataFrame) -> DataFrame:
         written[name] = write_refresh(df, os.path.join(root, name), upsert=True)
         return spark.read.parquet(written[name])
 
+    def dimension(name: str, build: Callable[[DataFrame | None], detail.Upserted]) -> DataFrame:
+        upserted = build(_read_or_none(spark, before.get(name)))
+        write_refresh(upserted.conflicts, os.path.join(root, f"conflicts_{name}"))
+        return put(name, upserted.table)
+
     headers, wps, su = staged("up_description"), staged("work_programs"), staged("su_wp")
-    directions = dimension("directions", lambda before: detail.dds_directions(headers, before))
-    levels = dimension("levels", lambda before: detail.dds_levels(headers, before))
-    dimension("editors", lambda before: detail.dds_editors(su, before))
-    states = dimension("states", lambda before: detail.dds_states(wps, before))
-    units = dimension("units", lambda before: detail.dds_units(su, headers, before))
+    directions = dimension("directions", lambda old: detail.dds_directions(headers, old))
+    levels = dimension("levels", lambda old: detail.dds_levels(headers, old))
+    dimension("editors", lambda old: detail.dds_editors(su, old))
+    states = dimension("states", lambda old: detail.dds_states(wps, old))
+    units = dimension("units", lambda old: detail.dds_units(su, headers, old))
     put("up", detail.dds_up(headers, directions, units, levels))
     put("wp", detail.dds_wp(wps, su, states))
     put("wp_editor", detail.dds_wp_editor(su))
     put("wp_up", detail.dds_wp_up(wps))
-    target = os.path.join(root, "wp_markup")
-    markup = _read_or_none(spark, current.get("wp_markup") or (target if current_version(spark, target) else None))
-    put("wp_markup", detail.dds_wp_markup(staged("wp_markup"), markup))
+    put("wp_markup", detail.dds_wp_markup(staged("wp_markup"), _read_or_none(spark, before.get("wp_markup"))))
     put("online_courses", detail.dds_online_courses(staged("online_courses")))
+    releases.publish(spark, root, written)
     return _summary(spark, written)
 
 
+# Dimensions with generated ids, by the column that identifies a row.
+NUMBERED = {"directions": "direction_code", "levels": "level_name", "states": "state_name"}
+
+
+def compare_ids(spark: SparkSession, before: dict[str, str], after: dict[str, str]) -> DataFrame:
+    """Each key of the numbered dimensions in release ``after``, with its id there and in ``before`` (NULL if it is new)."""
+    parts = []
+    for name, key in NUMBERED.items():
+        ids = lambda release, column: spark.read.parquet(release[name]).where(F.col(key).isNotNull()).select(F.col(key).alias("natural_key"), F.col("id").alias(column))
+        joined = ids(after, "second_id").join(ids(before, "first_id"), "natural_key", "left")
+        parts.append(joined.select(F.lit(name).alias("dimension"), "natural_key", "first_id", "second_id"))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def nightly_detail_rerun(spark: SparkSession, nights: list[Callable[[str], DataFrame]], root: str) -> DataFrame:
+    """Run the nightly refresh once for each night's staging tables and compare the ids of the last two nights."""
+    seen = []
+    for staged in nights:
+        nightly_detail_refresh(spark, staged, root)
+        seen.append(releases.current_release(spark, root))
+    return compare_ids(spark, *seen[-2:])
+
+
 def publish_marts(
     spark: SparkSession, dds: Callable[[str], DataFrame], stg: Callable[[str], DataFrame], raw: RawTables, root: str
 ) -> DataFrame:
-    """Rebuild the four stored marts and overwrite their earlier versions."""
-    written = {
-        "mart_plan_statuses": write_refresh(
-            marts.mart_plan_statuses(dds("up"), dds("levels"), dds("wp_up"), dds("units"), dds("wp"), dds("states")),
-            os.path.join(root, "mart_plan_statuses")),
-        "mart_discipline_statuses": write_refresh(
-            marts.mart_discipline_statuses(dds("wp"), dds("states"), dds("units"), dds("wp_editor")),
-            os.path.join(root, "mart_discipline_statuses")),
-        "mart_evaluation_tools": write_refresh(
-            marts.mart_evaluation_tools(dds("up"), dds("levels"), dds("wp_up"), dds("wp"), dds("states"), dds("units"),
-                                        dds("wp_editor"), dds("wp_markup"), stg("evaluation_tools")),
-            os.path.join(root, "mart_evaluation_tools")),
-        "mart_disciplines_by_year": write_refresh(
-            marts.mart_disciplines_by_year(raw.disc_by_year, stg("wp_detail")),
-            os.path.join(root, "mart_disciplines_by_year")),
+    """Rebuild the four stored marts and release them together in place of their earlier versions."""
+    built = {
+        "mart_plan_statuses": marts.mart_plan_statuses(dds("up"), dds("levels"), dds("wp_up"), dds("units"), dds("wp"), dds("states")),
+        "mart_discipline_statuses": marts.mart_discipline_statuses(dds("wp"), dds("states"), dds("units"), dds("wp_editor")),
+        "mart_evaluation_tools": marts.mart_evaluation_tools(
+            dds("up"), dds("levels"), dds("wp_up"), dds("wp"), dds("states"), dds("units"), dds("wp_editor"), dds("wp_markup"), stg("evaluation_tools")
+        ),
+        "mart_disciplines_by_year": marts.mart_disciplines_by_year(raw.disc_by_year, stg("wp_detail")),
     }
+    written = {name: write_refresh(df, os.path.join(root, name)) for name, df in built.items()}
+    releases.publish(spark, root, written)
     return _summary(spark, written)
 
 
+# Warehouse names of the detail tables and the stored marts, by their names in a release.
+CATALOGUE = {
+    "states": "dds.states", "directions": "dds.directions", "levels": "dds.levels", "editors": "dds.editors", "units": "dds.units",
+    "up": "dds.up", "wp": "dds.wp", "wp_editor": "dds.wp_editor", "wp_up": "dds.wp_up", "wp_markup": "dds.wp_markup",
+    "online_courses": "dds.online_courses", "mart_plan_statuses": "cdm.up_wp_statuses", "mart_discipline_statuses": "cdm.su_wp_statuses",
+    "mart_evaluation_tools": "cdm.evaluation_tools", "mart_disciplines_by_year": "cdm.disc_by_year",
+}
+
+
+def detail_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Register the current release's detail tables and marts by name and read each back: ``table_name, columns, rows``."""
+    release = releases.current_release(spark, root)
+    releases.register(spark, {name: release[table] for table, name in CATALOGUE.items()})
+    counts = []
+    for name in CATALOGUE.values():
+        table = spark.table(name)
+        columns = F.array(*[F.lit(c) for c in table.columns]).alias("columns")
+        counts.append(table.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), columns, "rows"))
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
 def markup_refresh_cycle(
     spark: SparkSession,
     dds: Callable[[str], DataFrame],

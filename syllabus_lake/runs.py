@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabus_lake.functions import json as J
+from syllabus_lake.operators import releases
 from syllabus_lake.operators.sinks import write_refresh
 from syllabus_lake.plans import audits, detail, history, indicators, jobs, marts, staging, study, summaries, worklists
 from syllabus_lake.plans.layers import Warehouse
@@ -324,11 +325,24 @@ def kpi_approval_trend(spark: SparkSession, tables: str) -> DataFrame:
 def kpi_slices(spark: SparkSession, tables: str) -> DataFrame:
     """Discipline approval share cut six ways."""
     w = Warehouse(spark, tables)
+    return indicators.kpi_slices(_discipline_slices(w), w.wp, w.states)
+
+
+def _discipline_slices(w: Warehouse) -> DataFrame:
     taught = w.raw.disc_by_year.where(J.is_json_object("work_programs")).select(
         "ap_isu_id", "academic_year",
         J.to_id(F.from_json("work_programs", J.TAUGHT_DISCIPLINE)["id"]).alias("wp_id"),
     )
-    return indicators.kpi_slices(w.up, w.levels, w.units, w.wp_up, w.wp, w.states, w.wp_editor, taught)
+    return indicators.discipline_slices(indicators.plan_slices(w.up, w.levels, w.units), w.units, w.wp_up, w.wp, w.wp_editor, taught)
+
+
+def dashboard_feed(spark: SparkSession, tables: str, root: str | None = None, approved_value: str = "verified") -> DataFrame:
+    """The dashboard's dataset: plans approved and off the workload norm, disciplines annotated and approved over time, by slice."""
+    w = Warehouse(spark, tables)
+    of_plans = indicators.plan_indicators(w.every_up_status, indicators.plan_slices(w.up, w.levels, w.units), approved_value)
+    of_disciplines = indicators.discipline_indicators(history_scd2(spark, tables), _discipline_slices(w))
+    feed = of_plans.unionByName(of_disciplines)
+    return spark.read.parquet(write_refresh(feed, f"{root or fresh_location(spark, 'dashboard')}/dashboard_feed"))
 
 
 # audits
@@ -458,14 +472,30 @@ def nightly_detail_refresh(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.nightly_detail_refresh(spark, lambda name: getattr(w, f"stg_{name}"), fresh_location(spark, "detail"))
 
 
+def nightly_detail_rerun(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Two nights of the detail refresh, the first with the headers of the first fetch day alone: the ids given on each."""
+    w = Warehouse(spark, tables)
+    day = F.to_date("fetched_at")
+    early = w.raw.up_description.where(day == w.raw.up_description.agg(F.min(day)).scalar())
+    root = root or fresh_location(spark, "nights")
+    headers = spark.read.parquet(write_refresh(staging.stg_up_description(early), f"{root}/first_headers"))
+    staged = lambda name: getattr(w, f"stg_{name}")
+    return jobs.nightly_detail_rerun(spark, [lambda name: headers if name == "up_description" else staged(name), staged], root)
+
+
 def publish_marts(spark: SparkSession, tables: str) -> DataFrame:
-    """Rebuild the four stored marts and overwrite their earlier versions."""
+    """Rebuild the four stored marts and release them in place of their earlier versions."""
     w = Warehouse(spark, tables)
-    detail_names = {"up": "up", "levels": "levels", "wp_up": "wp_up", "units": "units", "wp": "wp", "states": "states",
-                    "wp_editor": "wp_editor", "wp_markup": "wp_markup"}
-    return jobs.publish_marts(
-        spark, lambda n: getattr(w, detail_names[n]), lambda n: getattr(w, f"stg_{n}"), w.raw, fresh_location(spark, "marts")
-    )
+    return jobs.publish_marts(spark, lambda n: getattr(w, n), lambda n: getattr(w, f"stg_{n}"), w.raw, fresh_location(spark, "marts"))
+
+
+def detail_catalog(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Refresh the detail tables and marts, publish them under their warehouse names and read them back by name."""
+    w, root = Warehouse(spark, tables), root or fresh_location(spark, "warehouse")
+    staged = lambda name: getattr(w, f"stg_{name}")
+    jobs.nightly_detail_refresh(spark, staged, root)
+    jobs.publish_marts(spark, lambda name: releases.released(spark, root, name), staged, w.raw, root)
+    return jobs.detail_catalog(spark, root)
 
 
 def unit_lists_to_records(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
