@@ -17,6 +17,7 @@ from syllabus_lake.functions import json as J
 from syllabus_lake.functions.decode import level_name, state_label
 from syllabus_lake.functions.text import leading_digits
 from syllabus_lake.operators import upsert
+from syllabus_lake.operators.nearest import nearest_text
 
 
 @dataclass
@@ -269,3 +270,17 @@ def dds_up_status(stg_up_detail: DataFrame, up: DataFrame, levels: DataFrame) ->
         F.col("id").alias("op_id"), "up_id", "edu_program_name", "selection_year", "level_name", "unit_id",
         "on_check", "laboriousness",
     )
+
+
+def unit_name_matches(headers: DataFrame, units: DataFrame) -> DataFrame:
+    """The nearest unit for every faculty name of the plan headers that equals no unit title.
+
+    Names are compared without blank edges and in lower case.  Without any unit the last three columns are NULL.
+    """
+    plain = lambda c: F.lower(F.trim(F.col(c), F.lit(" \t\r\n")))
+    names = headers.where("faculty_name IS NOT NULL").groupBy("faculty_name").agg(F.count("*").alias("plans"))
+    open_names = names.join(units.select(F.col("unit_title").alias("faculty_name")), "faculty_name", "left_anti").withColumn("text", plain("faculty_name"))
+    titled = units.where("unit_title IS NOT NULL").select("id", "unit_title")
+    nearest = nearest_text(open_names, titled.select("id", plain("unit_title").alias("known_text")))
+    matched = open_names.join(nearest, "text", "left").join(titled, "id", "left")
+    return matched.select("faculty_name", "plans", F.col("id").alias("unit_id"), "unit_title", F.col("distance").cast("int").alias("distance"))

@@ -54,3 +54,87 @@ def plan_prerequisite_gaps(wp_up: DataFrame, markup: DataFrame) -> DataFrame:
         "up_id", "disciplines", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("needed", "unmet")],
         (F.col("unmet") / F.col("needed")).alias("share"),
     )
+
+
+_WORDS = r"[ \t\r\n]+"
+
+
+def _word_sets(markup: DataFrame, cell: str) -> DataFrame:
+    """Each discipline's terms as sets of words: ``wp_id, words``."""
+    words = lambda term: F.array_sort(F.array_distinct(F.split(term, _WORDS)))
+    return markup.select(F.col("id").alias("wp_id"), F.explode(F.array_distinct(F.transform(terms(cell), words))).alias("words"))
+
+
+def requirements(links: DataFrame, markup: DataFrame) -> DataFrame:
+    """Which discipline of a plan needs which other one: ``up_id, wp_id, needed``.
+
+    One needs another if an outcome of the other holds every word of one of its
+    prerequisites.  Candidates meet on the prerequisite's rarest word, so common words bring nothing together.
+    """
+    outcomes, wanted = _word_sets(markup, "outcomes"), _word_sets(markup, "prerequisites")
+    frequency = outcomes.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    sets = wanted.select("words").distinct()
+    rated = sets.select("words", F.explode("words").alias("word")).join(frequency, "word", "left")
+    rarest = rated.groupBy("words").agg(F.min_by("word", F.struct("n", "word")).alias("word"), F.bool_and(F.col("n").isNotNull()).alias("known"))
+    rarest = rarest.where("known").select(F.col("words").alias("wanted"), "word")
+    needs = links.join(wanted.withColumnRenamed("words", "wanted").join(rarest, "wanted"), "wp_id")
+    offers = outcomes.select(F.col("wp_id").alias("needed"), "words", F.explode("words").alias("word")).join(rarest.select("word").distinct(), "word", "left_semi")
+    offers = links.withColumnRenamed("wp_id", "needed").join(offers, "needed")
+    met = needs.join(offers, ["up_id", "word"]).where((F.col("wp_id") != F.col("needed")) & (F.size(F.array_except("wanted", "words")) == 0))
+    return met.select("up_id", "wp_id", "needed").distinct()
+
+
+def teaching_stages(needs: DataFrame) -> DataFrame:
+    """The stage of every discipline that needs others and is free of circles: ``up_id, wp_id, stage``, and what is left.
+
+    Each step places the disciplines whose needs are all placed.  Returns the
+    placed ones and the requirements among the rest, which are in a circle or need one that is.
+    """
+    of_other = needs.select("up_id", F.col("wp_id").alias("needed")).distinct()
+    open_, placed, n = needs.join(of_other, ["up_id", "needed"], "left_semi").checkpoint(), None, None
+    first = needs.select("up_id", "wp_id").distinct().join(open_, ["up_id", "wp_id"], "left_anti").withColumn("stage", F.lit(2))
+    placed, stage = first.checkpoint(), 2
+    while (left := open_.count()) != n:
+        n, stage = left, stage + 1
+        still = open_.select("up_id", F.col("wp_id").alias("needed")).distinct()
+        rest = open_.join(still, ["up_id", "needed"], "left_semi").checkpoint()
+        done = open_.select("up_id", "wp_id").distinct().join(rest, ["up_id", "wp_id"], "left_anti").withColumn("stage", F.lit(stage))
+        placed, open_ = placed.unionByName(done).checkpoint(), rest
+    return placed, open_
+
+
+def circular(needs: DataFrame) -> DataFrame:
+    """The disciplines that need themselves through others: ``up_id, wp_id``.
+
+    What nobody in the rest needs cannot be in a circle and goes first.  Then
+    every step doubles the length of the chains that are known; they stay within a plan.
+    """
+    n = None
+    while (left := needs.count()) != n:
+        n = left
+        wanted = needs.select("up_id", F.col("needed").alias("wp_id")).distinct()
+        needs = needs.join(wanted, ["up_id", "wp_id"], "left_semi").checkpoint()
+    n = None
+    while (left := needs.count()) != n:
+        n = left
+        onward = needs.select("up_id", F.col("wp_id").alias("needed"), F.col("needed").alias("next"))
+        longer = needs.join(onward, ["up_id", "needed"]).select("up_id", "wp_id", F.col("next").alias("needed"))
+        needs = needs.unionByName(longer).distinct().checkpoint()
+    return needs.where("wp_id = needed").select("up_id", "wp_id")
+
+
+def plan_study_order(wp_up: DataFrame, markup: DataFrame) -> DataFrame:
+    """Per discipline of a plan: how many others it needs, whether it is in a circle, and its stage in the order of teaching.
+
+    The session needs a checkpoint folder.  Work grows with the longest chain of
+    a plan, not with the number of plans.
+    """
+    links = plan_links(wp_up)
+    needs = requirements(links, markup).checkpoint()
+    placed, rest = teaching_stages(needs)
+    circles = circular(rest).withColumn("in_cycle", F.lit(True))
+    counts = needs.groupBy("up_id", "wp_id").agg(F.count("*").alias("needs"))
+    key = ["up_id", "wp_id"]
+    found = links.join(counts, key, "left").join(circles, key, "left").join(placed, key, "left")
+    n = F.coalesce("needs", F.lit(0))
+    return found.select(*key, n.alias("needs"), F.coalesce("in_cycle", F.lit(False)).alias("in_cycle"), F.when(n == 0, 1).otherwise(F.col("stage")).alias("stage"))

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from syllabus_lake.functions import json as J
 from syllabus_lake.operators import releases
 from syllabus_lake.operators.sinks import write_refresh
-from syllabus_lake.plans import audits, detail, history, indicators, jobs, marts, staging, study, summaries, worklists
+from syllabus_lake.plans import audits, detail, drift, history, indicators, jobs, marts, staging, structure, study, summaries, worklists
 from syllabus_lake.plans.layers import Warehouse
-from syllabus_lake.session import fresh_location
+from syllabus_lake.session import fresh_location, shared_dir
 from syllabus_lake.sources.tables import RawTables, table_path
 from syllabus_lake.streaming.state_history import StateHistoryStream
 from syllabus_lake.streaming.taught import TaughtDisciplinesStream
@@ -445,6 +445,34 @@ def plan_prerequisite_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return study.plan_prerequisite_gaps(w.wp_up, w.stg_wp_markup)
 
 
+def plan_study_order(spark: SparkSession, tables: str) -> DataFrame:
+    """The stage at which each discipline of a plan can be taught, and the disciplines that require each other in a circle."""
+    shared_dir(spark)  # sets the checkpoint folder of the iterative joins
+    w = Warehouse(spark, tables)
+    return study.plan_study_order(w.wp_up, w.stg_wp_markup)
+
+
+def plan_structure(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Disciplines per plan, block and module, over a detail table of every discipline's place that is stored first."""
+    w = Warehouse(spark, tables)
+    tree = write_refresh(structure.plan_tree(w.raw.up_description), f"{root or fresh_location(spark, 'detail')}/plan_tree")
+    return structure.plan_structure(spark.read.parquet(tree), w.wp, w.states, w.wp_up)
+
+
+def unit_name_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The nearest unit for every faculty name of the plan headers that equals no unit title."""
+    w = Warehouse(spark, tables)
+    return detail.unit_name_matches(w.stg_up_description, w.units)
+
+
+def response_field_changes(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Fields of the endpoints' objects that are new, gone or of another type than in the fetch before; the counts are stored first."""
+    raw = RawTables(spark, tables)
+    types = drift.field_types(drift.received_objects(raw.evaluation_tool_pages, raw.unit_list_fetches))
+    stored = write_refresh(types, f"{root or fresh_location(spark, 'responses')}/field_types")
+    return drift.response_field_changes(spark.read.parquet(stored))
+
+
 # streams
 def history_scd2_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Run the state-history stream over the capture log until it is drained; return the maintained table."""
