@@ -6,6 +6,9 @@ ones, for any ``m``.  A text whose prefix holds frequent shingles would meet man
 candidates, so its prefix is lengthened, and in return a partner must share
 more shingles of it before the two texts are compared.
 
+Before two texts are compared, a sketch of each shows whether they can be similar
+at all: every shingle flips one of its bits, so two sets differ in at least as many shingles as bits.
+
 Crowds of near copies would still pair up in squares.  So the texts that share a
 frequent shingle are first compared with one of them; what this joins into one
 component needs no further pairs, and the multi-match join runs between texts of
@@ -32,6 +35,8 @@ RANKED_SHINGLES = 200_000
 MOST_MATCHES = 3
 # Cost of comparing two texts, in steps through a posting list.
 COMPARE_COST = 20
+# The sketch of a text, in words of 64 bits.
+SKETCH = [f"bits_{i}" for i in range(8)]
 
 
 def shingles(column: pa.Array) -> Iterator[np.ndarray]:
@@ -136,6 +141,21 @@ def _posting_batch(rows: list[tuple], parts: list[np.ndarray]) -> pa.RecordBatch
     })
 
 
+def _sketches(texts: DataFrame) -> DataFrame:
+    """Per text the parity of the number of its shingles that fall on each bit: ``id`` and the columns ``SKETCH``."""
+    size = 64 * len(SKETCH)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = np.zeros((len(batch), size), dtype=np.uint8)
+            for row, grams in zip(bits, shingles(batch["text"]), strict=True):
+                row[:] = np.bincount((grams % np.uint64(size)).astype(np.int64), minlength=size) & 1
+            packed = np.packbits(bits, axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch["id"], *map(pa.array, packed.T.copy())], names=["id", *SKETCH])
+
+    return texts.select("id", "text").mapInArrow(draw, "id long, " + ", ".join(f"{c} long" for c in SKETCH))
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``(a, b)`` whose whole shingle sets are similar enough."""
 
@@ -184,21 +204,25 @@ def similar_links(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
     tried = landed(pairs.distinct(), "crowd-pairs")
     links = landed(_similar(tried, texts, percent), "crowd-links")
     open_lists = landed(_open_lists(repeated, links), "open-prefixes")
+    sketches = landed(_sketches(texts.join(open_lists.select("id").distinct(), "id", "left_semi")), "sketches")
+    open_lists = open_lists.join(sketches, "id")
 
     # A list's largest component needs no pairs within itself, so only the others look for partners.
     left = open_lists.where("component <> main")
     right = open_lists.select(
-        "shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "matches", "place", "component")]
+        "shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "matches", "place", "component", *SKETCH)]
     )
     # Both sizes are known here, and with them how many shingles the pair must share: this shortens the prefixes again.
     needed = F.ceil(percent * (F.col("size") + F.col("other_size")) / (100 + percent))
     asked = F.least("matches", "other_matches")
+    differing = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in SKETCH)
     met = left.join(right, "shingle").where(
         (F.col("component") != F.col("other_component"))
         & ((F.col("other_component") == F.col("main")) | (F.col("id") < F.col("other_id")))
         & _within_size(percent)
         & (F.col("place") <= F.col("size") - needed + asked)
         & (F.col("other_place") <= F.col("other_size") - needed + asked)
+        & (differing <= F.col("size") + F.col("other_size") - 2 * needed)
     )
     pairs = met.groupBy(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).agg(
         F.count("*").alias("shared"), F.min(asked).alias("asked")
