@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import components
@@ -205,12 +205,14 @@ def similar_links(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = landed(_similar(tried, texts, percent), "crowd-links")
     open_lists = landed(_open_lists(repeated, links), "open-prefixes")
     sketches = landed(_sketches(texts.join(open_lists.select("id").distinct(), "id", "left_semi")), "sketches")
-    open_lists = open_lists.join(sketches, "id")
+    # Two texts that share the last few shingles before one have met there often enough, and need not meet again.
+    before = [F.lag("shingle", i).over(Window.partitionBy("id").orderBy("place")) for i in range(1, MOST_MATCHES + 1)]
+    open_lists = open_lists.join(sketches, "id").withColumn("run", F.when(before[-1].isNotNull(), F.xxhash64(*before)).otherwise(F.col("id")))
 
     # A list's largest component needs no pairs within itself, so only the others look for partners.
     left = open_lists.where("component <> main")
     right = open_lists.select(
-        "shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "matches", "place", "component", *SKETCH)]
+        "shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "matches", "place", "component", "run", *SKETCH)]
     )
     # Both sizes are known here, and with them how many shingles the pair must share: this shortens the prefixes again.
     needed = F.ceil(percent * (F.col("size") + F.col("other_size")) / (100 + percent))
@@ -219,6 +221,7 @@ def similar_links(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
     met = left.join(right, "shingle").where(
         (F.col("component") != F.col("other_component"))
         & ((F.col("other_component") == F.col("main")) | (F.col("id") < F.col("other_id")))
+        & (F.col("run") != F.col("other_run"))
         & _within_size(percent)
         & (F.col("place") <= F.col("size") - needed + asked)
         & (F.col("other_place") <= F.col("other_size") - needed + asked)
