@@ -37,7 +37,7 @@ for _kind, _ranges in ((1, _UNSPACED), (2, _WIDE_PUNCTUATION)):
         _KINDS[_low : _high + 1] = _kind
 
 # Bytes hashed at once; temporary arrays take about 60 bytes for each.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 
 def _powers(base: int, n: int) -> np.ndarray:
