@@ -84,14 +84,23 @@ def fetch_keyed(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         session, used = None, 0
+
+        def ask(key: int | None) -> str | None:
+            nonlocal session, used
+            if session is None or used >= batch:
+                session, used = open_session(), 0
+            used += 1
+            try:
+                return fetch(session, key)
+            except Exception:
+                session = None  # the session itself may have ended, so a retry opens a new one
+                raise
+
         for b in batches:
             out = []
             for k in b[key_col].tolist():
-                if session is None or used >= batch:
-                    session, used = open_session(), 0
-                used += 1
                 key = None if pd.isna(k) else int(k)
-                body = with_retries(lambda: fetch(session, key), attempts)
+                body = with_retries(lambda: ask(key), attempts)
                 out.append((key, dt.datetime.now(), body))
             yield pd.DataFrame(out, columns=["key", "fetched_at", "body"]).astype({"key": "Int64"})
 
