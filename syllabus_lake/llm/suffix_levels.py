@@ -1,14 +1,14 @@
-"""Removal of long repeated byte strings, with a family of suffix arrays in geometric sizes.
+"""Removal of long repeated byte strings, with a family of fingerprint indexes in geometric sizes.
 
 Sorting every suffix of a large corpus is out of reach, and not needed to find
 strings of ``LENGTH`` bytes or more.  Each window of that length holds an anchor:
 of the ``ANCHOR``-byte strings in it, the one with the least hash.  Equal windows
-have equal anchors, so an array of the suffixes at anchors finds every repeat.
+have equal anchors, so an index of the anchors finds every repeat.
 Neighbouring windows mostly share their anchor and make one entry: the anchor's
 hash (the sort key), and the hash of all bytes that these windows cover.
 
-Arrays are kept in levels.  A new batch gets an array of its own, which is
-merge-joined with each level to find the keys that they share; then arrays of
+Indexes are kept in levels.  A new batch gets an index of its own, which is
+merge-joined with each level to find the keys that they share; then indexes of
 equal size are merged, so that each entry is rewritten a logarithmic number of times.
 """
 
@@ -27,8 +27,9 @@ from .textbytes import BLOCK, RangeHasher, text_slices
 LENGTH = 400
 ANCHOR = 200
 BATCHES = 4
-# Windows that share an anchor start within LENGTH - ANCHOR + 1 bytes; their flags fill so many 64-bit words.
-FLAG_WORDS = -(-(LENGTH - ANCHOR + 1) // 64)
+# Windows that share an anchor start within so many bytes; their flags fill so many 64-bit words.
+MOST_WINDOWS = LENGTH - ANCHOR + 1
+FLAG_WORDS = -(-MOST_WINDOWS // 64)
 _POSITION = np.uint64(2 * BLOCK - 1)
 
 
@@ -84,7 +85,7 @@ def suffix_entries(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, start long, windows int, key long, body long")
 
 
-def _sorted_array(entries: DataFrame) -> DataFrame:
+def _sorted_index(entries: DataFrame) -> DataFrame:
     """One row per distinct entry with its number of copies and one place of it, in key order."""
     place = F.min(F.struct("doc_id", "start", "windows")).alias("place")
     merged = entries.groupBy("key", "body").agg(F.sum("copies").alias("copies"), place)
@@ -92,23 +93,23 @@ def _sorted_array(entries: DataFrame) -> DataFrame:
 
 
 class SuffixLevels:
-    """Suffix arrays of all batches so far; ``shared`` collects the keys that occur more than once."""
+    """Indexes of all batches so far; ``shared`` collects the keys that occur more than once."""
 
     def __init__(self, spark: SparkSession):
         self._levels: list[tuple[int, DataFrame]] = []
         self.shared: DataFrame = spark.createDataFrame([], "key long")
 
     def add(self, entries: DataFrame) -> None:
-        array = _sorted_array(entries.withColumn("copies", F.lit(1).cast("long")))
-        found = array.groupBy("key").agg(F.sum("copies").alias("n")).where("n > 1").select("key")
+        index = _sorted_index(entries.withColumn("copies", F.lit(1).cast("long")))
+        found = index.groupBy("key").agg(F.sum("copies").alias("n")).where("n > 1").select("key")
         for _, level in self._levels:
-            found = found.unionByName(array.select("key").join(level.select("key"), "key", "left_semi"))
+            found = found.unionByName(index.select("key").join(level.select("key"), "key", "left_semi"))
         self.shared = self.shared.unionByName(landed(found.distinct(), "suffix-matches"))
-        batches = 1
+        batches, merged = 1, index
         while self._levels and self._levels[-1][0] == batches:
-            array = _sorted_array(self._levels.pop()[1].unionByName(array))
+            merged = self._levels.pop()[1].unionByName(merged)
             batches *= 2
-        self._levels.append((batches, array))
+        self._levels.append((batches, index if batches == 1 else _sorted_index(merged)))
 
     def repeated(self) -> DataFrame:
         """All entries whose key occurs more than once."""
@@ -123,19 +124,20 @@ class SuffixLevels:
 
 
 def _repeated_windows(docs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Flags of the repeated windows of entries that share their key with different ones.
+    """Flags of the repeated windows of entries that share their key with different ones: ``entry, flags_0, ...``.
 
     Such entries agree in some windows only, at the edges of a repeat.  All
-    windows of one copy of each are hashed and counted.
+    windows of one copy of each are hashed and counted.  Entries with several
+    copies are repeated throughout; their windows are counted for the others alone.
     """
-    places = entries.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "key", "body", "copies")).alias("places"))
-    schema = "window long, at int, key long, body long, copies long"
+    number = F.when(F.col("copies") == 1, F.col("entry")).alias("entry")
+    places = entries.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", number)).alias("places"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bounds = batch["places"].offsets.to_numpy()
-            place = batch["places"].flatten()
-            start, windows, key, body, copies = (place.field(i).to_numpy() for i in range(5))
+            start, windows, entry = batch["places"].flatten().flatten()
+            start, windows = start.to_numpy(), windows.to_numpy()
             bounds = bounds - bounds[0]
             for row, text in enumerate(batch["text"]):
                 data = np.frombuffer(text.as_buffer(), dtype=np.uint8)
@@ -144,17 +146,23 @@ def _repeated_windows(docs: DataFrame, entries: DataFrame) -> DataFrame:
                     n = windows[group]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.concatenate(parts).view(np.int64)), pa.array(np.concatenate([np.arange(w, dtype=np.int32) for w in n])),
-                         *[pa.array(np.repeat(x[group], n)) for x in (key, body, copies)]],
-                        names=["window", "at", "key", "body", "copies"],
+                         entry.take(pa.array(np.repeat(group, n)))],
+                        names=["window", "at", "entry"],
                     )
 
-    windows = landed(docs.select("doc_id", "text").join(places, "doc_id").select("text", "places").mapInArrow(hashed, schema), "suffix-windows")
-    repeated = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
+    texts = docs.select("doc_id", "text").join(places, "doc_id").select("text", "places")
+    windows = landed(texts.mapInArrow(hashed, "window long, at int, entry long"), "suffix-windows")
+    repeated = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    # One number for entry and window keeps the rows of the join, the largest of all, short.
+    place = (F.col("entry") * MOST_WINDOWS + F.col("at")).alias("place")
+    met = windows.where("entry IS NOT NULL").select("window", place).join(repeated, "window").select(
+        F.expr(f"place div {MOST_WINDOWS}").alias("entry"), (F.col("place") % MOST_WINDOWS).cast("int").alias("at")
+    )
     flags = [
         F.bit_or(F.when(F.floor(F.col("at") / 64) == i, F.expr("shiftleft(1L, at % 64)")).otherwise(F.lit(0).cast("long"))).alias(f"flags_{i}")
         for i in range(FLAG_WORDS)
     ]
-    return windows.join(repeated, "window").groupBy("key", "body").agg(*flags)
+    return met.groupBy("entry").agg(*flags)
 
 
 def repeated_spans(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
@@ -166,12 +174,12 @@ def repeated_spans(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     levels = SuffixLevels(docs.sparkSession)
     for batch in range(batches):
         levels.add(entries.where(F.col("batch") == batch).drop("batch"))
-    repeated = landed(levels.repeated(), "suffix-repeats")
+    repeated = landed(levels.repeated().withColumn("entry", F.monotonically_increasing_id()), "suffix-repeats")
 
-    keys = repeated.groupBy("key").agg(F.count("*").alias("bodies"))
-    parted = repeated.join(keys, "key")
-    whole = parted.where("bodies = 1").select("key", "body", *[F.lit(-1).cast("long").alias(f"flags_{i}") for i in range(FLAG_WORDS)])
-    flagged = landed(whole.unionByName(_repeated_windows(docs, parted.where("bodies > 1"))), "suffix-flags")
+    mixed = landed(repeated.groupBy("key").agg(F.count("*").alias("bodies")).where("bodies > 1").select("key"), "suffix-mixed-keys")
+    whole = repeated.where("copies > 1").select("key", "body", *[F.lit(-1).cast("long").alias(f"flags_{i}") for i in range(FLAG_WORDS)])
+    parts = _repeated_windows(docs, repeated.join(mixed, "key", "left_semi"))
+    flagged = landed(whole.unionByName(repeated.select("key", "body", "entry").join(parts, "entry").drop("entry")), "suffix-flags")
     runs = entries.join(flagged, ["key", "body"]).select("doc_id", F.struct("start", "windows", *flagged.columns[2:]).alias("run"))
     return runs.groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
 
