@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syllabus_lake.functions import json as J
@@ -115,3 +115,54 @@ def editor_captures(unit_lists: DataFrame) -> DataFrame:
 def editor_email_history(unit_lists: DataFrame, months: int = MONTHS) -> DataFrame:
     """Versions of editors' contact fields over the fetches of the unit lists; an absence closes none."""
     return versions(editor_captures(unit_lists), "editor_id", CONTACT_FIELDS, "fetched_at", months)
+
+
+def tool_history(records: DataFrame, fetches: DataFrame, months: int = MONTHS) -> DataFrame:
+    """Versions of assessment tools over the fetches of the tool endpoint, a fetch being one date.
+
+    ``records`` are typed tool records and ``fetches`` the completeness of each
+    fetch.  A version ends at the next change, or at the first complete fetch
+    that lacks the tool; an incomplete one proves nothing.  A tool that comes
+    back starts a new version.  Records without an id are left out.
+    """
+    fields = [c for c in records.columns if c not in ("id", "fetched_at", "pos")]
+    last = F.max_by(F.struct(*fields), F.struct("fetched_at", "pos")).alias("state")
+    seen = records.where("id IS NOT NULL").groupBy("id", F.to_date("fetched_at").alias("day")).agg(last)
+    # One row per date, so a single window over all of them stays small.
+    complete = F.when(F.col("reported_count").isNotNull() & (F.col("missing_pages") == 0), F.col("fetch_date"))
+    later = Window.orderBy("fetch_date").rowsBetween(1, Window.unboundedFollowing)
+    calendar = fetches.select(F.col("fetch_date").alias("day"), F.min(complete).over(later).alias("_complete"))
+    placed = following(seen, "id", "day", F.col("day"), months).join(calendar, "day", "left")
+    missed = F.when(F.col("_last") | (F.col("_complete") < F.col("_next")), F.col("_complete"))
+    nothing = F.lit(None).cast(seen.schema["state"].dataType)
+    events = F.array(F.struct("day", "state"), F.struct(missed.alias("day"), nothing.alias("state")))
+    captures = placed.select("id", F.explode(events).alias("e")).select("id", "e.*").where("day IS NOT NULL")
+    found = versions(captures, "id", ["state"], "day", months).where("state IS NOT NULL")
+    return found.select("id", "state.*", "valid_from", "valid_to", "is_current")
+
+
+def discipline_owners(unit_lists: DataFrame) -> DataFrame:
+    """The units and editors of every discipline at each fetch: ``fetched_at, wp_id, owner_kind, owner_id``, without repeats."""
+    owner = lambda kind, id_: F.struct(F.lit(kind).alias("owner_kind"), id_.alias("owner_id"))
+    unit = F.array(owner("unit", F.col("fak_id").cast("bigint")))
+    editors = F.transform(J.parse_each("w.editors", J.EDITOR), lambda e: owner("editor", J.to_id(e["id"])))
+    lists = unit_lists.select("fetched_at", "fak_id", F.explode(J.parse_array("work_programs", J.UNIT_DISCIPLINE)).alias("w"))
+    owned = lists.select("fetched_at", J.to_id("w.id").alias("wp_id"), F.explode(F.coalesce(F.concat(unit, editors), unit)).alias("o"))
+    return owned.select("fetched_at", "wp_id", "o.*").where("wp_id IS NOT NULL AND owner_id IS NOT NULL").distinct()
+
+
+def unit_editor_trend(unit_lists: DataFrame, history: DataFrame) -> DataFrame:
+    """Approved and annotated disciplines at each fetch of the unit lists, under the units and editors that they had then.
+
+    Each version of a discipline is expanded to the fetches that it covers, so a
+    discipline has one state at most per fetch, however often it changed in between.
+    """
+    dated = history.withColumn("_fetches", unit_lists.agg(F.collect_set("fetched_at")).scalar())  # one instant per fetch
+    states = dated.select(
+        "wp_id", F.coalesce(F.col("status") == "AC", F.lit(False)).alias("_approved"), F.col("description").isNotNull().alias("_annotated"),
+        F.explode(F.filter("_fetches", lambda t: valid_at(history, t))).alias("fetched_at"),
+    )
+    counts = discipline_owners(unit_lists).join(states, ["fetched_at", "wp_id"], "left").groupBy("fetched_at", "owner_kind", "owner_id").agg(
+        F.count("*").alias("disciplines"), F.count_if("_approved").alias("approved"), F.count_if("_annotated").alias("annotated")
+    )
+    return counts.select("*", *[(F.col(c) / F.col("disciplines")).alias(f"{c}_share") for c in ("approved", "annotated")])

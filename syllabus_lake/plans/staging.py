@@ -131,9 +131,9 @@ def tool_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def stg_evaluation_tools(pages: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """Assessment tools from raw pages, upserted on tool id with the last record winning."""
-    records = tool_records(pages).select(
+def typed_tools(pages: DataFrame) -> DataFrame:
+    """Every tool record with its fields typed, and its place in the order of arrival (``fetched_at, pos``)."""
+    return tool_records(pages).select(
         J.to_id("t.id").alias("id"),
         F.col("t.type").alias("type"),
         F.col("t.name").alias("name"),
@@ -149,6 +149,11 @@ def stg_evaluation_tools(pages: DataFrame, current: DataFrame | None = None) ->
         "fetched_at",
         "pos",
     )
+
+
+def stg_evaluation_tools(pages: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """Assessment tools from raw pages, upserted on tool id with the last record winning."""
+    records = typed_tools(pages)
     cols = [c for c in records.columns if c not in ("fetched_at", "pos")]
     latest = upsert.latest_per_key(records, "id", ["fetched_at", "pos"]).select(*cols)
     return upsert.upsert_rows(current, latest, "id")

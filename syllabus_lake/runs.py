@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from syllabus_lake.functions import json as J
 from syllabus_lake.operators import releases
 from syllabus_lake.operators.sinks import write_refresh
-from syllabus_lake.plans import audits, detail, drift, history, indicators, jobs, marts, staging, structure, study, summaries, worklists
+from syllabus_lake.plans import audits, detail, drift, history, indicators, jobs, marts, preparation, staging, structure, study, summaries, worklists
 from syllabus_lake.plans.layers import Warehouse
 from syllabus_lake.session import fresh_location, shared_dir
 from syllabus_lake.sources.tables import RawTables, table_path
@@ -296,6 +296,19 @@ def editor_email_history(spark: SparkSession, tables: str, root: str | None = No
     return spark.read.parquet(write_refresh(versions, f"{root or fresh_location(spark, 'history')}/editor_history"))
 
 
+def tool_history(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Versions of assessment tools over the full fetches; a tool that a complete fetch lacks ends."""
+    pages = RawTables(spark, tables).evaluation_tool_pages
+    versions = history.tool_history(staging.typed_tools(pages), audits.tool_page_audit(pages))
+    return spark.read.parquet(write_refresh(versions, f"{root or fresh_location(spark, 'history')}/tool_history"))
+
+
+def unit_editor_trend(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Approved and annotated disciplines at each fetch of the unit lists, by the units and editors that they had then."""
+    trend = history.unit_editor_trend(RawTables(spark, tables).unit_list_fetches, history_scd2(spark, tables))
+    return spark.read.parquet(write_refresh(trend, f"{root or fresh_location(spark, 'dashboard')}/unit_editor_trend"))
+
+
 # indicators
 def kpi_plans_approved(spark: SparkSession, tables: str, approved_value: str = "verified") -> DataFrame:
     """Per intake year: plans, plans with an approved review state, and their share."""
@@ -432,6 +445,20 @@ def approx_taught_disciplines(spark: SparkSession, tables: str) -> DataFrame:
     return summaries.approx_taught_disciplines(RawTables(spark, tables).disc_by_year)
 
 
+# preparing a year
+def editor_reminders(spark: SparkSession, tables: str, year: str = preparation.DEFAULT_YEAR) -> DataFrame:
+    """Disciplines taught in one academic year with something missing, what it is, and the editors to ask."""
+    w = Warehouse(spark, tables)
+    taught = summaries.taught_discipline_counts(w.raw.disc_by_year)
+    return preparation.editor_reminders(taught, w.wp, w.states, w.wp_markup, w.stg_evaluation_tools, w.wp_editor, w.editors, year)
+
+
+def programme_intake_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Disciplines kept, added and removed in each intake of a programme against the one before."""
+    w = Warehouse(spark, tables)
+    return preparation.programme_intake_changes(w.up, w.wp_up)
+
+
 # study load
 def semester_assessment_load(spark: SparkSession, tables: str) -> DataFrame:
     """Per plan, semester and deadline: how many assessments are due and what they are worth."""
