@@ -35,12 +35,12 @@ from .web_archive import open_store
 
 MAGIC = b"TOKENS01"
 END_ID = 0
-FRAME_TOKENS = 1 << 22
+FRAME_TOKENS = 1 << 21
 # Texts of about so many bytes are encoded together.
-ENCODED_BYTES = 1 << 22
+ENCODED_BYTES = 1 << 20
 # A worker remembers the ids of so many words, and of words of so many characters in all;
 # beyond that it keeps the first half, as frequent words come early.
-KEPT_WORDS, KEPT_CHARACTERS = 1 << 20, 1 << 24
+KEPT_WORDS, KEPT_CHARACTERS = 1 << 19, 1 << 23
 LEARNED_WORDS = 1 << 15
 _LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.uint8) + 1
 _BREAK = re.compile(r" (?=\S)")
