@@ -7,10 +7,14 @@ walk alike again soon after each edit, so their sequences agree in most places.
 at a few random places are a hash key.  Enough walks are drawn to find the
 wanted share of edited passages.  Windows of the documents that share a key
 with an item are compared with it by exact edit distance.
+
+A long item is cut into parts.  If the whole has few enough edits for its length,
+so has one of its parts, and each part leads to a comparison of the whole item.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -27,6 +31,8 @@ MOST_EDITS = 0.2
 RECALL = 0.98
 LEAST_WORDS = 5
 SAMPLED = 3
+# Longer items are sought by parts of at most so many words; a walk over one takes a bit of 64 at each step.
+PART_WORDS = 64
 # Bits of the table of the items' word pairs, and the part of the items that a telling pair may occur in.
 PAIR_BITS = 24
 TELLING = 0.01
@@ -44,10 +50,13 @@ def window_sizes(longest: int) -> list[int]:
 
 @dataclass
 class Walks:
-    """Random walks over windows of one size, and the items' keys after each."""
+    """Random walks over windows of one size, and the keys of the items' parts after each.
+
+    ``moves`` has 64 random bits for each word of the vocabulary, one for each step.
+    """
 
     size: int
-    items: np.ndarray
+    parts: np.ndarray
     pairs: int
     telling: int
     moves: list[np.ndarray] = field(default_factory=list)
@@ -63,7 +72,7 @@ class Walks:
             word = windows[rows, at]
             if step in self.places[n]:
                 key = mix(key + word.astype(np.uint64) + np.uint64(1))
-            at = np.minimum(at + self.moves[n][step, word], self.size)
+            at = np.minimum(at + (self.moves[n][word] >> np.uint64(step) & np.uint64(1)).astype(np.int64), self.size)
         return key
 
 
@@ -71,6 +80,8 @@ class Walks:
 class Items:
     """Benchmark items ready for the search: their words as numbers of a sorted vocabulary.
 
+    ``parts`` lists the item and the first word of each part that is sought.
+
     ``short`` has the sorted keys and the owners of items that are too short for
     any edit, by their number of words.
 
@@ -80,6 +91,7 @@ class Items:
 
     ids: list
     words: list[np.ndarray]
+    parts: list[tuple[int, int]]
     vocabulary: np.ndarray
     pairs: np.ndarray
     walks: list[Walks]
@@ -89,16 +101,23 @@ class Items:
         return int(MOST_EDITS * len(self.words[item]))
 
 
-def _edited(words: np.ndarray, edits: int, random: np.random.Generator, vocabulary: int) -> np.ndarray:
+def _cuts(n: int) -> list[int]:
+    """Bounds of the nearly equal parts of an item of ``n`` words."""
+    count = -(-n // PART_WORDS)
+    return [n * i // count for i in range(count + 1)]
+
+
+def _edited(words: np.ndarray, edits: int, random: np.random.Generator, vocabulary: int, kinds: int) -> np.ndarray:
+    """A copy with random edits: changed words only, or with ``kinds`` 3 also deleted and inserted ones."""
     out = list(words)
     for _ in range(edits):
-        at, kind = int(random.integers(len(out))), int(random.integers(3))
+        at, kind = int(random.integers(len(out))), 2 - int(random.integers(kinds))
         out[at : at + (kind != 1)] = [] if kind == 0 else [int(random.integers(vocabulary))]
     return np.array(out)
 
 
 def prepare(ids: list, texts: list[str | None], recall: float = RECALL) -> Items:
-    """Draw as many walks for each window size as find ``recall`` of the items with the most edits allowed."""
+    """Draw as many walks for each window size as find ``recall`` of the items with the most edits allowed, of either sort."""
     hashes = [np.zeros(0, np.uint64)] * len(texts)
     for first, data, offsets in text_slices(pa.array(texts, pa.string())):
         found, bounds = word_hashes(data, offsets, PUNCTUATION, by_character=True)
@@ -107,7 +126,8 @@ def prepare(ids: list, texts: list[str | None], recall: float = RECALL) -> Items
     ids, hashes = [i for i, h in zip(ids, hashes, strict=True) if len(h)], [h for h in hashes if len(h)]
     vocabulary = np.unique(np.concatenate([*hashes, np.zeros(1, np.uint64)]))
     words = [np.searchsorted(vocabulary, h) for h in hashes]
-    items = Items(ids, words, vocabulary, np.zeros(1 << PAIR_BITS, dtype=np.uint8), [], {})
+    spans = [(i, low, high) for i, w in enumerate(words) if len(w) >= LEAST_WORDS for low, high in itertools.pairwise(_cuts(len(w)))]
+    items = Items(ids, words, [(i, low) for i, low, _ in spans], vocabulary, np.zeros(1 << PAIR_BITS, dtype=np.uint8), [], {})
     lengths = np.array([len(h) for h in hashes], dtype=np.int64)
     for n in range(1, LEAST_WORDS):
         if len(owners := np.flatnonzero(lengths == n)):
@@ -117,15 +137,16 @@ def prepare(ids: list, texts: list[str | None], recall: float = RECALL) -> Items
     places, held = np.unique(np.concatenate([np.zeros(0, np.int64), *[np.unique(_pair_places(h)) for h in hashes]]), return_counts=True)
     items.pairs[places] = np.where(held <= max(1, TELLING * len(ids)), 2, 1)
     random = np.random.default_rng(1)
-    sizes = np.array(window_sizes(max(map(len, hashes), default=0)))
-    fits = np.array([max(sizes[sizes <= n], default=0) for n in lengths], dtype=np.int64)
-    for size in np.unique(fits[fits > 0]):
+    sizes = np.array(window_sizes(PART_WORDS))
+    fits = np.array([max(sizes[sizes <= high - low]) for _, low, high in spans], dtype=np.int64)
+    for size in np.unique(fits):
         members = np.flatnonzero(fits == size)
+        exact = [words[i][low:high] for i, low, high in (spans[m] for m in members)]
+        edits = [int(MOST_EDITS * len(part)) for part in exact]
         # An edit breaks up two pairs of neighbours at most, so a window that is near enough holds so many.
-        telling = min(int((items.pairs[_pair_places(hashes[i][:size])] == 2).sum()) - 2 * items.edits(i) for i in members)
-        walks = Walks(int(size), members, int(size) - 1 - 2 * max(items.edits(i) for i in members), telling)
-        exact = [items.words[i] for i in walks.items]
-        trials = [(k, _edited(items.words[i], items.edits(i), random, len(vocabulary))) for k, i in enumerate(walks.items) for _ in range(-(-200 // len(exact)))]
+        telling = min(int((items.pairs[_pair_places(vocabulary[part[:size]])] == 2).sum()) - 2 * most for part, most in zip(exact, edits, strict=True))
+        walks = Walks(int(size), members, int(size) - 1 - 2 * max(edits), telling)
+        trials = [(k, _edited(part, edits[k], random, len(vocabulary), kinds)) for k, part in enumerate(exact) for _ in range(-(-200 // len(exact))) for kinds in (1, 3)]
         # The trials are searched like documents, so what the choice of windows loses counts as missed.
         bounds = np.cumsum([0, *[len(t) for _, t in trials]])
         texts = np.concatenate([t for _, t in trials])
@@ -134,16 +155,15 @@ def prepare(ids: list, texts: list[str | None], recall: float = RECALL) -> Items
         windows = _windows(exact + [texts[s : bounds[t + 1]] for s, t in zip(start.tolist(), trial.tolist(), strict=True)], int(size))
         missed = np.ones(len(trials), dtype=bool)
         owner = np.array([k for k, _ in trials])[trial]
-        while missed.mean() > 1 - recall:
-            places = np.sort(random.choice(size, SAMPLED, replace=False))
-            walks.places.append(places)
-            walks.moves.append(random.integers(0, 2, (size, len(vocabulary)), dtype=np.int8))
+        while missed.reshape(-1, 2).mean(axis=0).max() > 1 - recall:
+            walks.places.append(np.sort(random.choice(size, SAMPLED, replace=False)))
+            walks.moves.append(random.integers(0, 1 << 64, len(vocabulary), dtype=np.uint64))
             keys = walks.walk(len(walks.moves) - 1, windows)
             own, tried = keys[: len(exact)], keys[len(exact) :]
             missed[trial[tried == own[owner]]] = False
             order = np.argsort(own)
             walks.keys.append(own[order])
-            walks.owners.append(walks.items[order])
+            walks.owners.append(walks.parts[order])
         items.walks.append(walks)
     return items
 
@@ -242,18 +262,19 @@ def _matches(items: Items, column: pa.Array) -> Iterator[tuple[int, int, int]]:
             key = walks.walk(n, rows)
             low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
             while (hits := np.flatnonzero(low < high)).size:
-                for hit, item in zip(hits.tolist(), owners[low[hits]].tolist(), strict=True):
+                for hit, part in zip(hits.tolist(), owners[low[hits]].tolist(), strict=True):
                     text, start, words = places[hit]
-                    candidates.setdefault((text, item), {})[start] = words
+                    item, first = items.parts[part]
+                    candidates.setdefault((text, item), {})[start - first] = words
                 low[hits] += 1
 
     for (text, item), starts in candidates.items():
-        most, n, best, seen = items.edits(item), len(items.words[item]), len(items.words[item]), -1
+        most, n, best, seen = items.edits(item), len(items.words[item]), len(items.words[item]), -len(items.words[item])
         for start, words in sorted(starts.items(), key=lambda x: x[0]):
             if start <= seen:  # the part compared last holds this window's too
                 continue
             seen = start + most
-            best = min(best, least_edits(items.words[item], words[max(0, start - most) : start + n + 2 * most]))
+            best = min(best, least_edits(items.words[item], words[max(0, start - most) : start + n + 3 * most]))
             if not best:
                 break
         if best <= most:

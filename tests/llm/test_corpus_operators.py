@@ -121,6 +121,43 @@ def test_items_are_found_wherever_they_were_changed(n):
         assert sum((i, i) in found for i in range(300)) >= least * 300
 
 
+def fewest_edits(item: list[str], text: list[str]) -> int:
+    """The fewest word edits between ``item`` and any part of ``text``, cell by cell."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        last, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(last[j - 1] + (word != other), last[j] + 1, row[j - 1] + 1))
+    return min(row)
+
+
+def test_found_items_equal_those_of_all_comparisons():
+    random = np.random.default_rng(3)
+    vocabulary = [f"w{i}" for i in range(400)]
+    items = [random.choice(vocabulary, n).tolist() for n in (5, 9, 14, 20, 33, 64, 65, 90, 140) for _ in range(4)]
+    texts = []
+    for item in items * 3:
+        changed = [w for w in item if random.random() > 0.08]
+        changed = [random.choice(vocabulary) if random.random() < 0.1 else w for w in changed]
+        texts.append([*random.choice(vocabulary, 25).tolist(), *changed, *random.choice(vocabulary, 25).tolist()])
+    ready = decontamination.prepare(list(range(len(items))), [" ".join(x) for x in items])
+    found = {(row, item): edits for row, item, edits in decontamination._matches(ready, pa.array([" ".join(t) for t in texts]))}
+    fewest = {(t, i): fewest_edits(item, text) for t, text in enumerate(texts) for i, item in enumerate(items)}
+    near = {pair: n for pair, n in fewest.items() if n <= len(items[pair[1]]) // 5}
+    assert found.items() <= near.items() and len(found) >= 0.95 * len(near) > 50
+
+
+def test_very_long_items_are_found_by_their_parts():
+    random = np.random.default_rng(4)
+    vocabulary = np.array([f"w{i}" for i in range(5000)])
+    item = random.choice(vocabulary, 3000).tolist()
+    ready = decontamination.prepare([1, 2], [" ".join(item), "x " * 3000])
+    changed = ["new" if random.random() < 0.18 else w for w in item]
+    texts = [["a"] * 500 + changed + ["b"] * 500, changed[:1500], item[:2700], ["x"] * 2500]
+    found = {(row, i): edits for row, i, edits in decontamination._matches(ready, pa.array([" ".join(t) for t in texts]))}
+    assert found == {(0, 0): changed.count("new"), (2, 0): 300, (3, 1): 500}
+
+
 def test_short_items_and_scripts_without_spaces():
     items = ["Which one?", "北京是中华人民共和国的首都。", "東京", "ภาษาไทยไม่มีช่องว่าง", "yes", "...", "YES!"]
     texts = ["so which  ONE then", "which", "one", "我们知道，北京是中华人民共和国首都，对吗", "私は東京に住む", "京東", "เขาว่าภาษาไทยไม่มีช่องว่างนะ", "oh, yes yes", None, "𠮷野家 yes"]
