@@ -22,6 +22,20 @@ def _hadoop_path(spark: SparkSession, path: str):
     return fs, fs.makeQualified(raw)
 
 
+def complete_folders(spark: SparkSession, target: str, prefix: str) -> list[str]:
+    """Names of the folders below ``target`` that start with ``prefix`` and that Spark marked as complete, in order."""
+    fs, path = _hadoop_path(spark, target)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path))
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return [n for n in names if n.startswith(prefix) and fs.exists(marker(f"{path.toString()}/{n}/_SUCCESS"))]
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below a path."""
+    fs, full = _hadoop_path(spark, path)
+    return fs.getContentSummary(full).getLength()
+
+
 def current_version(spark: SparkSession, target: str) -> str | None:
     """Where the current rows of a table lie: its last complete version, or the folder of a plain table.
 
@@ -30,11 +44,11 @@ def current_version(spark: SparkSession, target: str) -> str | None:
     fs, path = _hadoop_path(spark, target)
     if not fs.exists(path):
         return None
-    names = sorted((s.getPath().getName() for s in fs.listStatus(path)), reverse=True)
-    versions = [n for n in names if n.startswith(_VERSION)]
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    done = [n for n in versions if fs.exists(marker(f"{path.toString()}/{n}/_SUCCESS"))]
-    return f"{target}/{done[0]}" if done else None if versions or not names else target
+    done = complete_folders(spark, target, _VERSION)
+    if done:
+        return f"{target}/{done[-1]}"
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    return None if not names or any(n.startswith(_VERSION) for n in names) else target
 
 
 def refuses_own_input(df: DataFrame, target: str) -> None:

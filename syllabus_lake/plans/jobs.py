@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabus_lake.operators import releases
+from syllabus_lake.operators.changes import read_merged, write_changes
 from syllabus_lake.operators.sinks import current_version, write_append, write_refresh
 from syllabus_lake.operators.validate import Checked
 from syllabus_lake.plans import detail, history, marts, staging, worklists
@@ -117,8 +118,8 @@ def load_responses(spark: SparkSession, landed: dict[str, DataFrame], root: str)
         fitted = responses.fit_records(records, RAW_SCHEMAS[table], stamp)
         path = os.path.join(root, target)
         if target == "stg_up_description":
-            before = current_version(spark, path)
-            rows = spark.read.parquet(write_refresh(load(fitted.good, _read_or_none(spark, before)), path, upsert=True))
+            before = read_merged(spark, path, ["id"])
+            rows = spark.read.parquet(write_refresh(load(fitted.good, before), path, upsert=True))
             write_refresh(fitted.quarantine, os.path.join(root, f"quarantine_{target}"))
         else:
             checked = load(fitted.good)
@@ -142,14 +143,14 @@ def weekly_header_upsert(spark: SparkSession, requested: DataFrame, headers: Dat
     """Upsert one week's plan headers into ``root/stg_up_description`` and count what changed.
 
     ``requested`` has the distinct plan ids in ``id``; headers of other plans are
-    ignored, and of several headers of one plan the last fetched counts.  The
-    same week again changes nothing.
+    ignored, and of several headers of one plan the last fetched counts.  Only new
+    and changed headers are written; the same week again writes nothing.
     """
     target = os.path.join(root, "stg_up_description")
-    before = current_version(spark, target)
-    table = spark.read.parquet(before) if before else spark.createDataFrame([], headers.select(*HEADER_COLUMNS).schema)
-    wanted = headers.join(requested, "id", "left_semi")
-    latest = staging.stg_up_description(wanted)
+    table = read_merged(spark, target, ["id"])
+    if table is None:
+        table = spark.createDataFrame([], headers.select(*HEADER_COLUMNS).schema)
+    latest = staging.stg_up_description(headers.join(requested, "id", "left_semi"))
     old, new = table.withColumn("_old", F.lit(True)).alias("old"), latest.withColumn("_new", F.lit(True)).alias("new")
     same = F.lit(True)
     for c in HEADER_COLUMNS:
@@ -162,8 +163,10 @@ def weekly_header_upsert(spark: SparkSession, requested: DataFrame, headers: Dat
         F.count_if(F.col("_new") & F.col("_old") & same).alias("unchanged"),
         F.count_if(F.col("_new").isNull()).alias("missing"),
     ).first()
-    written = write_refresh(staging.stg_up_description(wanted, table), target, upsert=True)
-    return counts.asDict() | {"table_rows": spark.read.parquet(written).count()}
+    if counts.inserted or counts.changed or current_version(spark, target) is None:
+        changed = new.join(old, F.col("new.id") == F.col("old.id"), "left").where(F.col("_old").isNull() | ~same)
+        write_changes(changed.select("new.*").drop("_new"), target, ["id"])
+    return counts.asDict() | {"table_rows": read_merged(spark, target, ["id"]).count()}
 
 
 def weekly_plan_headers(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Hash-bucketed landing and partition replacement shared by the streams."""
+"""Landing by hash bucket, so that a stream reads only the files that may hold a batch's keys."""
 
 from __future__ import annotations
 
@@ -20,13 +20,3 @@ def touched(batch: DataFrame) -> DataFrame:
 def landed_in(landed: DataFrame, buckets: DataFrame) -> DataFrame:
     """Landed rows of the touched buckets; the semi join on the partition column prunes files."""
     return landed.join(buckets, BUCKET, "left_semi")
-
-
-def replace_buckets(df: DataFrame, target: str) -> None:
-    """Replace exactly the bucket partitions present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target)
-    )

@@ -5,19 +5,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from syllabus_lake.operators.sinks import current_version
+from syllabus_lake.operators.changes import read_merged, write_changes
 from syllabus_lake.plans.history import history_scd2
 from syllabus_lake.sources.tables import RAW_SCHEMAS
-from syllabus_lake.streaming.buckets import BUCKET, bucket_of, landed_in, replace_buckets, touched
+from syllabus_lake.streaming.buckets import BUCKET, bucket_of, landed_in, touched
 
 
 class StateHistoryStream:
     """Keeps ``<root>/history`` equal to the batch history of every capture received so far.
 
     ``<root>/captures`` holds the received captures partitioned by key bucket;
-    each batch recomputes the versions of its buckets only.
+    each batch recomputes and writes the versions of its own disciplines only.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
@@ -36,9 +37,10 @@ class StateHistoryStream:
                 return
             tagged.write.mode("append").partitionBy(BUCKET).parquet(self.captures)
             landed = self.spark.read.parquet(self.captures)
-            affected = landed_in(landed, touched(tagged))
-            versions = history_scd2(affected.drop(BUCKET)).withColumn(BUCKET, bucket_of("wp_id", buckets=self.buckets))
-            replace_buckets(versions, self.history)
+            received = landed_in(landed, touched(tagged)).alias("all")
+            arrived = tagged.select("wp_id").distinct().alias("new")
+            affected = received.join(arrived, F.col("all.wp_id").eqNullSafe(F.col("new.wp_id")), "left_semi")
+            write_changes(history_scd2(affected.drop(BUCKET)), self.history, ["wp_id"])
         finally:
             tagged.unpersist()
 
@@ -59,8 +61,5 @@ class StateHistoryStream:
 
     def table(self) -> DataFrame:
         """The maintained table; empty while no capture has arrived."""
-        if current_version(self.spark, self.history) is None:
-            return history_scd2(self.spark.createDataFrame([], RAW_SCHEMAS["wp_status_log"]))
-        return self.spark.read.parquet(self.history).drop(BUCKET).select(
-            "wp_id", "status", "description", "valid_from", "valid_to", "is_current"
-        )
+        history = read_merged(self.spark, self.history, ["wp_id"])
+        return history_scd2(self.spark.createDataFrame([], RAW_SCHEMAS["wp_status_log"])) if history is None else history

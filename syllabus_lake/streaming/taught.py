@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from syllabus_lake.functions import json as J
-from syllabus_lake.operators.sinks import current_version
+from syllabus_lake.operators.changes import read_merged, write_changes
 from syllabus_lake.sources.tables import RAW_SCHEMAS
-from syllabus_lake.streaming.buckets import BUCKET, bucket_of, landed_in, replace_buckets, touched
 
 KEY = ["id", "academic_year", "wp_id"]
 COLUMNS = ["id", "academic_year", "wp_id", "ap_isu_id", "title", "discipline_code", "last_loaded_at"]
@@ -31,15 +30,13 @@ def best_rows(rows: DataFrame) -> DataFrame:
 class TaughtDisciplinesStream:
     """Upserts taught-discipline rows into ``<root>/table``; bad JSON goes to ``<root>/quarantine``.
 
-    Each batch lands only its per-key winners (pre-aggregated), then the
-    touched buckets are recomputed from the landed winners.
+    The best row of a key is the best of those in the table and in the batch, so
+    each batch compares and writes the keys that it brings and no others.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.buckets = buckets
-        self.landed = os.path.join(root, "landed")
         self.target = os.path.join(root, "table")
         self.quarantine = os.path.join(root, "quarantine")
         self.checkpoint = os.path.join(root, "_checkpoint")
@@ -64,14 +61,14 @@ class TaughtDisciplinesStream:
             "id", "academic_year", J.to_id("w.id").alias("wp_id"), "ap_isu_id", "title",
             F.col("w.discipline_code").alias("discipline_code"), "last_loaded_at",
         )
-        winners = best_rows(parsed).withColumn(BUCKET, bucket_of(*KEY, buckets=self.buckets))
+        winners = best_rows(parsed).select(*COLUMNS)
         if winners.isEmpty():
             return
-        winners.write.mode("append").partitionBy(BUCKET).parquet(self.landed)
-        landed = self.spark.read.parquet(self.landed)
-        affected = landed_in(landed, touched(winners))
-        merged = best_rows(affected.drop(BUCKET)).withColumn(BUCKET, bucket_of(*KEY, buckets=self.buckets))
-        replace_buckets(merged.select(*COLUMNS, BUCKET), self.target)
+        table = read_merged(self.spark, self.target, KEY)
+        if table is not None:
+            same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in KEY]
+            winners = best_rows(winners.unionByName(table.alias("old").join(winners.alias("new"), same, "left_semi"))).select(*COLUMNS)
+        write_changes(winners, self.target, KEY)
 
     def start(self, source: str, max_files_per_trigger: int | None = None,
               available_now: bool = True) -> StreamingQuery:
@@ -90,6 +87,5 @@ class TaughtDisciplinesStream:
 
     def table(self) -> DataFrame:
         """The maintained table; empty while no valid row has arrived."""
-        if current_version(self.spark, self.target) is None:
-            return self.spark.createDataFrame([], _TABLE)
-        return self.spark.read.parquet(self.target).select(*COLUMNS)
+        table = read_merged(self.spark, self.target, KEY)
+        return self.spark.createDataFrame([], _TABLE) if table is None else table

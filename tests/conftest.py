@@ -24,7 +24,8 @@ def spark():
     session = build_session(
         "local[4]",
         shuffle_partitions=4,
-        **{"spark.checkpoint.dir": scratch, "spark.ui.showConsoleProgress": "false"},
+        # Some tests hold a cell of over 100 MB several times.
+        **{"spark.checkpoint.dir": scratch, "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

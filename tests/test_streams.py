@@ -61,7 +61,7 @@ def test_taught_stream_matches_batch_dedup(spark, sf001, tmp_path):
     rows = read_table(spark, sf001, "disc_by_year")
     source = str(tmp_path / "source")
     write_in_arrival_order(rows, source, "loaded_at", 3)
-    stream = TaughtDisciplinesStream(spark, str(tmp_path / "taught"), buckets=8)
+    stream = TaughtDisciplinesStream(spark, str(tmp_path / "taught"))
     stream.start(source, max_files_per_trigger=1).awaitTermination()
     stream.start(source).awaitTermination()
     got = stream.table()
