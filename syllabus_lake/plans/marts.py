@@ -18,6 +18,9 @@ from syllabus_lake.plans.worklists import in_plans, unmarked_markup
 
 DEFAULT_LINK_PREFIX = "https://curriculum.example/work-program/"
 
+# Rows of the online course report that one task sorts, about 60 MB.
+REPORT_PART_ROWS = 200_000
+
 
 def mart_plan_statuses(
     up: DataFrame, levels: DataFrame, wp_up: DataFrame, units: DataFrame, wp: DataFrame, states: DataFrame
@@ -110,18 +113,27 @@ def report_intake_readiness(
 
 
 def report_online_courses(online_courses: DataFrame, wp: DataFrame, wp_up: DataFrame, up: DataFrame) -> DataFrame:
-    """Plans, their disciplines and the online courses covering them; sorted by plan id and code."""
-    oc = online_courses.select(
-        F.col("discipline_code").alias("_oc_code"), F.col("title").alias("online_course_title"), "institution"
-    ).where(F.col("_oc_code").isNotNull())
-    d = wp.select("wp_id", "discipline_code", "wp_title")
-    covered = d.join(oc, as_int_text(d.discipline_code) == oc._oc_code)
-    plans = up.select("id", "edu_program_name", "selection_year")
-    rows = covered.join(wp_up, "wp_id").join(plans, wp_up.up_id == plans.id)
+    """Plans, their disciplines and the online courses covering them; sorted by plan id and code.
+
+    A core discipline is in almost every plan and has many courses, so most rows are that pairing.  Repeats are
+    removed before it, and it is made after the rows are dealt out in report order, in parts of even size.
+    """
+    courses = online_courses.where(F.col("discipline_code").isNotNull()).select(
+        F.col("discipline_code").cast("bigint").alias("_code"), F.col("title").alias("online_course_title"), "institution"
+    ).distinct()
+    per_code = courses.groupBy("_code").agg(F.count("*").alias("_courses"))
+    covered = wp.select("wp_id", "discipline_code", "wp_title", as_int_text("discipline_code").alias("_code")).distinct().join(per_code, "_code")
+    links = wp_up.join(covered, "wp_id")
+    parts = (links.agg(F.sum("_courses")).first()[0] or 0) // REPORT_PART_ROWS + 1
+    listed = links.select(F.col("up_id").alias("id"), "discipline_code", "wp_title", "_code").distinct()
+    plans = up.select("id", "edu_program_name", "selection_year").distinct()
+    order = [F.col("id").asc_nulls_last(), F.col("discipline_code").asc_nulls_last()]
     return (
-        rows.select("id", "edu_program_name", "selection_year", "discipline_code", "wp_title", "online_course_title", "institution")
-        .distinct()
-        .orderBy(F.col("id").asc_nulls_last(), F.col("discipline_code").asc_nulls_last())
+        plans.join(listed, "id")
+        .repartitionByRange(parts, *order)
+        .join(courses, "_code")
+        .select("id", "edu_program_name", "selection_year", "discipline_code", "wp_title", "online_course_title", "institution")
+        .orderBy(*order)
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from syllabus_lake.functions import json as J
 from syllabus_lake.operators import upsert
 from syllabus_lake.operators.sinks import write_refresh
-from syllabus_lake.plans import detail, staging, worklists
+from syllabus_lake.plans import detail, marts, staging, worklists
 from syllabus_lake.plans.audit_rules import not_in
 from syllabus_lake.plans.marts import report_online_courses
 from syllabus_lake.sources.tables import RAW_SCHEMAS
@@ -140,6 +140,24 @@ def test_code_join_reads_text_as_integer(spark):
     assert [(r.id, r.discipline_code) for r in got] == [(100, "007")]
 
 
+def test_course_report_sorts_even_parts_and_compares_no_paired_rows(spark, monkeypatch):
+    """One discipline in every plan with many courses: its pairing is spread, in order, and is not what repeats are sought in."""
+    monkeypatch.setattr(marts, "REPORT_PART_ROWS", 500)
+    courses = spark.range(40).selectExpr("id", "concat('c', id % 20) AS title", "'i' AS institution", "7 AS discipline_code")
+    wp = spark.createDataFrame([(1, "7", "a"), (1, "7", "a"), (2, "07", None), (3, "7", "a")], "wp_id bigint, discipline_code string, wp_title string")
+    up = spark.range(300).selectExpr("id", "'p' AS edu_program_name", "2022 AS selection_year")
+    wp_up = up.crossJoin(wp.select("wp_id")).selectExpr("wp_id", "id AS up_id")
+    report = report_online_courses(courses, wp, wp_up, up.union(up.limit(5)))
+    got = [tuple(r) for r in report.collect()]
+    assert sorted(got, key=str) == sorted(
+        ((i, "p", 2022, code, title, f"c{c}", "i") for i in range(300) for code, title in [("7", "a"), ("07", None)] for c in range(20)), key=str)
+    assert [r[:1] + r[3:4] for r in got] == sorted(r[:1] + r[3:4] for r in got)
+    sizes = [r["count"] for r in report.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 1500
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Aggregate(" in step and "edu_program_name" in step and "online_course_title" in step]
+
+
 def test_leading_digits_rule(spark):
     from syllabus_lake.functions.text import leading_digits
 
