@@ -8,6 +8,7 @@ import io
 import itertools
 import os
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from syllabus_lake.llm import (
     web_archive,
 )
 from syllabus_lake.llm.tables import file_order, landed
-from syllabus_lake.session import fresh_location
+from syllabus_lake.session import fresh_location, shared_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 random = np.random.default_rng(5)
@@ -230,6 +231,20 @@ def test_repeated_strings_match_brute_force(docs, rows):
     assert found == expected
 
 
+def test_search_for_repeated_strings_keeps_little_on_disk(spark):
+    """Intermediate tables take a fraction of the room of the texts, with a passage that many of them share."""
+    letters = np.random.default_rng(7).integers(97, 123, (201, 12_000), dtype=np.uint8)
+    shared = letters[200, :600].tobytes().decode()
+    texts = [row.tobytes().decode() for row in letters[:200]]
+    table = spark.createDataFrame([(i, t[:5000] + shared + t[5000:] if i % 2 else t) for i, t in enumerate(texts)], "doc_id long, text string")
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(folder.rglob("*.parquet"))
+    found = {r.doc_id: r.spans for r in suffix_levels.without_repeats(table.repartition(4)).select("doc_id", "spans").collect()}
+    kept = sum(f.stat().st_size for f in set(folder.rglob("*.parquet")) - before)
+    assert all(len(found[i]) == i % 2 for i in range(200)) and all(s.start <= 5000 and s.end >= 5600 for i in range(1, 200, 2) for s in found[i])
+    assert 0 < kept < sum(map(len, texts)) / 2
+
+
 def test_shards_are_even_and_keep_copies_together(spark, docs, nothing):
     copies = spark.createDataFrame([(1000 + i, f"text {i // 4}" if i < 60 else "hot") for i in range(160)], "doc_id long, text string")
     placed = balanced_shards.balanced_shards(docs.select("doc_id", "text").unionByName(copies), 4).collect()
